@@ -151,8 +151,10 @@ def running_totals(df: DataFrame, value: str, sort_key: Column, tiebreak: list[C
     key = sort_key.cast("double")
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(key, probs, 10000).alias("b")).select("b").scalar()
-    keyed = df.withColumn("_key", key).withColumn(
-        "_bucket", F.size(F.filter(bounds, lambda b: b < F.col("_key"))))
+    # The boundaries become a column first: a subquery may not sit inside a lambda.
+    keyed = (df.withColumn("_key", key).withColumn("_bounds", bounds)
+             .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_key"))))
+             .drop("_bounds"))
     per_bucket = keyed.groupBy("_bucket").agg(
         F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_sum"))
     # The offset table has at most `buckets` rows; a global window over it is tiny.
