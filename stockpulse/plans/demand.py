@@ -270,11 +270,12 @@ def croston_gap_aware(spark: SparkSession, data_dir: str, cfg: DemandConfig = DE
     return croston_forecasts(spark, data_dir, cfg, gap_aware=True)
 
 
-def croston_sql(cutoff: str = "2016-07-01", gap_aware: bool = False) -> str:
-    """Recursive-CTE form of the Croston-SBA grid search (DuckDB)."""
+def croston_cte(cutoff: str = "2016-07-01", gap_aware: bool = False) -> str:
+    """Recursive CTEs of the Croston-SBA grid search (DuckDB), ending in a
+    ``croston`` CTE of (product_code, warehouse, alpha, forecast)."""
     q = ("CAST(date_diff('month', lag(period) OVER (PARTITION BY product_code, warehouse ORDER BY period), period) AS DOUBLE)"
          if gap_aware else "1.0")
-    return "WITH RECURSIVE " + SEGMENTS_SQL + f""",
+    return SEGMENTS_SQL + f""",
 hist AS (
   SELECT product_code, warehouse, period, CAST(demand AS DOUBLE) AS y,
          row_number() OVER (PARTITION BY product_code, warehouse ORDER BY period) AS i,
@@ -299,9 +300,15 @@ rec AS (
 fin AS (
   SELECT product_code, warehouse, alpha, round(err / span, 6) AS score, (1.0 - alpha / 2.0) * z / p AS forecast
   FROM rec WHERE i = n
-)
-SELECT product_code, warehouse, alpha, forecast FROM fin
-QUALIFY row_number() OVER (PARTITION BY product_code, warehouse ORDER BY score, alpha) = 1"""
+),
+croston AS (
+  SELECT product_code, warehouse, alpha, forecast FROM fin
+  QUALIFY row_number() OVER (PARTITION BY product_code, warehouse ORDER BY score, alpha) = 1
+)"""
+
+
+def croston_sql(cutoff: str = "2016-07-01", gap_aware: bool = False) -> str:
+    return "WITH RECURSIVE " + croston_cte(cutoff, gap_aware) + "\nSELECT * FROM croston"
 
 
 CROSTON_FORECASTS_SQL = croston_sql()
