@@ -38,7 +38,10 @@ class DemandConfig:
     step_size: float = 0.1
     max_rounds: int = 1000
     patience: int = 50
-    tuning_trials: int = 50
+    # Random search budget: trials, rounds per trial, trials fitted at once.
+    tuning_trials: int = 12
+    tuning_rounds: int = 30
+    tuning_parallelism: int = 4
     # Croston smoothing constants searched: 0, 0.05, ..., 1.
     croston_alpha_steps: int = 20
     croston_min_nonzero: int = 2

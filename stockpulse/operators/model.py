@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.config import DEFAULT_CONFIG, DemandConfig
+from stockpulse.session import cut_lineage
 
 NULL_SENTINEL = -1.0
 VECTOR_COL = "model_features"
@@ -52,7 +53,7 @@ def fit_model(train: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG, rounds: int
     data once per round, and a lost executor then re-reads the checkpoint
     instead of recomputing the feature windows."""
     cols = cfg.feature_columns
-    data = train.select(*cols, "label").checkpoint(eager=True)
+    data = cut_lineage(train.select(*cols, "label"))
     return model_pipeline(cfg, rounds, **params).fit(data)
 
 

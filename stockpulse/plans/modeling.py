@@ -12,6 +12,8 @@ parameters, so the jobs that share a fit train it once.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from stockpulse.operators import evaluate, model as gbm, prepare
 from stockpulse.plans import common
 from stockpulse.plans.demand import latest_rows
 from stockpulse.sources import models as store
+from stockpulse.session import cut_lineage
 
 SHORT_TERM = ["demand_lag1", "demand_lag2", "demand_lag3", "demand_rolling_mean_3m", "demand_rolling_std_3m"]
 KEY_COLUMNS = ["product_code", "warehouse", "product_category", "period"]
@@ -133,18 +136,27 @@ def _fold_rmse(model, folds_rows) -> DataFrame:
 def tune_forecast_model(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
                         trials: int | None = None, rounds: int | None = None) -> DataFrame:
     """Seeded random search at a fixed round count; each trial's mean per-fold
-    RMSE in demand units on the validation folds, best first."""
+    RMSE in demand units on the validation folds.
+
+    Trials are independent Spark jobs, submitted from a few driver threads at
+    once (as Spark ML's own ``parallelism`` setting does), so small fits share
+    the cluster instead of queueing."""
     rows = validation_rows(spark, data_dir, cfg)
-    train = _train_rows(rows, cfg.train_cutoff)
-    fold_rows = _fold_rows(spark, data_dir, cfg, rows).checkpoint(eager=True)
-    results = []
-    for i, params in enumerate(gbm.random_param_maps(trials or cfg.tuning_trials, cfg.seed), start=1):
+    train = cut_lineage(_train_rows(rows, cfg.train_cutoff).select(*cfg.feature_columns, "label"))
+    fold_rows = cut_lineage(_fold_rows(spark, data_dir, cfg, rows))
+    rounds = rounds or cfg.tuning_rounds
+
+    def run(trial: tuple[int, dict]) -> tuple:
+        i, params = trial
         model, _ = _cached_fit(spark, data_dir, "trial", train, cfg, rounds, **dict(params))
         per_fold = _fold_rmse(model, fold_rows).agg(F.avg("rmse"), F.count(F.lit(1))).first()
-        results.append((i, float(params["stepSize"]), int(params["maxDepth"]),
-                        int(params["minInstancesPerNode"]), float(params["featureSubsetStrategy"]),
-                        float(params["subsamplingRate"]), int(rounds or cfg.boosting_rounds),
-                        int(per_fold[1]), per_fold[0]))
+        return (i, float(params["stepSize"]), int(params["maxDepth"]), int(params["minInstancesPerNode"]),
+                float(params["featureSubsetStrategy"]), float(params["subsamplingRate"]), int(rounds),
+                int(per_fold[1]), per_fold[0])
+
+    trials_list = list(enumerate(gbm.random_param_maps(trials or cfg.tuning_trials, cfg.seed), start=1))
+    with ThreadPoolExecutor(max_workers=max(1, cfg.tuning_parallelism)) as pool:
+        results = list(pool.map(run, trials_list))
     schema = ("trial int, step_size double, max_depth int, min_instances_per_node int, "
               "feature_fraction double, subsampling_rate double, rounds int, folds int, rmse_mean double")
     return spark.createDataFrame(results, schema)

@@ -10,6 +10,7 @@ from stockpulse.config import DEFAULT_CONFIG, DemandConfig
 from stockpulse.operators import model as gbm, prepare, scoring
 from stockpulse.plans import common, demand, modeling
 from stockpulse.sources import prediction_log
+from stockpulse.session import cut_lineage
 from stockpulse.sources.tables import published_path, publish_table, read_table
 
 
@@ -46,9 +47,9 @@ def prediction_log_path(spark: SparkSession, data_dir: str, name: str = "predict
 def score_requests(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Answer a batch of requests from the published routes, log each answer
     once (a rerun logs nothing new) and set unroutable requests aside."""
-    requests = _requests(spark, data_dir).checkpoint(eager=True)
+    requests = cut_lineage(_requests(spark, data_dir))
     route = build_routing_table(spark, data_dir, cfg)
-    answers = scoring.answer_requests(requests, route, cfg).checkpoint(eager=True)
+    answers = cut_lineage(scoring.answer_requests(requests, route, cfg))
     publish_table(scoring.unroutable(requests, route, cfg),
                   published_path(spark, data_dir, "unroutable_requests"))
     prediction_log.append_predictions(spark, scoring.answers_as_log_records(answers),
@@ -85,8 +86,8 @@ def combine_test_actuals(spark: SparkSession, data_dir: str, cfg: DemandConfig =
 def backfill_prediction_log(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Replay held-out months into the log, each with its series' current route.
     Ids derive from key, month, category and source, so a rerun adds nothing."""
-    records = scoring.replay_records(test_actuals(spark, data_dir, cfg),
-                                     build_routing_table(spark, data_dir, cfg), cfg).checkpoint(eager=True)
+    records = cut_lineage(scoring.replay_records(test_actuals(spark, data_dir, cfg),
+                                                 build_routing_table(spark, data_dir, cfg), cfg))
     prediction_log.append_predictions(spark, records, prediction_log_path(spark, data_dir))
     return records
 
@@ -102,8 +103,8 @@ def backfill_log_as_of(spark: SparkSession, data_dir: str, cfg: DemandConfig = D
         "product_code", "warehouse", "product_category", "period", F.col("forecast").alias("_as_of"))
     keyed = actuals.join(scored, ["product_code", "warehouse", "product_category", "period"], "left")
     as_of = F.when(F.col("source") == "model", F.col("_as_of")).otherwise(F.col("_route_forecast"))
-    records = scoring.replay_records(keyed, build_routing_table(spark, data_dir, cfg), cfg,
-                                     forecast=as_of).checkpoint(eager=True)
+    records = cut_lineage(scoring.replay_records(keyed, build_routing_table(spark, data_dir, cfg), cfg,
+                                                 forecast=as_of))
     prediction_log.append_predictions(spark, records, prediction_log_path(spark, data_dir, "prediction_log_as_of"))
     return records
 

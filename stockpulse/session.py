@@ -7,7 +7,7 @@ caller may point ``stockpulse.storage.root`` elsewhere.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORAGE_ROOT_CONF = "stockpulse.storage.root"
 
@@ -40,18 +40,26 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def storage_root(spark: SparkSession) -> str:
-    """Where published tables, models and logs live."""
+    """Where published tables, models and logs live: ``stockpulse.storage.root``
+    if set, else a folder under the shared checkpoint folder, else under the
+    SQL warehouse (shared storage on a cluster)."""
     root = spark.conf.get(STORAGE_ROOT_CONF, None)
-    if root:
-        return root.rstrip("/")
-    ck = checkpoint_dir(spark)
-    if not ck:
-        raise RuntimeError(
-            "No storage location: set spark.checkpoint.dir (or "
-            f"{STORAGE_ROOT_CONF}) to a folder every executor can reach."
-        )
-    return ck.rstrip("/") + "/stockpulse"
+    if not root:
+        base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+        root = base.rstrip("/") + "/stockpulse"
+    root = root.rstrip("/")
+    if not spark.sparkContext.getCheckpointDir():
+        # Only where the cluster names none: keep checkpoints beside the tables.
+        spark.sparkContext.setCheckpointDir(root + "/_checkpoints")
+    return root
 
 
 def storage_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([storage_root(spark), *parts])
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` to the reliable checkpoint folder and return it with a
+    short lineage: a lost executor then re-reads it instead of recomputing."""
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
+from stockpulse.session import cut_lineage
 
 LOG_SCHEMA = StructType([
     StructField("id", StringType()),
@@ -74,7 +75,7 @@ def append_predictions(spark: SparkSession, records: DataFrame, path: str) -> in
     existing = read_log(spark, path).select("id", PARTITION_COLUMN)
     # Materialise what will be written before writing: the anti join reads the
     # log itself, so it must not be re-evaluated after the append.
-    fresh = batch.join(existing, ["id", PARTITION_COLUMN], "left_anti").checkpoint(eager=True)
+    fresh = cut_lineage(batch.join(existing, ["id", PARTITION_COLUMN], "left_anti"))
     n = fresh.count()
     if n:
         fresh.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)

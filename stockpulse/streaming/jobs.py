@@ -21,6 +21,7 @@ from stockpulse.functions.columns import month_start
 from stockpulse.operators import scoring
 from stockpulse.plans import common, serving
 from stockpulse.sources import ingest, prediction_log
+from stockpulse.session import cut_lineage
 from stockpulse.sources.tables import path_exists, published_path, read_table
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -80,7 +81,7 @@ def stream_monthly_demand(spark: SparkSession, data_dir: str, cfg: DemandConfig
                          month_start("order_day").alias("period")).agg(F.sum("quantity").alias("demand"))
 
     def merge(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.withColumn("month", F.date_format("period", "yyyy-MM")).checkpoint(eager=True)
+        changed = cut_lineage(changed.withColumn("month", F.date_format("period", "yyyy-MM")))
         merged = changed
         if path_exists(spark, table):
             # Months touched by this batch; one row per month, so bounded.
@@ -89,7 +90,7 @@ def stream_monthly_demand(spark: SparkSession, data_dir: str, cfg: DemandConfig
                     .join(changed.select(*keys), keys, "left_anti"))
             merged = kept.unionByName(changed.select(*kept.columns))
         # Materialise before overwriting: the merge reads the table it replaces.
-        merged = merged.checkpoint(eager=True)
+        merged = cut_lineage(merged)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month").parquet(table))
 
@@ -166,7 +167,7 @@ def score_request_stream(spark: SparkSession, data_dir: str, cfg: DemandConfig =
                     .filter(F.col(ingest.BATCH_COLUMN) != batch_id).select("request_id"))
             reqs = reqs.join(seen, "request_id", "left_anti")
         logged = prediction_log.read_log(spark, log_path).select(F.col("id").alias("request_id"))
-        reqs = reqs.join(logged, "request_id", "left_anti").checkpoint(eager=True)
+        reqs = cut_lineage(reqs.join(logged, "request_id", "left_anti"))
         answers = scoring.answer_requests(reqs, routes, cfg)
         prediction_log.append_predictions(spark, scoring.answers_as_log_records(answers), log_path)
         ingest.write_batch(scoring.unroutable(reqs, routes, cfg), rejected_path, batch_id)
