@@ -78,8 +78,9 @@ FROM bt GROUP BY method, segment"""
 def croston_backtest(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Croston fitted before the train cutoff, scored against each fold's first
     month; metrics are means over (series, fold) pairs."""
-    fc = demand.croston_forecasts(spark, data_dir, cfg, cutoff=cfg.train_cutoff)
-    series = prepare.series_months(common.monthly(spark, data_dir, cfg), cfg)
+    base = common.monthly(spark, data_dir, cfg)
+    fc = demand.croston_forecasts(spark, data_dir, cfg, cutoff=cfg.train_cutoff, base=base)
+    series = prepare.series_months(base, cfg)
     starts = common.folds(spark, data_dir).select(F.col("fold_start").alias("period"))
     actuals = series.join(starts, "period")
     e = F.col("forecast") - F.col("demand")
@@ -95,8 +96,9 @@ def croston_backtest(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEF
 def croston_holdout(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Croston refitted before the test cutoff, scored per series on every
     held-out month."""
-    fc = demand.croston_forecasts(spark, data_dir, cfg, cutoff=cfg.test_cutoff)
-    series = prepare.series_months(common.monthly(spark, data_dir, cfg), cfg)
+    base = common.monthly(spark, data_dir, cfg)
+    fc = demand.croston_forecasts(spark, data_dir, cfg, cutoff=cfg.test_cutoff, base=base)
+    series = prepare.series_months(base, cfg)
     actuals = prepare.on_or_after(series, cfg.test_cutoff)
     e = F.col("forecast") - F.col("demand").cast("double")
     return fc.join(actuals, list(cfg.series_keys)).groupBy(*cfg.series_keys, "forecast").agg(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stockpulse.config import DEFAULT_CONFIG, DemandConfig
 from stockpulse.operators import features as feat
 from stockpulse.operators import prepare, segment
+from stockpulse.session import cut_lineage
 from stockpulse.sources.tables import read_table
 
 ORDER_LINES = "order_lines"
@@ -32,38 +33,45 @@ def profiled(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CON
 
 
 def monthly(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
-            exclude: bool = False) -> DataFrame:
-    m = prepare.monthly_demand(orders(spark, data_dir), cfg)
+            exclude: bool = False, base: DataFrame | None = None) -> DataFrame:
+    """Positive monthly demand, materialised once per job.
+
+    Monthly rows are a small fraction of the order lines, and every later step
+    (segments, total months, features, policy, Croston) reads them, some more
+    than once. Materialising them to the checkpoint folder means the raw lines
+    are scanned and parsed once per job. Pass ``base`` to reuse a table already
+    materialised by the caller."""
+    m = base if base is not None else cut_lineage(prepare.monthly_demand(orders(spark, data_dir), cfg))
     return prepare.exclude_categories(m, cfg=cfg) if exclude else m
 
 
 def segments(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
-             exclude: bool = False, as_of=None) -> DataFrame:
+             exclude: bool = False, as_of=None, base: DataFrame | None = None) -> DataFrame:
     """Series demand types. ``exclude`` drops the excluded categories before
     classifying (the retraining path); otherwise all categories count."""
-    return segment.classify_series(monthly(spark, data_dir, cfg, exclude), cfg, as_of=as_of)
+    return segment.classify_series(monthly(spark, data_dir, cfg, exclude, base), cfg, as_of=as_of)
 
 
 def typed_monthly(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
-                  exclude: bool = False) -> DataFrame:
-    m = monthly(spark, data_dir, cfg, exclude)
+                  exclude: bool = False, base: DataFrame | None = None) -> DataFrame:
+    m = monthly(spark, data_dir, cfg, exclude, base)
     segs = segment.classify_series(m, cfg)
     return segment.attach_segments(m, segs, cfg)
 
 
 def features(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
-             exclude: bool = False) -> DataFrame:
-    return feat.feature_table(typed_monthly(spark, data_dir, cfg, exclude), cfg)
+             exclude: bool = False, base: DataFrame | None = None) -> DataFrame:
+    return feat.feature_table(typed_monthly(spark, data_dir, cfg, exclude, base), cfg)
 
 
 def model_rows(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
-               exclude_first: bool = False) -> DataFrame:
+               exclude_first: bool = False, base: DataFrame | None = None) -> DataFrame:
     """Smooth and erratic feature rows without the excluded categories.
 
     With ``exclude_first`` the categories are removed before classifying (as the
     retraining job does); otherwise series are classified on all categories and
     the excluded rows are dropped afterwards."""
-    f = features(spark, data_dir, cfg, exclude=exclude_first)
+    f = features(spark, data_dir, cfg, exclude=exclude_first, base=base)
     f = prepare.exclude_categories(f, cfg=cfg)
     return prepare.select_segments(f, cfg.model_segments)
 

@@ -209,8 +209,9 @@ SELECT product_code, warehouse, product_category, period, demand, demand_type, d
 QUALIFY row_number() OVER (PARTITION BY product_code, warehouse ORDER BY period DESC, product_category DESC) = 1"""
 
 
-def lumpy_policy(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
-    m = common.monthly(spark, data_dir, cfg)
+def lumpy_policy(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
+                 base: DataFrame | None = None) -> DataFrame:
+    m = common.monthly(spark, data_dir, cfg, base=base)
     return policy.inventory_policy(prepare.series_months(m, cfg), segment.classify_series(m, cfg), cfg)
 
 
@@ -250,8 +251,8 @@ GROUP BY m"""
 
 
 def croston_forecasts(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
-                      cutoff=None, gap_aware: bool = False) -> DataFrame:
-    m = common.monthly(spark, data_dir, cfg)
+                      cutoff=None, gap_aware: bool = False, base: DataFrame | None = None) -> DataFrame:
+    m = common.monthly(spark, data_dir, cfg, base=base)
     hist = croston.croston_history(prepare.series_months(m, cfg), segment.classify_series(m, cfg),
                                    cutoff or cfg.test_cutoff, cfg)
     return croston.croston_sba(hist, cfg, gap_aware=gap_aware)

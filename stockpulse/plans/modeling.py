@@ -23,6 +23,7 @@ from stockpulse.operators import evaluate, model as gbm, prepare
 from stockpulse.plans import common
 from stockpulse.plans.demand import latest_rows
 from stockpulse.sources import models as store
+from stockpulse.sources.tables import published_path, publish_table
 from stockpulse.session import cut_lineage
 
 SHORT_TERM = ["demand_lag1", "demand_lag2", "demand_lag3", "demand_rolling_mean_3m", "demand_rolling_std_3m"]
@@ -48,22 +49,23 @@ def _cached_fit(spark, data_dir, name, train, cfg, rounds=None, **params) -> tup
     return model, path
 
 
-def validation_rows(spark, data_dir, cfg) -> DataFrame:
+def validation_rows(spark, data_dir, cfg, base: DataFrame | None = None) -> DataFrame:
     """Smooth and erratic feature rows outside the excluded categories,
     classified on all history."""
-    return common.model_rows(spark, data_dir, cfg)
+    return common.model_rows(spark, data_dir, cfg, base=base)
 
 
-def validation_model(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG):
-    train = _train_rows(validation_rows(spark, data_dir, cfg), cfg.train_cutoff)
-    return _cached_fit(spark, data_dir, "validation", train, cfg)
+def validation_model(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
+                     rows: DataFrame | None = None):
+    rows = rows if rows is not None else validation_rows(spark, data_dir, cfg)
+    return _cached_fit(spark, data_dir, "validation", _train_rows(rows, cfg.train_cutoff), cfg)
 
 
 def fit_global_model(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Fit (and save) the model on the training rows; return their fitted forecasts."""
-    model, _ = validation_model(spark, data_dir, cfg)
-    train = _train_rows(validation_rows(spark, data_dir, cfg), cfg.train_cutoff)
-    return gbm.predict(model, train).select(*KEY_COLUMNS, "demand", "forecast")
+    rows = validation_rows(spark, data_dir, cfg)
+    model, _ = validation_model(spark, data_dir, cfg, rows)
+    return gbm.predict(model, _train_rows(rows, cfg.train_cutoff)).select(*KEY_COLUMNS, "demand", "forecast")
 
 
 def feature_importance(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -76,33 +78,41 @@ def feature_importance(spark: SparkSession, data_dir: str, cfg: DemandConfig = D
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def _fold_rows(spark, data_dir, cfg, rows=None) -> DataFrame:
-    rows = rows if rows is not None else validation_rows(spark, data_dir, cfg)
+def _fold_rows(spark, data_dir, cfg, rows) -> DataFrame:
     return prepare.assign_folds(rows, common.folds(spark, data_dir))
 
 
+def _first_fold_rows(spark, data_dir, rows) -> DataFrame:
+    first = common.folds(spark, data_dir).orderBy("fold_start").limit(1)
+    # One fold row: a fixed-size broadcast.
+    return rows.join(F.broadcast(first), F.col("period").between(F.col("fold_start"), F.col("fold_end")))
+
+
 def model_backtest(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Fixed-origin validation: fit once before the train cutoff, score every fold."""
-    model, _ = validation_model(spark, data_dir, cfg)
-    scored = gbm.predict(model, _fold_rows(spark, data_dir, cfg)).withColumnRenamed("demand", "actual")
+    rows = validation_rows(spark, data_dir, cfg)
+    model, _ = validation_model(spark, data_dir, cfg, rows)
+    scored = gbm.predict(model, _fold_rows(spark, data_dir, cfg, rows)).withColumnRenamed("demand", "actual")
     m = evaluate.segment_metrics(evaluate.scoreable(scored), ["fold"])
     return m.select(F.lit("model").alias("method"), "fold", "segment", "rows", "rmse", "mae", "bias")
 
 
 def model_holdout(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """The validated model, not refitted, on the whole test period."""
-    model, _ = validation_model(spark, data_dir, cfg)
-    test = prepare.on_or_after(validation_rows(spark, data_dir, cfg), cfg.test_cutoff)
+    rows = validation_rows(spark, data_dir, cfg)
+    model, _ = validation_model(spark, data_dir, cfg, rows)
+    test = prepare.on_or_after(rows, cfg.test_cutoff)
     scored = gbm.predict(model, test).withColumnRenamed("demand", "actual")
     return evaluate.segment_metrics(evaluate.scoreable(scored), [])
 
 
 def method_improvement(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Model against the 3-month-mean baseline on identical validation rows."""
-    model, _ = validation_model(spark, data_dir, cfg)
-    rows = _fold_rows(spark, data_dir, cfg).filter(
+    rows = validation_rows(spark, data_dir, cfg)
+    model, _ = validation_model(spark, data_dir, cfg, rows)
+    fold_rows = _fold_rows(spark, data_dir, cfg, rows).filter(
         F.col("demand_rolling_mean_3m").isNotNull() & (F.col("demand") > 0))
-    scored = gbm.predict(model, rows)
+    scored = gbm.predict(model, fold_rows)
     d = F.col("demand").cast("double")
     agg = scored.groupingSets([["demand_type"], []], "demand_type").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -119,10 +129,9 @@ def select_boosting_rounds(spark: SparkSession, data_dir: str, cfg: DemandConfig
     """Validation error per boosting round on the first fold, with the best round."""
     rows = validation_rows(spark, data_dir, cfg)
     train = _train_rows(rows, cfg.train_cutoff)
-    first = common.folds(spark, data_dir).orderBy("fold_start").limit(1)
-    monitor = rows.join(F.broadcast(first), F.col("period").between(F.col("fold_start"), F.col("fold_end")))
     curve, best = gbm.select_rounds(
-        lambda r: _cached_fit(spark, data_dir, "validation", train, cfg, r)[0], monitor, cfg)
+        lambda r: _cached_fit(spark, data_dir, "validation", train, cfg, r)[0],
+        _first_fold_rows(spark, data_dir, rows), cfg)
     data = [(i + 1, float(v), i + 1 == best) for i, v in enumerate(curve)]
     return spark.createDataFrame(data, "round int, rmse_log double, best boolean")
 
@@ -173,12 +182,11 @@ def compare_tuned_model(spark: SparkSession, data_dir: str, cfg: DemandConfig =
               "subsamplingRate": best["subsampling_rate"]}
     rows = validation_rows(spark, data_dir, cfg)
     train = _train_rows(rows, cfg.train_cutoff)
-    first = common.folds(spark, data_dir).orderBy("fold_start").limit(1)
-    monitor = rows.join(F.broadcast(first), F.col("period").between(F.col("fold_start"), F.col("fold_end")))
     _, best_rounds = gbm.select_rounds(
-        lambda r: _cached_fit(spark, data_dir, "tuned", train, cfg, r, **dict(params))[0], monitor, cfg)
+        lambda r: _cached_fit(spark, data_dir, "tuned", train, cfg, r, **dict(params))[0],
+        _first_fold_rows(spark, data_dir, rows), cfg)
     tuned, _ = _cached_fit(spark, data_dir, "tuned", train, cfg, best_rounds, **dict(params))
-    default, _ = validation_model(spark, data_dir, cfg)
+    default, _ = validation_model(spark, data_dir, cfg, rows)
     fold_rows = _fold_rows(spark, data_dir, cfg, rows)
     out = []
     for name, model, r in (("default", default, cfg.boosting_rounds), ("tuned", tuned, best_rounds)):
@@ -190,37 +198,30 @@ def compare_tuned_model(spark: SparkSession, data_dir: str, cfg: DemandConfig =
 
 # --- Production model: retrain, gate, publish ------------------------------
 
-def production_rows(spark, data_dir, cfg) -> DataFrame:
+def production_rows(spark, data_dir, cfg, base: DataFrame | None = None) -> DataFrame:
     """Smooth and erratic feature rows with the excluded categories removed
     before classifying, as the retraining job sees them."""
-    return common.model_rows(spark, data_dir, cfg, exclude_first=True)
-
+    return common.model_rows(spark, data_dir, cfg, exclude_first=True, base=base)
 
-def _test_rows(spark, data_dir, cfg) -> DataFrame:
-    return prepare.on_or_after(production_rows(spark, data_dir, cfg), cfg.test_cutoff)
 
-
-def stage_model(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG):
+def stage_model(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
+                rows: DataFrame | None = None):
     """Fit on every pre-test row and save to the staging area."""
-    train = _train_rows(production_rows(spark, data_dir, cfg), cfg.test_cutoff)
-    return _cached_fit(spark, data_dir, "staged", train, cfg)
+    rows = rows if rows is not None else production_rows(spark, data_dir, cfg)
+    return _cached_fit(spark, data_dir, "staged", _train_rows(rows, cfg.test_cutoff), cfg)
 
 
 def published_model_path(spark: SparkSession, data_dir: str) -> str:
     return store.model_path(spark, data_dir, "published")
 
 
-def _gate(spark, data_dir, cfg, model) -> DataFrame:
-    scored = gbm.predict(model, _test_rows(spark, data_dir, cfg))
-    return evaluate.quality_gate(scored.filter(F.col("demand") > 0), cfg.max_mae,
-                                 actual="demand")
-
-
 def deployment_gate(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """The staged model's MAE on smooth and erratic test rows against the limit;
     the model is promoted only when it passes."""
-    model, path = stage_model(spark, data_dir, cfg)
-    gate = _gate(spark, data_dir, cfg, model)
+    rows = production_rows(spark, data_dir, cfg)
+    model, path = stage_model(spark, data_dir, cfg, rows)
+    scored = gbm.predict(model, prepare.on_or_after(rows, cfg.test_cutoff))
+    gate = evaluate.quality_gate(scored.filter(F.col("demand") > 0), cfg.max_mae, actual="demand")
     row = gate.first()
     if row["passed"]:
         store.promote(path, published_model_path(spark, data_dir))
@@ -231,9 +232,10 @@ def retrain_forecast_model(spark: SparkSession, data_dir: str, cfg: DemandConfig
     """Monthly retraining: clean, classify, build features, fit, stage, gate on
     the test period and promote only a passing model. Safe to rerun: the fit
     is deterministic and promotion overwrites with the same model."""
-    model, path = stage_model(spark, data_dir, cfg)
-    train_rows = _train_rows(production_rows(spark, data_dir, cfg), cfg.test_cutoff).count()
-    scored = gbm.predict(model, _test_rows(spark, data_dir, cfg))
+    rows = production_rows(spark, data_dir, cfg)
+    model, path = stage_model(spark, data_dir, cfg, rows)
+    train_rows = _train_rows(rows, cfg.test_cutoff).count()
+    scored = gbm.predict(model, prepare.on_or_after(rows, cfg.test_cutoff))
     gate = evaluate.quality_gate(scored, cfg.max_mae, actual="demand").first()
     if gate["passed"]:
         store.promote(path, published_model_path(spark, data_dir))
@@ -252,17 +254,16 @@ def published_model(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFA
 
 
 def model_forecasts(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
-                    model: PipelineModel | None = None) -> DataFrame:
+                    model: PipelineModel | None = None, base: DataFrame | None = None) -> DataFrame:
     """Each smooth or erratic series' latest test-period row scored by the
     published model. The forecast estimates that row's month."""
     model = model or published_model(spark, data_dir, cfg)
-    latest = latest_rows(_test_rows(spark, data_dir, cfg), cfg)
     if model is None:
         raise RuntimeError("no published model: the retraining gate has not passed")
-    return gbm.predict(model, latest).select(*cfg.series_keys, "period", "demand_type", "forecast")
+    test = prepare.on_or_after(production_rows(spark, data_dir, cfg, base), cfg.test_cutoff)
+    return gbm.predict(model, latest_rows(test, cfg)).select(*cfg.series_keys, "period", "demand_type", "forecast")
 
 
 def publish_model_forecasts(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Score and publish the model forecast table (``model_forecasts``)."""
-    from stockpulse.sources.tables import published_path, publish_table
     return publish_table(model_forecasts(spark, data_dir, cfg), published_path(spark, data_dir, "model_forecasts"))

@@ -14,24 +14,29 @@ from stockpulse.session import cut_lineage
 from stockpulse.sources.tables import published_path, publish_table, read_table
 
 
-def routes(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
-    return scoring.route_table(demand.lumpy_policy(spark, data_dir, cfg),
-                               demand.croston_forecasts(spark, data_dir, cfg),
-                               modeling.model_forecasts(spark, data_dir, cfg), cfg)
+def routes(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
+           base: DataFrame | None = None) -> DataFrame:
+    model = modeling.published_model(spark, data_dir, cfg)
+    base = common.monthly(spark, data_dir, cfg, base=base)
+    return scoring.route_table(demand.lumpy_policy(spark, data_dir, cfg, base=base),
+                               demand.croston_forecasts(spark, data_dir, cfg, base=base),
+                               modeling.model_forecasts(spark, data_dir, cfg, model=model, base=base), cfg)
 
 
-def build_routing_table(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+def build_routing_table(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
+                        base: DataFrame | None = None) -> DataFrame:
     """One route per series (policy, then Croston, then model); published as ``routes``."""
-    return publish_table(routes(spark, data_dir, cfg), published_path(spark, data_dir, "routes"))
+    return publish_table(routes(spark, data_dir, cfg, base), published_path(spark, data_dir, "routes"))
 
 
 def route_keys(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Series that have a route, without scoring the model: membership of the
     model table depends only on which series have a test-period feature row."""
     keys = list(cfg.series_keys)
-    model_keys = prepare.on_or_after(modeling.production_rows(spark, data_dir, cfg), cfg.test_cutoff)
-    return (demand.lumpy_policy(spark, data_dir, cfg).select(*keys)
-            .unionByName(demand.croston_forecasts(spark, data_dir, cfg).select(*keys))
+    base = common.monthly(spark, data_dir, cfg)
+    model_keys = prepare.on_or_after(modeling.production_rows(spark, data_dir, cfg, base), cfg.test_cutoff)
+    return (demand.lumpy_policy(spark, data_dir, cfg, base=base).select(*keys)
+            .unionByName(demand.croston_forecasts(spark, data_dir, cfg, base=base).select(*keys))
             .unionByName(model_keys.select(*keys))
             .distinct())
 
@@ -62,15 +67,17 @@ def unroutable_requests(spark: SparkSession, data_dir: str, cfg: DemandConfig =
     return scoring.unroutable(_requests(spark, data_dir), route_keys(spark, data_dir, cfg), cfg)
 
 
-def test_actuals(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+def test_actuals(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
+                 base: DataFrame | None = None) -> DataFrame:
     """Held-out actuals of model-routed series (feature rows, with lag 1) and of
     Croston-routed series (monthly rows, no lag), stacked with duplicates kept.
     ``source`` tells the two apart."""
-    model_part = prepare.on_or_after(modeling.production_rows(spark, data_dir, cfg), cfg.test_cutoff).select(
+    base = common.monthly(spark, data_dir, cfg, base=base)
+    model_part = prepare.on_or_after(modeling.production_rows(spark, data_dir, cfg, base), cfg.test_cutoff).select(
         "product_code", "warehouse", "product_category", "period", "demand", "demand_type", "demand_lag1",
         F.lit("model").alias("source"))
     inter = prepare.select_segments(
-        prepare.on_or_after(common.typed_monthly(spark, data_dir, cfg), cfg.test_cutoff), ["intermittent"])
+        prepare.on_or_after(common.typed_monthly(spark, data_dir, cfg, base=base), cfg.test_cutoff), ["intermittent"])
     croston_part = inter.select(
         "product_code", "warehouse", "product_category", "period", "demand", "demand_type",
         F.lit(None).cast("double").alias("demand_lag1"), F.lit("croston").alias("source"))
@@ -86,8 +93,9 @@ def combine_test_actuals(spark: SparkSession, data_dir: str, cfg: DemandConfig =
 def backfill_prediction_log(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Replay held-out months into the log, each with its series' current route.
     Ids derive from key, month, category and source, so a rerun adds nothing."""
-    records = cut_lineage(scoring.replay_records(test_actuals(spark, data_dir, cfg),
-                                                 build_routing_table(spark, data_dir, cfg), cfg))
+    base = common.monthly(spark, data_dir, cfg)
+    records = cut_lineage(scoring.replay_records(test_actuals(spark, data_dir, cfg, base),
+                                                 build_routing_table(spark, data_dir, cfg, base), cfg))
     prediction_log.append_predictions(spark, records, prediction_log_path(spark, data_dir))
     return records
 
@@ -97,13 +105,14 @@ def backfill_log_as_of(spark: SparkSession, data_dir: str, cfg: DemandConfig = D
     forecast from that month's own feature row, so no month sees a later
     forecast. Written to a separate log (``prediction_log_as_of``)."""
     model = modeling.published_model(spark, data_dir, cfg)
-    actuals = test_actuals(spark, data_dir, cfg)
-    model_rows = prepare.on_or_after(modeling.production_rows(spark, data_dir, cfg), cfg.test_cutoff)
+    base = common.monthly(spark, data_dir, cfg)
+    actuals = test_actuals(spark, data_dir, cfg, base)
+    model_rows = prepare.on_or_after(modeling.production_rows(spark, data_dir, cfg, base), cfg.test_cutoff)
     scored = gbm.predict(model, model_rows).select(
         "product_code", "warehouse", "product_category", "period", F.col("forecast").alias("_as_of"))
     keyed = actuals.join(scored, ["product_code", "warehouse", "product_category", "period"], "left")
     as_of = F.when(F.col("source") == "model", F.col("_as_of")).otherwise(F.col("_route_forecast"))
-    records = cut_lineage(scoring.replay_records(keyed, build_routing_table(spark, data_dir, cfg), cfg,
+    records = cut_lineage(scoring.replay_records(keyed, build_routing_table(spark, data_dir, cfg, base), cfg,
                                                  forecast=as_of))
     prediction_log.append_predictions(spark, records, prediction_log_path(spark, data_dir, "prediction_log_as_of"))
     return records
