@@ -26,7 +26,8 @@ def order_quantity(order_demand: str | Column = "order_demand",
     """
     text = F.trim(_col(order_demand))
     if strip_parentheses:
-        text = F.regexp_replace(text, r"^\s*\((.*)\)\s*$", "$1")
+        wrapped = text.startswith("(") & text.endswith(")")
+        text = F.when(wrapped, F.substring(text, F.lit(2), F.length(text) - 2)).otherwise(text)
     return text.try_cast("bigint")
 
 
