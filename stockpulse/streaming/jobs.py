@@ -106,31 +106,56 @@ def stream_monthly_demand(spark: SparkSession, data_dir: str, cfg: DemandConfig
 def _log_monitor(spark: SparkSession, data_dir: str, name: str, measure: str) -> DataFrame:
     """A monthly monitor of the prediction log kept current as the log grows.
 
-    Copies of an id count once (streaming de-duplication on id, no watermark,
-    state on disk); the monthly sums are complete-mode state, one row per
-    month, rewritten whole each micro-batch (the table has one row per month)."""
-    _use_disk_backed_state(spark)
+    Each micro-batch is de-duplicated on id with a batch aggregate (copies
+    collapse inside each task before any shuffle, so a heavily re-appended id
+    never lands whole in one task), then checked against the table of
+    predictions already counted, which is partitioned by month: an id always
+    carries the same timestamp, so only the batch's months are read. New
+    predictions are appended there, and only the months they touch are
+    recomputed in the monitor table (one row per month). A replayed
+    micro-batch finds its ids already counted and changes nothing."""
     table = published_path(spark, data_dir, name)
+    seen_path = published_path(spark, data_dir, f"{name}_predictions")
     ckpt = published_path(spark, data_dir, f"_progress/{name}")
-    log = _file_stream(spark, data_dir, common.PREDICTION_LOG, prediction_log.LOG_SCHEMA)
-    distinct = log.dropDuplicates(["id"])
+    month = prediction_log.PARTITION_COLUMN
     if measure == "mae":
-        rows = distinct.filter(F.col("forecast").isNotNull() & F.col("actual").isNotNull())
+        keep = F.col("forecast").isNotNull() & F.col("actual").isNotNull()
         value = F.abs(F.col("forecast") - F.col("actual"))
         out_name = "mae"
     else:
-        rows = distinct.filter(F.col("demand_lag1").isNotNull())
+        keep = F.col("demand_lag1").isNotNull()
         value = F.col("demand_lag1")
         out_name = "mean_lag1"
-    monthly = rows.groupBy(month_start("timestamp").alias("date")).agg(
-        F.sum(value).alias("_sum"), F.count(F.lit(1)).alias("_n"))
-
-    def publish(all_months: DataFrame, batch_id: int) -> None:
-        all_months.select("date", (F.col("_sum") / F.col("_n")).alias(out_name)).coalesce(1) \
-            .write.mode("overwrite").parquet(table)
+    out_schema = f"date date, {out_name} double"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = (batch.filter(keep).select("id", "timestamp", value.alias("v"))
+                .dropDuplicates(["id"])
+                .withColumn(month, F.date_format("timestamp", "yyyy-MM")))
+        if path_exists(spark, seen_path):
+            seen = spark.read.parquet(seen_path).select("id", month)
+            rows = rows.join(seen, ["id", month], "left_anti")
+        fresh = cut_lineage(rows)
+        # The months touched by this batch: at most one entry per calendar month.
+        touched = [r[0] for r in fresh.select(month).distinct().collect()]
+        if not touched:
+            return
+        fresh.write.mode("append").partitionBy(month).parquet(seen_path)
+        recomputed = (spark.read.parquet(seen_path).filter(F.col(month).isin(touched))
+                      .groupBy(month_start("timestamp").alias("date"))
+                      .agg(F.avg("v").alias(out_name)))
+        current = spark.read.schema(out_schema).parquet(table) if path_exists(spark, table) else None
+        merged = recomputed
+        if current is not None:
+            merged = current.filter(~F.date_format("date", "yyyy-MM").isin(touched)).unionByName(recomputed)
+        # Materialise before overwriting: the merge reads the table it replaces.
+        cut_lineage(merged).coalesce(1).write.mode("overwrite").parquet(table)
 
-    _run(monthly.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", ckpt))
-    return spark.read.schema(f"date date, {out_name} double").parquet(table)
+    log = _file_stream(spark, data_dir, common.PREDICTION_LOG, prediction_log.LOG_SCHEMA)
+    _run(log.writeStream.foreachBatch(process).option("checkpointLocation", ckpt))
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], out_schema)
+    return spark.read.schema(out_schema).parquet(table)
 
 
 def stream_monthly_mae(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -88,3 +88,20 @@ def test_ingest_quarantines_bad_lines_and_loads_files_once(spark):
     from stockpulse.sources.tables import published_path
     q = spark.read.parquet(published_path(spark, src, "orders_quarantine"))
     assert sorted(r.product_code for r in q.collect()) == ["Product_0004", "Product_0005"]
+
+
+def test_monitor_counts_copies_across_files_once(spark, odd_dir):
+    """A second log file repeating ids of the first (and reaching back to old
+    months) leaves the monitor equal to the batch monitor of the whole log."""
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = spark.read.parquet(f"{odd_dir}/prediction_log.parquet")
+    first = log.filter(F.col("timestamp") < "2016-10-01")
+    second = log.exceptAll(first).unionAll(first.limit(200))
+    _write_file(first, src, "stage1", "prediction_log-1.parquet")
+    jobs.stream_monthly_mae(spark, src)
+    _write_file(second, src, "stage2", "prediction_log-2.parquet")
+    live = jobs.stream_monthly_mae(spark, src)
+    whole = spark.read.parquet(os.path.join(src, "prediction_log-*.parquet"))
+    from stockpulse.operators import monitor
+    rows_match(_rows(live), _rows(monitor.monthly_mae(whole)))
+    rows_match(_rows(live), _rows(monitoring.monitor_monthly_mae(spark, odd_dir)))
