@@ -83,12 +83,16 @@ def _fit_alpha(obs: Column, alpha: Column) -> Column:
 
 
 def croston_sba(history: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG,
-                gap_aware: bool = False) -> DataFrame:
-    """One row per series: the chosen alpha and its flat forecast."""
-    steps = cfg.croston_alpha_steps
+                gap_aware: bool = False, alphas: list[float] | None = None) -> DataFrame:
+    """One row per series: the chosen alpha and its flat forecast. The grid is
+    0, 1/steps, ..., 1 unless ``alphas`` gives the candidates."""
     obs = _with_intervals(F.col("history"), gap_aware)
-    grid = F.sequence(F.lit(0), F.lit(steps))
+    if alphas is None:
+        steps = cfg.croston_alpha_steps
+        grid = F.transform(F.sequence(F.lit(0), F.lit(steps)), lambda i: i.cast("double") / float(steps))
+    else:
+        grid = F.array(*[F.lit(float(a)) for a in alphas])
     # Structs compare field by field: lowest score first, then smaller alpha.
-    best = F.array_min(F.transform(grid, lambda i: _fit_alpha(obs, i.cast("double") / float(steps))))
+    best = F.array_min(F.transform(grid, lambda a: _fit_alpha(obs, a)))
     return history.select(*cfg.series_keys, best.alias("best")).select(
         *cfg.series_keys, F.col("best.alpha").alias("alpha"), F.col("best.forecast").alias("forecast"))
