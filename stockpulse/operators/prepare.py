@@ -32,6 +32,18 @@ def profiled_lines(orders: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> Dat
     )
 
 
+def parse_quantity(orders: DataFrame, strict: bool = True) -> DataFrame:
+    """Adds ``quantity``. Cancelled lines keep a null quantity; any other text
+    that is not an integer fails the job when ``strict`` (else becomes null)."""
+    q = order_quantity("order_demand")
+    if strict:
+        malformed = q.isNull() & ~F.coalesce(is_cancelled("order_demand"), F.lit(False))
+        q = F.when(malformed, F.raise_error(F.concat(F.lit("malformed quantity: "),
+                                                     F.coalesce(F.col("order_demand"), F.lit("null")))))\
+             .otherwise(q)
+    return orders.withColumn("quantity", q)
+
+
 def clean_lines(orders: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Profiled lines that carry a date: the input of monthly demand."""
     return profiled_lines(orders, cfg).filter(F.col("order_day").isNotNull())

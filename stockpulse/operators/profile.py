@@ -119,19 +119,37 @@ def skewness_summary(totals: DataFrame) -> DataFrame:
     )
 
 
-def equal_width_histogram(df: DataFrame, col: str, bins: int, count_name: str = "count") -> DataFrame:
+def equal_width_histogram(df: DataFrame, col: str, bins: int, count_name: str = "count",
+                          by: str | None = None, log: bool = False) -> DataFrame:
     """Counts in ``bins`` equal-width bins over [min, max]; the maximum falls in
-    the last bin and a single distinct value puts everything in bin 1."""
+    the last bin and a single distinct value puts everything in bin 1.
+
+    With ``by`` every group gets its own range (the group bounds are one row per
+    group, joined back); with ``log`` the values are ln(1 + x) first."""
     x = F.col(col).cast("double")
-    bounds = df.agg(F.min(x).alias("lo"), F.max(x).alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    if log:
+        x = F.log1p(x)
+    data = df.select(*([by] if by else []), x.alias("_x")).filter(F.col("_x").isNotNull())
+    if by:
+        bounds = data.groupBy(by).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
+        data = data.join(bounds, by)
+        lo, hi = F.col("_lo"), F.col("_hi")
+    else:
+        bounds = data.agg(F.min("_x").alias("lo"), F.max("_x").alias("hi"))
+        lo = bounds.select("lo").scalar()
+        hi = bounds.select("hi").scalar()
     width = (hi - lo) / F.lit(float(bins))
     bin_no = F.when(hi == lo, F.lit(1)).otherwise(
-        F.least(F.floor((x - lo) / width) + 1, F.lit(bins))).cast("int")
-    counted = df.filter(x.isNotNull()).groupBy(bin_no.alias("bin")).agg(F.count(F.lit(1)).alias(count_name))
+        F.least(F.floor((F.col("_x") - lo) / width) + 1, F.lit(bins))).cast("int")
+    keys = [by] if by else []
+    if by:
+        counted = data.groupBy(by, "_lo", "_hi", bin_no.alias("bin")).agg(F.count(F.lit(1)).alias(count_name))
+        width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
+        lo = F.col("_lo")
+    else:
+        counted = data.groupBy(bin_no.alias("bin")).agg(F.count(F.lit(1)).alias(count_name))
     return counted.select(
-        "bin",
+        *keys, "bin",
         (lo + (F.col("bin") - 1) * width).alias("lower"),
         (lo + F.col("bin") * width).alias("upper"),
         count_name,
@@ -200,10 +218,14 @@ def pareto(totals: DataFrame, share: float = 0.8) -> DataFrame:
                       (running_share <= share).alias("in_head"))
 
 
-def monthly_trend(profiled: DataFrame, by: str = "warehouse", all_label: str = "all") -> DataFrame:
-    """Monthly totals per group plus an all-groups row per month (grouping sets)."""
+def monthly_trend(profiled: DataFrame, by: str | None = "warehouse", all_label: str = "all") -> DataFrame:
+    """Monthly totals per group plus an all-groups row per month (grouping sets);
+    with ``by=None`` only the overall monthly totals."""
     dated = profiled.filter(F.col("order_day").isNotNull()).withColumn(
         "period", month_start("order_day"))
+    if by is None:
+        return dated.groupBy("period").agg(F.sum("quantity").alias("demand")).select(
+            "period", F.year("period").alias("year"), F.month("period").alias("month"), "demand")
     agg = dated.groupingSets([[by, "period"], ["period"]], by, "period").agg(
         F.sum("quantity").alias("demand"), F.grouping(by).alias("_g"))
     return agg.select(
@@ -211,13 +233,17 @@ def monthly_trend(profiled: DataFrame, by: str = "warehouse", all_label: str = "
         "period", F.year("period").alias("year"), F.month("period").alias("month"), "demand")
 
 
-def seasonality(profiled: DataFrame, by: str = "product_category") -> DataFrame:
-    """Mean monthly total per group and calendar month, over the years that
-    have a total for that month."""
+def seasonality(profiled: DataFrame, by: str | None = "product_category", exclude=()) -> DataFrame:
+    """Mean monthly total per group (or overall with ``by=None``) and calendar
+    month, over the years that have a total for that month. ``exclude`` drops
+    categories first."""
     dated = profiled.filter(F.col("order_day").isNotNull())
-    monthly = dated.groupBy(by, month_start("order_day").alias("period")).agg(
+    if exclude:
+        dated = dated.filter(~F.col("product_category").isin(list(exclude)))
+    keys = [by] if by else []
+    monthly = dated.groupBy(*keys, month_start("order_day").alias("period")).agg(
         F.sum("quantity").alias("demand"))
-    return monthly.groupBy(by, F.month("period").alias("month")).agg(
+    return monthly.groupBy(*keys, F.month("period").alias("month")).agg(
         F.count(F.lit(1)).alias("years"), F.avg(F.col("demand").cast("double")).alias("mean_demand"))
 
 
