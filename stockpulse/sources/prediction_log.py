@@ -61,7 +61,8 @@ def read_log(spark: SparkSession, path: str, streaming: bool = False) -> DataFra
 def append_predictions(spark: SparkSession, records: DataFrame, path: str) -> int:
     """Append ``records`` skipping ids already logged or repeated in the batch.
 
-    Missing log columns become null and a missing timestamp becomes now.
+    Missing log columns become null, a missing timestamp becomes now and a
+    missing id a generated UUID.
     Returns the number of rows written.
     """
     init_log(spark, path)
@@ -70,7 +71,10 @@ def append_predictions(spark: SparkSession, records: DataFrame, path: str) -> in
             "timestamp", F.coalesce(F.col("timestamp").cast("timestamp_ntz"), F.localtimestamp()))
     else:
         records = records.withColumn("timestamp", F.localtimestamp())
-    batch = (conform(records).dropDuplicates(["id"])
+    # A record without an id gets a generated one; the batch is materialised
+    # below, so the generated id does not change on recomputation.
+    batch = (conform(records).withColumn("id", F.coalesce(F.col("id"), F.expr("uuid()")))
+             .dropDuplicates(["id"])
              .withColumn(PARTITION_COLUMN, F.date_format("timestamp", "yyyy-MM")))
     existing = read_log(spark, path).select("id", PARTITION_COLUMN)
     # Materialise what will be written before writing: the anti join reads the
