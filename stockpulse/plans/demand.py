@@ -314,3 +314,51 @@ def croston_sql(cutoff: str = "2016-07-01", gap_aware: bool = False) -> str:
 
 CROSTON_FORECASTS_SQL = croston_sql()
 CROSTON_GAP_AWARE_SQL = croston_sql(gap_aware=True)
+
+
+def policy_service_level(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How the lumpy stock policy, set from training months, would have served
+    the held-out months: per warehouse and overall ('all'), the policy series,
+    their series-months in the test window (every calendar month from the test
+    cutoff to the last month of the data, months without demand included),
+    the months whose demand exceeded the reorder point, and that share.
+
+    A service factor of 2.33 aims at about 1% of months short under a normal
+    demand model; lumpy demand usually does worse, which is what this shows."""
+    base = common.monthly(spark, data_dir, cfg)
+    pol = lumpy_policy(spark, data_dir, cfg, base=base)
+    series = prepare.on_or_after(prepare.series_months(base, cfg), cfg.test_cutoff)
+    last = base.agg(F.max("period")).scalar()
+    window_months = (F.floor(F.months_between(last, F.lit(cfg.test_cutoff))) + 1).cast("bigint")
+    short = series.join(pol.select(*cfg.series_keys, "reorder_point"), list(cfg.series_keys)) \
+        .filter(F.col("demand") > F.col("reorder_point")) \
+        .groupBy(*cfg.series_keys).agg(F.count(F.lit(1)).alias("short_months"))
+    per_series = pol.select(*cfg.series_keys).join(short, list(cfg.series_keys), "left") \
+        .fillna(0, subset=["short_months"])
+    agg = per_series.groupingSets([["warehouse"], []], "warehouse").agg(
+        F.count(F.lit(1)).alias("series"), F.sum("short_months").alias("short_months"),
+        F.grouping("warehouse").alias("_pooled"))
+    return agg.select(
+        F.when(F.col("_pooled") == 1, F.lit("all")).otherwise(F.col("warehouse")).alias("warehouse"),
+        "series", (F.col("series") * window_months).alias("series_months"),
+        F.col("short_months").cast("bigint").alias("short_months"),
+        F.try_divide(F.col("short_months").cast("double"),
+                     (F.col("series") * window_months).cast("double")).alias("short_share"))
+
+
+POLICY_SERVICE_LEVEL_SQL = "WITH " + LUMPY_POLICY_CTE + """,
+span AS (SELECT date_diff('month', DATE '2016-07-01', max(period)) + 1 AS window_months FROM monthly),
+short AS (
+  SELECT s.product_code, s.warehouse, count(*) AS short_months
+  FROM segments_series s JOIN lumpy_policy p USING (product_code, warehouse)
+  WHERE s.period >= DATE '2016-07-01' AND s.demand > p.reorder_point GROUP BY ALL),
+per AS (SELECT p.product_code, p.warehouse, coalesce(sh.short_months, 0) AS short_months
+        FROM lumpy_policy p LEFT JOIN short sh USING (product_code, warehouse))
+SELECT warehouse, count(*) AS series, count(*) * window_months AS series_months,
+       CAST(sum(short_months) AS BIGINT) AS short_months,
+       sum(short_months) / (count(*) * window_months) AS short_share
+FROM per, span GROUP BY warehouse, window_months
+UNION ALL
+SELECT 'all', count(*), count(*) * window_months, CAST(sum(short_months) AS BIGINT),
+       sum(short_months) / (count(*) * window_months)
+FROM per, span GROUP BY window_months"""

@@ -23,6 +23,7 @@ CASES = [
     (demand.policy_summary, demand.POLICY_SUMMARY_SQL),
     (demand.publish_croston_forecasts, demand.CROSTON_FORECASTS_SQL),
     (demand.croston_gap_aware, demand.CROSTON_GAP_AWARE_SQL),
+    (demand.policy_service_level, demand.POLICY_SERVICE_LEVEL_SQL),
 ]
 
 
