@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockpulse.config import DEFAULT_CONFIG, DemandConfig
 from stockpulse.functions.columns import is_cancelled, month_start, order_quantity, sample_skewness
 
 

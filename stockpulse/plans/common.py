@@ -1,12 +1,9 @@
 """Loaders and intermediate results shared by the jobs, plus the shared parts
-of their reference SQL (DuckDB dialect, over views named like the tables)."""
+of their DuckDB SQL (DuckDB dialect, over views named like the tables)."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockpulse.config import DEFAULT_CONFIG, DemandConfig
 from stockpulse.operators import features as feat
@@ -76,15 +73,7 @@ def model_rows(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_C
     return prepare.select_segments(f, cfg.model_segments)
 
 
-def with_cutoffs(cfg: DemandConfig, **kw) -> DemandConfig:
-    return replace(cfg, **kw)
-
-
-def series_key_columns(cfg: DemandConfig = DEFAULT_CONFIG) -> list:
-    return [F.col(k) for k in cfg.series_keys]
-
-
-# --- Reference SQL building blocks (DuckDB) -------------------------------
+# --- DuckDB SQL building blocks (DuckDB) -------------------------------
 
 PROFILED_LINES_SQL = """
 profiled AS (

@@ -118,7 +118,7 @@ def backfill_log_as_of(spark: SparkSession, data_dir: str, cfg: DemandConfig = D
     return records
 
 
-# --- Reference SQL (DuckDB) for the results that do not depend on the model ---
+# --- DuckDB SQL (DuckDB) for the results that do not depend on the model ---
 
 PRODUCTION_FEATURES_CTE = (
     demand.LUMPY_POLICY_CTE

@@ -1,4 +1,4 @@
-"""Baseline and Croston backtests against reference SQL, plus metric laws."""
+"""Baseline and Croston backtests against DuckDB SQL, plus metric laws."""
 
 import pytest
 
@@ -15,12 +15,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small_dir, job, sql):
+def test_matches_duckdb_sql(spark, small_dir, job, sql):
     assert_matches_sql(job(spark, small_dir), small_dir, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES[1:], ids=[c[0].__name__ for c in CASES[1:]])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
 
 

@@ -1,4 +1,4 @@
-"""Demand tables, segments, features, policy and Croston against reference SQL."""
+"""Demand tables, segments, features, policy and Croston against DuckDB SQL."""
 
 import pytest
 
@@ -28,11 +28,11 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small_dir, job, sql):
+def test_matches_duckdb_sql(spark, small_dir, job, sql):
     assert_matches_sql(job(spark, small_dir), small_dir, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES[:4] + CASES[7:8] + CASES[13:17],
                          ids=[c[0].__name__ for c in CASES[:4] + CASES[7:8] + CASES[13:17]])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql)

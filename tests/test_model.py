@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.config import DEFAULT_CONFIG
 from stockpulse.operators import model as gbm, prepare
-from stockpulse.plans import common, modeling
+from stockpulse.plans import modeling
 from stockpulse.session import STORAGE_ROOT_CONF
 from stockpulse.sources import models as store
 

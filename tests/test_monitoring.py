@@ -1,4 +1,4 @@
-"""Prediction-log monitors against reference SQL, on clean and odd rows."""
+"""Prediction-log monitors against DuckDB SQL, on clean and odd rows."""
 
 import pytest
 
@@ -16,10 +16,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small_dir, job, sql):
+def test_matches_duckdb_sql(spark, small_dir, job, sql):
     assert_matches_sql(job(spark, small_dir), small_dir, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql)

@@ -1,10 +1,10 @@
-"""Profiling jobs against reference SQL, plus the approximate variants against
+"""Profiling jobs against DuckDB SQL, plus the approximate variants against
 their exact counterparts within the stated error."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, duck
+from conftest import assert_matches_sql
 from stockpulse.plans import demand, profiling
 
 CASES = [
@@ -32,12 +32,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small_dir, job, sql):
+def test_matches_duckdb_sql(spark, small_dir, job, sql):
     assert_matches_sql(job(spark, small_dir), small_dir, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
 
 

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql
@@ -11,17 +10,17 @@ from stockpulse.plans import serving
 from stockpulse.sources import prediction_log
 
 
-def test_unroutable_matches_reference_sql(spark, small_dir):
+def test_unroutable_matches_duckdb_sql(spark, small_dir):
     assert_matches_sql(serving.unroutable_requests(spark, small_dir), small_dir,
                        serving.UNROUTABLE_REQUESTS_SQL)
 
 
-def test_unroutable_matches_reference_sql_on_odd_rows(spark, odd_dir):
+def test_unroutable_matches_duckdb_sql_on_odd_rows(spark, odd_dir):
     assert_matches_sql(serving.unroutable_requests(spark, odd_dir), odd_dir,
                        serving.UNROUTABLE_REQUESTS_SQL)
 
 
-def test_combined_actuals_match_reference_sql(spark, odd_dir):
+def test_combined_actuals_match_duckdb_sql(spark, odd_dir):
     assert_matches_sql(serving.combine_test_actuals(spark, odd_dir), odd_dir,
                        serving.COMBINE_TEST_ACTUALS_SQL)
 

@@ -2,7 +2,6 @@
 All input rows are made up for the tests."""
 
 import datetime as dt
-import math
 
 import pytest
 from pyspark.sql import functions as F
