@@ -61,16 +61,19 @@ def demand_type(adi: str | Column = "adi", cv2: str | Column = "cv2",
 
 
 def classify_series(monthly: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG,
-                    as_of: dt.date | None = None) -> DataFrame:
+                    as_of: dt.date | None = None, span_from: DataFrame | None = None) -> DataFrame:
     """One row per series with its statistics and demand type.
 
     By default all months are used, test period included. With ``as_of`` only
     months before that date count, and total months is measured on them, so
-    later months cannot leak into the label.
+    later months cannot leak into the label. ``span_from`` (the same rows,
+    before any repartitioning) is where total months is measured.
     """
+    span_from = monthly if span_from is None else span_from
     if as_of is not None:
         monthly = before(monthly, as_of)
-    stats = series_stats(series_months(monthly, cfg), total_months(monthly), cfg)
+        span_from = before(span_from, as_of)
+    stats = series_stats(series_months(monthly, cfg), total_months(span_from), cfg)
     return stats.withColumn("demand_type", demand_type(cfg=cfg))
 
 

@@ -51,8 +51,14 @@ def segments(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CON
 
 def typed_monthly(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
                   exclude: bool = False, base: DataFrame | None = None) -> DataFrame:
-    m = monthly(spark, data_dir, cfg, exclude, base)
-    segs = segment.classify_series(m, cfg)
+    """Monthly rows with their series' demand type.
+
+    The rows are hash-partitioned by series key once; the series aggregates,
+    the join back and any later window on the series key all reuse that one
+    shuffle instead of adding their own."""
+    rows = monthly(spark, data_dir, cfg, exclude, base)
+    m = rows.repartition(*cfg.series_keys)
+    segs = segment.classify_series(m, cfg, span_from=rows)
     return segment.attach_segments(m, segs, cfg)
 
 
