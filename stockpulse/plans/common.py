@@ -46,7 +46,14 @@ def segments(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CON
              exclude: bool = False, as_of=None, base: DataFrame | None = None) -> DataFrame:
     """Series demand types. ``exclude`` drops the excluded categories before
     classifying (the retraining path); otherwise all categories count."""
-    return segment.classify_series(monthly(spark, data_dir, cfg, exclude, base), cfg, as_of=as_of)
+    rows = monthly(spark, data_dir, cfg, exclude, base)
+    return segment.classify_series(by_series(rows, cfg), cfg, as_of=as_of, span_from=rows)
+
+
+def by_series(rows: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Rows hash-partitioned by series key, so that series-month sums, series
+    statistics, joins on the key and windows over a series share one shuffle."""
+    return rows.repartition(*cfg.series_keys)
 
 
 def typed_monthly(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
@@ -57,7 +64,7 @@ def typed_monthly(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAUL
     the join back and any later window on the series key all reuse that one
     shuffle instead of adding their own."""
     rows = monthly(spark, data_dir, cfg, exclude, base)
-    m = rows.repartition(*cfg.series_keys)
+    m = by_series(rows, cfg)
     segs = segment.classify_series(m, cfg, span_from=rows)
     return segment.attach_segments(m, segs, cfg)
 

@@ -211,8 +211,10 @@ QUALIFY row_number() OVER (PARTITION BY product_code, warehouse ORDER BY period
 
 def lumpy_policy(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
                  base: DataFrame | None = None) -> DataFrame:
-    m = common.monthly(spark, data_dir, cfg, base=base)
-    return policy.inventory_policy(prepare.series_months(m, cfg), segment.classify_series(m, cfg), cfg)
+    rows = common.monthly(spark, data_dir, cfg, base=base)
+    m = common.by_series(rows, cfg)
+    return policy.inventory_policy(prepare.series_months(m, cfg),
+                                   segment.classify_series(m, cfg, span_from=rows), cfg)
 
 
 def publish_lumpy_policy(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -252,8 +254,9 @@ GROUP BY m"""
 
 def croston_forecasts(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
                       cutoff=None, gap_aware: bool = False, base: DataFrame | None = None) -> DataFrame:
-    m = common.monthly(spark, data_dir, cfg, base=base)
-    hist = croston.croston_history(prepare.series_months(m, cfg), segment.classify_series(m, cfg),
+    rows = common.monthly(spark, data_dir, cfg, base=base)
+    m = common.by_series(rows, cfg)
+    hist = croston.croston_history(prepare.series_months(m, cfg), segment.classify_series(m, cfg, span_from=rows),
                                    cutoff or cfg.test_cutoff, cfg)
     return croston.croston_sba(hist, cfg, gap_aware=gap_aware)
 
