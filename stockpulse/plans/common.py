@@ -30,15 +30,20 @@ def profiled(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CON
 
 
 def monthly(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
-            exclude: bool = False, base: DataFrame | None = None) -> DataFrame:
+            exclude: bool = False, base: DataFrame | None = None, reuse: bool = True) -> DataFrame:
     """Positive monthly demand, materialised once per job.
 
     Monthly rows are a small fraction of the order lines, and every later step
     (segments, total months, features, policy, Croston) reads them, some more
     than once. Materialising them to the checkpoint folder means the raw lines
     are scanned and parsed once per job. Pass ``base`` to reuse a table already
-    materialised by the caller."""
-    m = base if base is not None else cut_lineage(prepare.monthly_demand(orders(spark, data_dir), cfg))
+    materialised by the caller, or ``reuse=False`` when the job reads the rows
+    only once and a lazy plan is cheaper."""
+    if base is not None:
+        m = base
+    else:
+        m = prepare.monthly_demand(orders(spark, data_dir), cfg)
+        m = cut_lineage(m) if reuse else m
     return prepare.exclude_categories(m, cfg=cfg) if exclude else m
 
 

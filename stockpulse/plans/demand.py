@@ -20,7 +20,7 @@ def build_monthly_demand(spark: SparkSession, data_dir: str,
                          cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Clean order lines -> positive monthly demand per product, warehouse,
     category and month; published as ``monthly_demand``."""
-    m = common.monthly(spark, data_dir, cfg)
+    m = common.monthly(spark, data_dir, cfg, reuse=False)
     return publish_table(m, published_path(spark, data_dir, "monthly_demand"))
 
 
@@ -164,7 +164,7 @@ WHERE demand_type IN ('smooth', 'erratic') AND product_category <> 'Category_019
 
 def split_summary(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """First month, last month and row count of the train, validation and test splits."""
-    m = common.monthly(spark, data_dir, cfg)
+    m = common.monthly(spark, data_dir, cfg, reuse=False)
     return m.groupBy(prepare.split_label("period", cfg).alias("split")).agg(
         F.min("period").alias("first_period"), F.max("period").alias("last_period"),
         F.count(F.lit(1)).alias("rows"))
@@ -179,7 +179,7 @@ FROM monthly GROUP BY 1"""
 
 def fold_rows(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Monthly rows tagged with each validation fold that contains them."""
-    m = common.monthly(spark, data_dir, cfg)
+    m = common.monthly(spark, data_dir, cfg, reuse=False)
     return prepare.assign_folds(m, common.folds(spark, data_dir))
 
 

@@ -274,5 +274,5 @@ FROM t GROUP BY product_category"""
 
 def approx_category_quantiles(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Sketch-based p50, p90 and p99 of monthly demand per category."""
-    m = common.monthly(spark, data_dir, cfg)
+    m = common.monthly(spark, data_dir, cfg, reuse=False)
     return profile.approx_quantiles(m, "product_category", "demand", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
