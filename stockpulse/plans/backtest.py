@@ -122,3 +122,42 @@ SELECT c.product_code, c.warehouse, count(*) AS months, c.forecast,
 FROM croston c JOIN segments_series s USING (product_code, warehouse)
 WHERE s.period >= DATE '2016-07-01'
 GROUP BY c.product_code, c.warehouse, c.forecast"""
+
+
+def croston_improvement(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Croston (fitted before the test cutoff) against the trailing 3-month mean
+    on identical held-out rows of intermittent series: per warehouse and
+    pooled ('all'), rows, both mean absolute errors and the relative gain
+    1 - croston_mae / baseline_mae (null when the baseline error is 0).
+
+    Both methods are scored on the same feature rows (held-out, demand > 0, a
+    3-month mean present), so the gain is like for like."""
+    base = common.monthly(spark, data_dir, cfg)
+    fc = demand.croston_forecasts(spark, data_dir, cfg, cutoff=cfg.test_cutoff, base=base)
+    feats = common.features(spark, data_dir, cfg, base=base)
+    rows = (prepare.on_or_after(prepare.select_segments(feats, ["intermittent"]), cfg.test_cutoff)
+            .filter((F.col("demand") > 0) & F.col("demand_rolling_mean_3m").isNotNull())
+            .join(fc.select(*cfg.series_keys, F.col("forecast").alias("croston")), list(cfg.series_keys)))
+    d = F.col("demand").cast("double")
+    agg = rows.groupingSets([["warehouse"], []], "warehouse").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(F.abs(F.col("demand_rolling_mean_3m") - d)).alias("baseline_mae"),
+        F.avg(F.abs(F.col("croston") - d)).alias("croston_mae"),
+        F.grouping("warehouse").alias("_pooled"))
+    return agg.select(
+        F.when(F.col("_pooled") == 1, F.lit("all")).otherwise(F.col("warehouse")).alias("warehouse"),
+        "rows", "baseline_mae", "croston_mae",
+        evaluate.relative_gain(F.col("baseline_mae"), F.col("croston_mae")).alias("improvement"))
+
+
+CROSTON_IMPROVEMENT_SQL = "WITH RECURSIVE " + demand.croston_cte("2016-07-01") + common.features_sql() + """,
+r AS (SELECT f.warehouse, CAST(f.demand AS DOUBLE) AS d, f.demand_rolling_mean_3m AS b, c.forecast AS c
+      FROM features f JOIN croston c USING (product_code, warehouse)
+      WHERE f.demand_type = 'intermittent' AND f.period >= DATE '2016-07-01' AND f.demand > 0
+        AND f.demand_rolling_mean_3m IS NOT NULL)
+SELECT warehouse, count(*) AS rows, avg(abs(b - d)) AS baseline_mae, avg(abs(c - d)) AS croston_mae,
+       1 - avg(abs(c - d)) / nullif(avg(abs(b - d)), 0) AS improvement
+FROM r GROUP BY warehouse
+UNION ALL
+SELECT 'all', count(*), avg(abs(b - d)), avg(abs(c - d)), 1 - avg(abs(c - d)) / nullif(avg(abs(b - d)), 0)
+FROM r HAVING count(*) > 0"""

@@ -11,6 +11,7 @@ CASES = [
     (backtest.baseline_fold_summary, backtest.BASELINE_FOLD_SUMMARY_SQL),
     (backtest.croston_backtest, backtest.CROSTON_BACKTEST_SQL),
     (backtest.croston_holdout, backtest.CROSTON_HOLDOUT_SQL),
+    (backtest.croston_improvement, backtest.CROSTON_IMPROVEMENT_SQL),
 ]
 
 
