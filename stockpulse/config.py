@@ -37,6 +37,8 @@ class DemandConfig:
     min_instances_per_node: int = 20
     step_size: float = 0.1
     max_rounds: int = 1000
+    # Training rows per partition of the model's input (fixes its layout).
+    model_rows_per_partition: int = 1_000_000
     patience: int = 50
     # Random search budget: trials, rounds per trial, trials fitted at once.
     tuning_trials: int = 12

@@ -47,13 +47,27 @@ def model_pipeline(cfg: DemandConfig = DEFAULT_CONFIG, rounds: int | None = None
     ])
 
 
+def training_layout(train: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The training rows in a layout that depends only on their values.
+
+    Split finding samples rows per partition, so the same rows spread over
+    partitions differently would give a different model. Hash-partitioning on
+    all columns into a count derived from the row count, then sorting within
+    partitions, makes a refit on the same data give the same trees whatever
+    plan produced the rows."""
+    cols = [*cfg.feature_columns, "label"]
+    data = train.select(*cols)
+    n = data.count()
+    parts = max(1, -(-n // cfg.model_rows_per_partition))
+    return data.repartition(parts, *cols).sortWithinPartitions(*cols)
+
+
 def fit_model(train: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG, rounds: int | None = None,
               **params) -> PipelineModel:
     """Fit on a lineage-free copy of the training rows: boosting passes over the
     data once per round, and a lost executor then re-reads the checkpoint
     instead of recomputing the feature windows."""
-    cols = cfg.feature_columns
-    data = cut_lineage(train.select(*cols, "label"))
+    data = cut_lineage(training_layout(train, cfg))
     return model_pipeline(cfg, rounds, **params).fit(data)
 
 

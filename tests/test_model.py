@@ -87,3 +87,19 @@ def test_patience_rule():
     assert gbm.pick_rounds(curve, 2) == (3, 5)
     assert gbm.pick_rounds(curve, 10) == (3, 7)
     assert gbm.pick_rounds([1, 1, 1], 1) == (1, 2)
+
+
+def test_fit_does_not_depend_on_input_partitioning(spark, data_root):
+    """Split finding samples rows once there are more than about 10,000; the
+    fixed training layout keeps the model independent of upstream partitions."""
+    import os
+    cfg = dataclasses.replace(CFG, boosting_rounds=3)
+    rows = modeling.validation_rows(spark, os.path.join(data_root, "sf0.1"), cfg)
+    train = prepare.before(rows, cfg.train_cutoff).dropna(subset=modeling.SHORT_TERM)
+    assert train.count() > 10000
+    a = gbm.fit_model(train.repartition(3), cfg)
+    b = gbm.fit_model(train.repartition(7), cfg)
+    probe = train.limit(500)
+    pa = sorted(r.prediction for r in a.transform(probe).collect())
+    pb = sorted(r.prediction for r in b.transform(probe).collect())
+    assert pa == pb
