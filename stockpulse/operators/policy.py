@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.config import DEFAULT_CONFIG, DemandConfig
 from stockpulse.operators.prepare import before
+from stockpulse.operators.profile import quantile_picks, ranked_values
 
 
 def inventory_policy(series: DataFrame, segments: DataFrame,
@@ -32,18 +33,16 @@ def inventory_policy(series: DataFrame, segments: DataFrame,
 
 def distribution_summary(df: DataFrame, measures: list[str], count_name: str = "series") -> DataFrame:
     """One row per measure: count, mean, sample std, min, exact interpolated
-    quartiles and max. ``percentile`` is exact; see ``approx_quantiles`` for
-    the sketch-based form."""
-    stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures
-    ])).alias("m")).select("m.*")
-    return stacked.groupBy("measure").agg(
-        F.count("value").alias(count_name),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.percentile("value", 0.25).alias("p25"),
-        F.percentile("value", 0.5).alias("p50"),
-        F.percentile("value", 0.75).alias("p75"),
-        F.max("value").alias("max"),
-    )
+    quartiles and max, from one aggregate over globally ranked values, so no
+    task ever holds all the values (see ``profile.ranked_values``)."""
+    out = None
+    for m in measures:
+        ranked, n = ranked_values(df, m)
+        v = F.col("_v")
+        row = ranked.agg(
+            F.count(v).alias(count_name), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+            F.min(v).alias("min"), *quantile_picks(n, [0.25, 0.5, 0.75], ["p25", "p50", "p75"]),
+            F.max(v).alias("max"))
+        row = row.select(F.lit(m).alias("measure"), "*")
+        out = row if out is None else out.unionByName(row)
+    return out

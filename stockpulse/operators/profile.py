@@ -283,3 +283,33 @@ def approx_quantiles(df: DataFrame, by: str, col: str, probs: list[float],
     q = F.percentile_approx(F.col(col), probs, accuracy)
     agg = df.groupBy(by).agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
     return agg.select(by, "rows", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def ranked_values(df: DataFrame, col: str) -> tuple[DataFrame, Column]:
+    """Non-null values of ``col`` as ``_v`` with their global 1-based rank
+    ``position`` (from ``running_totals``: bucketed by value, offsets from a
+    bounded table), and the value count as a scalar column."""
+    x = df.select(F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    n = x.agg(F.count(F.lit(1))).scalar()
+    return running_totals(x.withColumn("_one", F.lit(1)), "_one", F.col("_v"), []), n
+
+
+def quantile_picks(n: Column, probs: list[float], names: list[str]) -> list[Column]:
+    """Aggregates over ranked values: linear interpolation between the order
+    statistics around position (n - 1) * q, counted from 0."""
+    aggs = []
+    for q, name in zip(probs, names):
+        h = (n - 1).cast("double") * F.lit(float(q))
+        lo = F.floor(h) + 1
+        hi = F.least(lo + 1, n)
+        v_lo = F.max(F.when(F.col("position") == lo, F.col("_v")))
+        v_hi = F.max(F.when(F.col("position") == hi, F.col("_v")))
+        aggs.append((v_lo + (h - F.floor(h)) * (v_hi - v_lo)).alias(name))
+    return aggs
+
+
+def exact_quantiles(df: DataFrame, col: str, probs: list[float], names: list[str]) -> DataFrame:
+    """Exact interpolated quantiles without gathering the values in one task:
+    only the rows at the ranks needed contribute to the final aggregate."""
+    ranked, n = ranked_values(df, col)
+    return ranked.agg(*quantile_picks(n, probs, names))

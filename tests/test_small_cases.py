@@ -173,3 +173,15 @@ def test_running_totals_match_a_sequential_sum(spark):
     for pos, (code, t) in enumerate(ordered, start=1):
         run += t
         assert got[code] == (pos, run)
+
+
+@pytest.mark.parametrize("values", [[1.0, 2.0, 3.0, 10.0], [5.0], [2.0, 2.0, 2.0, 7.0, 7.0], [float(i % 13) for i in range(500)]])
+def test_exact_quantiles_match_interpolation(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(5)
+    got = profile.exact_quantiles(df, "x", [0.0, 0.25, 0.5, 0.75, 0.99, 1.0], ["a", "b", "c", "d", "e", "f"]).first()
+    s = sorted(values)
+    for name, q in zip("abcdef", [0.0, 0.25, 0.5, 0.75, 0.99, 1.0]):
+        h = (len(s) - 1) * q
+        lo = int(h // 1)
+        hi = min(lo + 1, len(s) - 1)
+        assert got[name] == pytest.approx(s[lo] + (h - lo) * (s[hi] - s[lo]))
