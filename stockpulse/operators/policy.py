@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.config import DEFAULT_CONFIG, DemandConfig
 from stockpulse.operators.prepare import before
-from stockpulse.operators.profile import quantile_picks, ranked_values
+from stockpulse.operators.profile import exact_quantiles
 
 
 def inventory_policy(series: DataFrame, segments: DataFrame,
@@ -33,16 +33,16 @@ def inventory_policy(series: DataFrame, segments: DataFrame,
 
 def distribution_summary(df: DataFrame, measures: list[str], count_name: str = "series") -> DataFrame:
     """One row per measure: count, mean, sample std, min, exact interpolated
-    quartiles and max, from one aggregate over globally ranked values, so no
-    task ever holds all the values (see ``profile.ranked_values``)."""
+    quartiles and max. Quartiles come from distributed ranks, attached as
+    scalar subqueries, so no task ever holds all the values."""
     out = None
     for m in measures:
-        ranked, n = ranked_values(df, m)
-        v = F.col("_v")
-        row = ranked.agg(
+        v = F.col(m).cast("double")
+        q = exact_quantiles(df, m, [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
+        row = df.agg(
             F.count(v).alias(count_name), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-            F.min(v).alias("min"), *quantile_picks(n, [0.25, 0.5, 0.75], ["p25", "p50", "p75"]),
-            F.max(v).alias("max"))
-        row = row.select(F.lit(m).alias("measure"), "*")
+            F.min(v).alias("min"), F.max(v).alias("max"),
+        ).select(F.lit(m).alias("measure"), count_name, "mean", "std", "min",
+                 *[q.select(c).scalar().alias(c) for c in ("p25", "p50", "p75")], "max")
         out = row if out is None else out.unionByName(row)
     return out

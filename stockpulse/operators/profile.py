@@ -79,18 +79,19 @@ def single_day_orders(profiled: DataFrame) -> DataFrame:
 
 
 def describe(df: DataFrame, col: str) -> DataFrame:
-    """count, mean, sample std, min, exact interpolated quartiles and max."""
+    """count, mean, sample std, min, exact interpolated quartiles and max.
+    Quartiles come from distributed ranks (``exact_quantiles``), attached as
+    scalar subqueries of one shared plan."""
     x = F.col(col)
+    q = exact_quantiles(df, col, [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
     return df.agg(
         F.count(x).alias("count"),
         F.avg(x.cast("double")).alias("mean"),
         F.stddev_samp(x.cast("double")).alias("std"),
         F.min(x).alias("min"),
-        F.percentile(x, 0.25).alias("p25"),
-        F.percentile(x, 0.5).alias("p50"),
-        F.percentile(x, 0.75).alias("p75"),
         F.max(x).alias("max"),
-    )
+    ).select("count", "mean", "std", "min", *[q.select(c).scalar().alias(c) for c in ("p25", "p50", "p75")],
+             "max")
 
 
 def product_totals(profiled: DataFrame) -> DataFrame:
@@ -98,16 +99,18 @@ def product_totals(profiled: DataFrame) -> DataFrame:
 
 
 def group_stats(profiled: DataFrame, by: str) -> DataFrame:
-    """Line-quantity statistics per group; the median is exact."""
+    """Line-quantity statistics per group. The median is exact and comes from
+    distributed ranks, so a group holding most lines is never merged in one task."""
     q = F.col("quantity")
-    return profiled.groupBy(by).agg(
+    moments = profiled.groupBy(by).agg(
         F.count(q).alias("lines"),
         F.avg(q.cast("double")).alias("mean"),
-        F.median(q).cast("double").alias("median"),
         F.stddev_samp(q.cast("double")).alias("std"),
         F.min(q).alias("min"),
         F.max(q).alias("max"),
     )
+    med = exact_quantiles(profiled, "quantity", [0.5], ["median"], by=(by,))
+    return moments.join(med, by, "left").select(by, "lines", "mean", "median", "std", "min", "max")
 
 
 def skewness_summary(totals: DataFrame) -> DataFrame:
@@ -156,36 +159,44 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int, count_name: str =
 
 
 def running_totals(df: DataFrame, value: str, sort_key: Column, tiebreak: list[Column],
-                   buckets: int = 64) -> DataFrame:
+                   buckets: int = 64, by: tuple[str, ...] = ()) -> DataFrame:
     """Adds ``position`` (1-based) and ``running_total`` of ``value`` in the
-    global order (sort_key, *tiebreak), without funnelling rows into one task.
+    order (sort_key, *tiebreak), within each ``by`` group (globally when
+    empty), without funnelling a group's rows into one task.
 
     Rows go to buckets by approximate quantiles of ``sort_key`` (equal keys
     share a bucket), each bucket computes its local running sums in parallel,
-    and a per-bucket offset table -- at most ``buckets`` rows, so it is safe to
-    broadcast -- shifts them to global values. Deterministic on recomputation.
+    and a per-bucket offset table -- at most ``buckets`` rows per group --
+    shifts them to the group's values. Deterministic on recomputation.
     """
+    by = list(by)
     key = sort_key.cast("double")
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(key, probs, 10000).alias("b")).select("b").scalar()
-    # The boundaries become a column first: a subquery may not sit inside a lambda.
-    keyed = (df.withColumn("_key", key).withColumn("_bounds", bounds)
-             .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_key"))))
-             .drop("_bounds"))
-    per_bucket = keyed.groupBy("_bucket").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_sum"))
-    # The offset table has at most `buckets` rows; a global window over it is tiny.
-    ow = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    keyed = df.withColumn("_key", key)
+    if by:
+        bounds = keyed.groupBy(*by).agg(F.percentile_approx("_key", probs, 10000).alias("_bounds"))
+        keyed = keyed.join(bounds, by)
+    else:
+        scalar = df.agg(F.percentile_approx(key, probs, 10000).alias("b")).select("b").scalar()
+        # The boundaries become a column first: a subquery may not sit inside a lambda.
+        keyed = keyed.withColumn("_bounds", scalar)
+    keyed = keyed.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_key")))).drop("_bounds")
+    per_bucket = keyed.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_sum"))
+    # At most `buckets` rows per group reach this window.
+    ow = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
-        "_bucket",
+        *by, "_bucket",
         F.coalesce(F.sum("_n").over(ow), F.lit(0)).alias("_pos0"),
         F.coalesce(F.sum("_sum").over(ow), F.lit(0)).alias("_sum0"),
     )
-    lw = Window.partitionBy("_bucket").orderBy("_key", *tiebreak)
+    if not by:
+        # One row per bucket: a bounded broadcast.
+        offsets = F.broadcast(offsets)
+    lw = Window.partitionBy(*by, "_bucket").orderBy("_key", *tiebreak)
     local = keyed.withColumn("_lpos", F.row_number().over(lw)).withColumn(
         "_lsum", F.sum(value).over(lw.rowsBetween(Window.unboundedPreceding, 0)))
     return (
-        local.join(F.broadcast(offsets), "_bucket")
+        local.join(offsets, [*by, "_bucket"])
         .withColumn("position", (F.col("_pos0") + F.col("_lpos")).cast("bigint"))
         .withColumn("running_total", F.col("_sum0") + F.col("_lsum"))
         .drop("_key", "_bucket", "_pos0", "_sum0", "_lpos", "_lsum")
@@ -257,17 +268,17 @@ def top_seasonal(season: DataFrame, by: str = "product_category", k: int = 5) ->
 
 def category_scale_profile(monthly: DataFrame) -> DataFrame:
     """Scale and skew of monthly demand per category: the case for excluding
-    an outsized category from the pooled model."""
+    an outsized category from the pooled model. Median and p99 are exact, from
+    distributed ranks."""
     total_rows = monthly.agg(F.count(F.lit(1))).scalar()
     d = F.col("demand")
     per = monthly.groupBy("product_category").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.median(d).cast("double").alias("median"),
-        F.percentile(d, 0.99).cast("double").alias("p99"),
         F.max(d).alias("max"),
         sample_skewness(d).alias("skewness"),
     )
-    return per.select(
+    qs = exact_quantiles(monthly, "demand", [0.5, 0.99], ["median", "p99"], by=("product_category",))
+    return per.join(qs, "product_category", "left").select(
         "product_category", "rows",
         (F.col("rows") / total_rows).alias("row_share"),
         "median", "p99", "max",
@@ -285,13 +296,24 @@ def approx_quantiles(df: DataFrame, by: str, col: str, probs: list[float],
     return agg.select(by, "rows", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def ranked_values(df: DataFrame, col: str) -> tuple[DataFrame, Column]:
-    """Non-null values of ``col`` as ``_v`` with their global 1-based rank
-    ``position`` (from ``running_totals``: bucketed by value, offsets from a
-    bounded table), and the value count as a scalar column."""
-    x = df.select(F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    n = x.agg(F.count(F.lit(1))).scalar()
-    return running_totals(x.withColumn("_one", F.lit(1)), "_one", F.col("_v"), []), n
+def ranked_values(df: DataFrame, col: str, by: tuple[str, ...] = ()) -> tuple[DataFrame, Column]:
+    """Distinct values ``_v`` of ``col`` (per ``by`` group) with their counts
+    ``_c`` and the 1-based rank range [_first, _last] they cover in sorted
+    order, plus the value count ``n`` (a scalar, or a column when grouped).
+
+    Counting (group, value) pairs is a partial aggregate spread over all
+    tasks; ranks then come from ``running_totals`` over the distinct values, so
+    neither a large group nor a large table is ever held by one task."""
+    by = list(by)
+    v = F.col(col).cast("double")
+    hist = df.filter(v.isNotNull()).groupBy(*by, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    ranked = running_totals(hist, "_c", F.col("_v"), [], by=tuple(by))
+    ranked = ranked.withColumn("_last", F.col("running_total")).withColumn(
+        "_first", F.col("running_total") - F.col("_c") + 1).drop("running_total", "position")
+    if by:
+        totals = hist.groupBy(*by).agg(F.sum("_c").alias("_n"))
+        return ranked.join(totals, by), F.col("_n")
+    return ranked, hist.agg(F.sum("_c")).scalar()
 
 
 def quantile_picks(n: Column, probs: list[float], names: list[str]) -> list[Column]:
@@ -302,14 +324,17 @@ def quantile_picks(n: Column, probs: list[float], names: list[str]) -> list[Colu
         h = (n - 1).cast("double") * F.lit(float(q))
         lo = F.floor(h) + 1
         hi = F.least(lo + 1, n)
-        v_lo = F.max(F.when(F.col("position") == lo, F.col("_v")))
-        v_hi = F.max(F.when(F.col("position") == hi, F.col("_v")))
+        v_lo = F.max(F.when(F.col("_first") <= lo, F.when(lo <= F.col("_last"), F.col("_v"))))
+        v_hi = F.max(F.when(F.col("_first") <= hi, F.when(hi <= F.col("_last"), F.col("_v"))))
         aggs.append((v_lo + (h - F.floor(h)) * (v_hi - v_lo)).alias(name))
     return aggs
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: list[float], names: list[str]) -> DataFrame:
-    """Exact interpolated quantiles without gathering the values in one task:
-    only the rows at the ranks needed contribute to the final aggregate."""
-    ranked, n = ranked_values(df, col)
+def exact_quantiles(df: DataFrame, col: str, probs: list[float], names: list[str],
+                    by: tuple[str, ...] = ()) -> DataFrame:
+    """Exact interpolated quantiles (per ``by`` group) without gathering the
+    values of a group in one task."""
+    ranked, n = ranked_values(df, col, by)
+    if by:
+        return ranked.groupBy(*by, "_n").agg(*quantile_picks(F.col("_n"), probs, names)).drop("_n")
     return ranked.agg(*quantile_picks(n, probs, names))

@@ -185,3 +185,17 @@ def test_exact_quantiles_match_interpolation(spark, values):
         lo = int(h // 1)
         hi = min(lo + 1, len(s) - 1)
         assert got[name] == pytest.approx(s[lo] + (h - lo) * (s[hi] - s[lo]))
+
+
+def test_grouped_exact_quantiles_with_a_hot_group(spark):
+    # One group holds most rows, with many repeated values.
+    rows = [("hot", float(i % 97)) for i in range(3000)] + [("cold", float(i)) for i in range(7)] + [("one", 4.0)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(6)
+    got = {r.g: r for r in profile.exact_quantiles(df, "x", [0.5, 0.9, 0.99], ["p50", "p90", "p99"], by=("g",)).collect()}
+    for g in ("hot", "cold", "one"):
+        s = sorted(x for k, x in rows if k == g)
+        for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
+            h = (len(s) - 1) * q
+            lo = int(h // 1)
+            hi = min(lo + 1, len(s) - 1)
+            assert got[g][name] == pytest.approx(s[lo] + (h - lo) * (s[hi] - s[lo])), (g, name)
