@@ -56,10 +56,9 @@ def training_layout(train: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> Dat
     partitions, makes a refit on the same data give the same trees whatever
     plan produced the rows."""
     cols = [*cfg.feature_columns, "label"]
-    data = train.select(*cols)
-    n = data.count()
+    n = train.count()
     parts = max(1, -(-n // cfg.model_rows_per_partition))
-    return data.repartition(parts, *cols).sortWithinPartitions(*cols)
+    return train.select(*cols).repartition(parts, *cols).sortWithinPartitions(*cols)
 
 
 def fit_model(train: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG, rounds: int | None = None,
@@ -67,7 +66,9 @@ def fit_model(train: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG, rounds: int
     """Fit on a lineage-free copy of the training rows: boosting passes over the
     data once per round, and a lost executor then re-reads the checkpoint
     instead of recomputing the feature windows."""
-    data = cut_lineage(training_layout(train, cfg))
+    # Materialise the rows once (the count and the fit then read the copy);
+    # boosting persists its own input across rounds.
+    data = training_layout(cut_lineage(train.select(*cfg.feature_columns, "label")), cfg)
     return model_pipeline(cfg, rounds, **params).fit(data)
 
 
@@ -105,16 +106,19 @@ def select_rounds(fit, monitor: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG,
                   start_rounds: int | None = None) -> tuple[list[float], int]:
     """Early stopping with patience. ``fit(rounds)`` returns a fitted pipeline.
 
-    Boosting is deterministic here (no row or feature sampling), so the first
-    r trees of a longer fit are the r-round model: fit, trace the curve, and
-    lengthen the fit only while the patience window is still open."""
+    Boosting is deterministic per round (row and feature sampling are seeded
+    by the round), so the first r trees of a longer fit are the r-round
+    model: fit the default length, trace the curve, and only if the patience
+    window is still open fit once more at the round cap."""
     rounds = min(start_rounds or cfg.boosting_rounds, cfg.max_rounds)
     while True:
         curve = validation_curve(fit(rounds), monitor)
         best, last = pick_rounds(curve, cfg.patience)
         if last - best >= cfg.patience or rounds >= cfg.max_rounds:
             return curve[:last], best
-        rounds = min(rounds * 2, cfg.max_rounds)
+        # Still improving near the end: one more fit at the cap gives the rest
+        # of the curve (cheaper than repeated doubling, whose fits add up).
+        rounds = cfg.max_rounds
 
 
 def gain_importance(model: PipelineModel, model_path: str, spark, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -33,16 +33,16 @@ def inventory_policy(series: DataFrame, segments: DataFrame,
 
 def distribution_summary(df: DataFrame, measures: list[str], count_name: str = "series") -> DataFrame:
     """One row per measure: count, mean, sample std, min, exact interpolated
-    quartiles and max. Quartiles come from distributed ranks, attached as
-    scalar subqueries, so no task ever holds all the values."""
-    out = None
-    for m in measures:
-        v = F.col(m).cast("double")
-        q = exact_quantiles(df, m, [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
-        row = df.agg(
-            F.count(v).alias(count_name), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-            F.min(v).alias("min"), F.max(v).alias("max"),
-        ).select(F.lit(m).alias("measure"), count_name, "mean", "std", "min",
-                 *[q.select(c).scalar().alias(c) for c in ("p25", "p50", "p75")], "max")
-        out = row if out is None else out.unionByName(row)
-    return out
+    quartiles and max. The measures are stacked into (measure, value) rows;
+    moments are one grouped aggregate and quartiles come from distributed
+    ranks per measure, so no task ever holds all the values."""
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures
+    ])).alias("m")).select("m.*")
+    v = F.col("value")
+    moments = stacked.groupBy("measure").agg(
+        F.count(v).alias(count_name), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"), F.max(v).alias("max"))
+    quartiles = exact_quantiles(stacked, "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], by=("measure",))
+    return moments.join(quartiles, "measure", "left").select(
+        "measure", count_name, "mean", "std", "min", "p25", "p50", "p75", "max")

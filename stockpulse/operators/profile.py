@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.functions.columns import is_cancelled, month_start, order_quantity, sample_skewness
+from stockpulse.session import cut_lineage
 
 
 def cleaning_summary(orders: DataFrame) -> DataFrame:
@@ -90,8 +91,7 @@ def describe(df: DataFrame, col: str) -> DataFrame:
         F.stddev_samp(x.cast("double")).alias("std"),
         F.min(x).alias("min"),
         F.max(x).alias("max"),
-    ).select("count", "mean", "std", "min", *[q.select(c).scalar().alias(c) for c in ("p25", "p50", "p75")],
-             "max")
+    ).select("count", "mean", "std", "min", *scalar_fields(q, ["p25", "p50", "p75"]), "max")
 
 
 def product_totals(profiled: DataFrame) -> DataFrame:
@@ -307,6 +307,9 @@ def ranked_values(df: DataFrame, col: str, by: tuple[str, ...] = ()) -> tuple[Da
     by = list(by)
     v = F.col(col).cast("double")
     hist = df.filter(v.isNotNull()).groupBy(*by, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    # The value counts feed the bucket bounds, the totals and the ranking:
+    # materialise them once rather than recount the input three times.
+    hist = cut_lineage(hist)
     ranked = running_totals(hist, "_c", F.col("_v"), [], by=tuple(by))
     ranked = ranked.withColumn("_last", F.col("running_total")).withColumn(
         "_first", F.col("running_total") - F.col("_c") + 1).drop("running_total", "position")
@@ -330,6 +333,12 @@ def quantile_picks(n: Column, probs: list[float], names: list[str]) -> list[Colu
     return aggs
 
 
+def scalar_fields(one_row: DataFrame, names: list[str]) -> list[Column]:
+    """Columns of a one-row frame as scalar values, from a single subquery."""
+    packed = one_row.select(F.struct(*names).alias("s")).scalar()
+    return [packed[n].alias(n) for n in names]
+
+
 def exact_quantiles(df: DataFrame, col: str, probs: list[float], names: list[str],
                     by: tuple[str, ...] = ()) -> DataFrame:
     """Exact interpolated quantiles (per ``by`` group) without gathering the

@@ -10,6 +10,7 @@ from stockpulse.config import DEFAULT_CONFIG, DemandConfig
 from stockpulse.operators import croston, features as feat, policy, prepare, segment
 from stockpulse.plans import common
 from stockpulse.plans.common import FEATURES_SQL, MONTHLY_SQL, SEGMENTS_SQL, segments_sql
+from stockpulse.session import cut_lineage
 from stockpulse.sources.tables import published_path, publish_table
 
 SEGMENT_COLUMNS = ["product_code", "warehouse", "months_nonzero", "nonzero_mean",
@@ -241,7 +242,8 @@ LUMPY_POLICY_SQL = "WITH " + LUMPY_POLICY_CTE + "\nSELECT * FROM lumpy_policy"
 
 def policy_summary(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Series count and distribution of safety stock and reorder point."""
-    return policy.distribution_summary(lumpy_policy(spark, data_dir, cfg), ["safety_stock", "reorder_point"])
+    pol = cut_lineage(lumpy_policy(spark, data_dir, cfg))
+    return policy.distribution_summary(pol, ["safety_stock", "reorder_point"])
 
 
 POLICY_SUMMARY_SQL = "WITH " + LUMPY_POLICY_CTE + """
