@@ -37,8 +37,10 @@ class DemandConfig:
     min_instances_per_node: int = 20
     step_size: float = 0.1
     max_rounds: int = 1000
-    # Training rows per partition of the model's input (fixes its layout).
+    # Layout of the model's input: rows per partition and a floor on the
+    # partition count (fixed by configuration, so refits are reproducible).
     model_rows_per_partition: int = 1_000_000
+    model_min_partitions: int = 8
     patience: int = 50
     # Random search budget: trials, rounds per trial, trials fitted at once.
     tuning_trials: int = 12

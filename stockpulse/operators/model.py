@@ -54,10 +54,12 @@ def training_layout(train: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> Dat
     partitions differently would give a different model. Hash-partitioning on
     all columns into a count derived from the row count, then sorting within
     partitions, makes a refit on the same data give the same trees whatever
-    plan produced the rows."""
+    plan produced the rows. The partition count depends only on the row count
+    and the configuration (at least ``model_min_partitions``, so that the
+    per-round jobs run in parallel)."""
     cols = [*cfg.feature_columns, "label"]
     n = train.count()
-    parts = max(1, -(-n // cfg.model_rows_per_partition))
+    parts = max(cfg.model_min_partitions, -(-n // cfg.model_rows_per_partition))
     return train.select(*cols).repartition(parts, *cols).sortWithinPartitions(*cols)
 
 
@@ -108,17 +110,17 @@ def select_rounds(fit, monitor: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG,
 
     Boosting is deterministic per round (row and feature sampling are seeded
     by the round), so the first r trees of a longer fit are the r-round
-    model: fit the default length, trace the curve, and only if the patience
-    window is still open fit once more at the round cap."""
+    model: fit the default length, trace the curve, and lengthen the fit only
+    while the patience window is still open."""
     rounds = min(start_rounds or cfg.boosting_rounds, cfg.max_rounds)
     while True:
         curve = validation_curve(fit(rounds), monitor)
         best, last = pick_rounds(curve, cfg.patience)
         if last - best >= cfg.patience or rounds >= cfg.max_rounds:
             return curve[:last], best
-        # Still improving near the end: one more fit at the cap gives the rest
-        # of the curve (cheaper than repeated doubling, whose fits add up).
-        rounds = cfg.max_rounds
+        # Still improving near the end: double the length (the fits then
+        # add up to at most about twice the rounds finally needed).
+        rounds = min(rounds * 2, cfg.max_rounds)
 
 
 def gain_importance(model: PipelineModel, model_path: str, spark, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
