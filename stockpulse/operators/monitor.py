@@ -36,9 +36,37 @@ def prediction_count(log: DataFrame) -> DataFrame:
 
 
 def recent_predictions(log: DataFrame, n: int = 20) -> DataFrame:
-    """The n newest predictions (a top-k report: ties broken by id)."""
-    p = distinct_predictions(log.select("id", "timestamp", "forecast", "actual"))
-    return p.orderBy(F.desc("timestamp"), F.desc("id")).limit(n)
+    """The n newest predictions (a top-k report: ties broken by id).
+
+    Copies of a prediction share its timestamp, so the n newest distinct
+    predictions all lie in the newest months that together hold n distinct
+    ids. Those months are found walking back from the newest one, one small
+    count per month (each reads only that month's rows), and only they are
+    de-duplicated: the report never shuffles the whole log."""
+    cols = log.select("id", "timestamp", "forecast", "actual")
+    bounds = cols.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+    if bounds["hi"] is None:
+        return cols.limit(0)
+    first_month = bounds["lo"].date().replace(day=1)
+    start = bounds["hi"].date().replace(day=1)
+    seen = 0
+    while True:
+        end = _next_month(start)
+        seen += cols.filter((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end))) \
+            .agg(F.count_distinct("id")).first()[0]
+        if seen >= n or start <= first_month:
+            break
+        start = _previous_month(start)
+    recent = cols.filter(F.col("timestamp") >= F.lit(start))
+    return distinct_predictions(recent).orderBy(F.desc("timestamp"), F.desc("id")).limit(n)
+
+
+def _next_month(d):
+    return d.replace(year=d.year + 1, month=1) if d.month == 12 else d.replace(month=d.month + 1)
+
+
+def _previous_month(d):
+    return d.replace(year=d.year - 1, month=12) if d.month == 1 else d.replace(month=d.month - 1)
 
 
 def log_segment_metrics(log: DataFrame) -> DataFrame:

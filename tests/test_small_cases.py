@@ -199,3 +199,16 @@ def test_grouped_exact_quantiles_with_a_hot_group(spark):
             lo = int(h // 1)
             hi = min(lo + 1, len(s) - 1)
             assert got[g][name] == pytest.approx(s[lo] + (h - lo) * (s[hi] - s[lo])), (g, name)
+
+
+@pytest.mark.parametrize("n", [1, 3, 20, 50])
+def test_recent_predictions_across_months_with_copies(spark, n):
+    # Made-up log rows: a heavily copied newest prediction and sparse older months.
+    rows = [("a", dt.datetime(2017, 3, 5), 1.0, None)] * 40
+    rows += [(f"b{i}", dt.datetime(2017, 1, 1 + i), float(i), 2.0) for i in range(5)]
+    rows += [(f"c{i}", dt.datetime(2016, 11, 3), float(i), None) for i in range(4)]
+    rows += [("d", dt.datetime(2016, 7, 1), 9.0, 9.0)] * 3
+    log = spark.createDataFrame(rows, "id string, timestamp timestamp_ntz, forecast double, actual double")
+    got = [tuple(r) for r in monitor.recent_predictions(log, n).collect()]
+    distinct = sorted(set(rows), key=lambda r: (r[1], r[0]), reverse=True)[:n]
+    assert got == [tuple(r) for r in distinct]
