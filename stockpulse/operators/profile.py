@@ -228,6 +228,21 @@ def pareto(totals: DataFrame, share: float = 0.8) -> DataFrame:
                       (running_share <= share).alias("in_head"))
 
 
+def pareto_by(totals: DataFrame, by: str, share: float = 0.8) -> DataFrame:
+    """Pareto head within each ``by`` group: largest product first (ties by
+    code), share of the group's total, running share and head flag. Running
+    totals come from grouped bucketed prefix sums, so a large group is never
+    ranked in one task."""
+    grand = totals.groupBy(by).agg(F.sum("total").alias("_grand"))
+    run = running_totals(totals, "total", -F.col("total"), [F.col("product_code")], by=(by,))
+    run = run.join(grand, by)
+    running_share = F.try_divide(F.col("running_total").cast("double"), F.col("_grand").cast("double"))
+    return run.select(by, "product_code", "position", "total",
+                      F.try_divide(F.col("total").cast("double"), F.col("_grand").cast("double")).alias("share"),
+                      running_share.alias("running_share"),
+                      (running_share <= share).alias("in_head"))
+
+
 def monthly_trend(profiled: DataFrame, by: str | None = "warehouse", all_label: str = "all") -> DataFrame:
     """Monthly totals per group plus an all-groups row per month (grouping sets);
     with ``by=None`` only the overall monthly totals."""

@@ -196,6 +196,24 @@ r AS (SELECT product_code, row_number() OVER w AS position, total,
 SELECT *, running_share <= 0.8 AS in_head FROM r"""
 
 
+def pareto_by_warehouse(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Pareto head per warehouse: stocking decisions are made per warehouse,
+    and a product's weight differs between them."""
+    lines = common.profiled(spark, data_dir, cfg)
+    totals = lines.groupBy("warehouse", "product_code").agg(F.sum("quantity").alias("total"))
+    return profile.pareto_by(totals, "warehouse", cfg.pareto_share)
+
+
+PARETO_BY_WAREHOUSE_SQL = "WITH " + PROFILED_LINES_SQL + """,
+wt AS (SELECT warehouse, product_code, CAST(sum(quantity) AS BIGINT) AS total FROM profiled GROUP BY ALL),
+r AS (SELECT warehouse, product_code, row_number() OVER w AS position, total,
+             total / sum(total) OVER (PARTITION BY warehouse) AS share,
+             sum(total) OVER w / sum(total) OVER (PARTITION BY warehouse) AS running_share
+      FROM wt WINDOW w AS (PARTITION BY warehouse ORDER BY total DESC, product_code
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT *, running_share <= 0.8 AS in_head FROM r"""
+
+
 def warehouse_line_stats(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Line-quantity statistics per warehouse."""
     return profile.group_stats(common.profiled(spark, data_dir, cfg), "warehouse")

@@ -22,6 +22,7 @@ CASES = [
     (profiling.demand_histogram, profiling.DEMAND_HISTOGRAM_SQL),
     (profiling.cumulative_demand, profiling.CUMULATIVE_DEMAND_SQL),
     (profiling.pareto_products, profiling.PARETO_PRODUCTS_SQL),
+    (profiling.pareto_by_warehouse, profiling.PARETO_BY_WAREHOUSE_SQL),
     (profiling.warehouse_line_stats, profiling.WAREHOUSE_LINE_STATS_SQL),
     (profiling.category_line_stats, profiling.CATEGORY_LINE_STATS_SQL),
     (profiling.monthly_demand_trend, profiling.MONTHLY_DEMAND_TREND_SQL),
