@@ -77,7 +77,8 @@ def near_duplicate_vectors(
     rows = vectors.select(F.col(key).alias("node"), F.col(within).alias("part"), F.col(vector).alias("v"), F.coalesce(sound, F.lit(False)).alias("sound"))
     same = ["part", "v"]
     classes = cut_lineage(rows.where("sound").groupBy(*same).agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("copies")))
-    points = [r[0] for r in classes.select("v").orderBy(F.xxhash64("v"), "node").limit(SAMPLE).collect()]
+    # Materialised first, so that the tasks' own samples meet in a task and not in the driver.
+    points = [r[0] for r in cut_lineage(classes.orderBy(F.xxhash64("v"), "node").limit(SAMPLE).select("v")).collect()]
     if not points:
         return rows.select(F.col("node").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("node").alias("component_id"))
     width = max(map(len, points))

@@ -155,7 +155,8 @@ def near_duplicates(prints: DataFrame, key: str = "doc_id", into: str = "compone
     rows = cut_lineage(prints.drop(into))
     classes = cut_lineage(rows.groupBy("fingerprint").agg(F.min(key).alias("node")))
     usable = classes.where(F.col("node").isNotNull() & F.col("fingerprint").isNotNull())
-    sample = usable.orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(SAMPLE).select("fingerprint").collect()
+    sample = usable.orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(SAMPLE).select("fingerprint")
+    sample = cut_lineage(sample).collect()
     if len(sample) < 2:
         return rows.join(classes.withColumnRenamed("node", into), "fingerprint", "left").select(*rows.columns, into)
     probes = plan_probes(np.array([r[0] for r in sample], dtype=np.int64).view(np.uint64), usable.count(), distance)

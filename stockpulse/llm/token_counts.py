@@ -51,6 +51,22 @@ def words(text: str | None) -> list[str]:
     return text.split()
 
 
+def _frequent(vocabulary: DataFrame, most: int) -> dict[str, int]:
+    """Pieces of the most frequent words, ``most`` at the most.
+
+    Words are counted by level of frequency first, so only those that are wanted leave the executors."""
+    short = vocabulary.where(F.length("word") <= FREQUENT_LENGTH).withColumn("level", F.floor(4 * F.log2("n")))
+    lowest, total = None, 0
+    for level, n in sorted(map(tuple, short.groupBy("level").count().collect()), reverse=True):
+        total += n
+        if total > most:
+            break
+        lowest = level
+    if lowest is None:
+        return {}
+    return {r[0]: r[1] for r in short.where(F.col("level") >= lowest).select("word", "pieces").collect()}
+
+
 def count_tokens(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str | None = None,
                  frequent: int = FREQUENT_WORDS) -> DataFrame:
     """One row per document: ``key``, ``n_bytes`` (UTF-8) and ``n_tokens``, both long.
@@ -79,8 +95,7 @@ def count_tokens(docs: DataFrame, key: str = "doc_id", text: str = "text", path:
         source.select("text").mapInArrow(distinct_words, "word string, n long")
         .groupBy("word").agg(F.sum("n").alias("n")).withColumn("pieces", pieces("word"))
     )
-    top = vocabulary.where(F.length("word") <= FREQUENT_LENGTH).orderBy(F.desc("n"), "word").limit(frequent)
-    known = spark.sparkContext.broadcast({r[0]: r[1] for r in top.select("word", "pieces").collect()})
+    known = spark.sparkContext.broadcast(_frequent(vocabulary, frequent))
 
     @F.pandas_udf("n_tokens long, rest array<struct<word: string, n: int>>")
     def count_known(texts: pd.Series) -> pd.DataFrame:
