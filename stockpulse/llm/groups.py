@@ -8,11 +8,13 @@ no links or components come to Spark's driver.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpulse.session import cut_lineage
+from stockpulse.session import cut_lineage, storage_path
 
 #: Rows of one block. A task compares the rows of at most two blocks at a time.
 BLOCK = 600
@@ -20,6 +22,16 @@ BLOCK = 600
 MAX_BROADCAST_KEYS = 100_000
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Materialise a large table as Parquet, which takes a fraction of a checkpoint's disk.
+
+    It lies under the shared storage root, in ``_scratch``, where it stays after the job for
+    whoever reads the result; clear that folder between runs."""
+    path = storage_path(df.sparkSession, "_scratch", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def block_pairs(rows: DataFrame, keys: list[str], member: str, block: int = BLOCK) -> DataFrame:
     """Deal rows to bounded groups (keys, ``lo``, ``hi``) in which all pairs of a key meet.
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stockpulse.session import cut_lineage
+from stockpulse.llm.groups import written
 
 #: Vocabulary file in the folder of tokenizers.
 VOCABULARY = "word_bpe_49k.json"
@@ -91,7 +91,7 @@ def count_tokens(docs: DataFrame, key: str = "doc_id", text: str = "text", path:
         return pd.Series([len(e) for e in tokenizer(file).encode_batch_fast(column.tolist(), add_special_tokens=False)], dtype="int32")
 
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    vocabulary = cut_lineage(
+    vocabulary = written(
         source.select("text").mapInArrow(distinct_words, "word string, n long")
         .groupBy("word").agg(F.sum("n").alias("n")).withColumn("pieces", pieces("word"))
     )
@@ -117,18 +117,18 @@ def count_tokens(docs: DataFrame, key: str = "doc_id", text: str = "text", path:
     )
     # One row for the known words (word null, copies 1) and one for each other word.
     parts = counted.select(
-        "key", "text_hash", "n_bytes",
+        "key", "text_hash",
         F.explode(F.concat(
-            F.array(F.struct(F.lit(None).cast("string").alias("word"), F.lit(1).alias("n"), F.col("c.n_tokens").alias("known"))),
-            F.transform("c.rest", lambda r: F.struct(r.word.alias("word"), r.n.alias("n"), F.lit(None).cast("long").alias("known"))),
+            F.array(F.struct(F.lit(None).cast("string").alias("word"), F.lit(1).alias("n"), F.col("c.n_tokens").alias("known"), F.col("n_bytes"))),
+            F.transform("c.rest", lambda r: F.struct(r.word.alias("word"), r.n.alias("n"), F.lit(None).cast("long").alias("known"), F.lit(None).cast("long").alias("n_bytes"))),
         )).alias("p"),
-    ).select("key", "text_hash", "n_bytes", "p.*")
+    ).select("key", "text_hash", "p.*")
     # Null words never match, so they are spread by a join key of their own.
     sums = (
         parts.withColumn("word", F.coalesce("word", F.concat(F.lit(" "), F.col("text_hash").cast("string"))))
         .join(vocabulary.select("word", "pieces"), "word", "left")
-        .groupBy("key", "text_hash", "n_bytes")
-        .agg(F.sum(F.coalesce("known", F.col("n") * F.col("pieces"))).alias("total"), F.count("known").alias("copies"))
+        .groupBy("key", "text_hash")
+        .agg(F.max("n_bytes").alias("n_bytes"), F.sum(F.coalesce("known", F.col("n") * F.col("pieces"))).alias("total"), F.count("known").alias("copies"))
     )
     return (
         sums.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
