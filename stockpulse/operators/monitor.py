@@ -18,7 +18,8 @@ def distinct_predictions(log: DataFrame) -> DataFrame:
 def monthly_mae(log: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Mean absolute error per calendar month (and ``by``) over predictions with
     both forecast and actual; zero actuals count."""
-    p = distinct_predictions(log).filter(F.col("forecast").isNotNull() & F.col("actual").isNotNull())
+    p = (log.filter(F.col("forecast").isNotNull() & F.col("actual").isNotNull())
+         .select("id", "timestamp", "forecast", "actual", *by).distinct())
     aggs = [F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae")]
     if by:
         aggs.insert(0, F.count(F.lit(1)).alias("predictions"))
@@ -27,7 +28,7 @@ def monthly_mae(log: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 def input_drift(log: DataFrame) -> DataFrame:
     """Mean logged lag-1 demand per calendar month."""
-    p = distinct_predictions(log).filter(F.col("demand_lag1").isNotNull())
+    p = log.filter(F.col("demand_lag1").isNotNull()).select("id", "timestamp", "demand_lag1").distinct()
     return p.groupBy(month_start("timestamp").alias("date")).agg(F.avg("demand_lag1").alias("mean_lag1"))
 
 

@@ -30,8 +30,14 @@ SHORT_TERM = ["demand_lag1", "demand_lag2", "demand_lag3", "demand_rolling_mean_
 KEY_COLUMNS = ["product_code", "warehouse", "product_category", "period"]
 
 
-def _input_files(spark: SparkSession, data_dir: str) -> list[str]:
-    return sorted(common.orders(spark, data_dir).inputFiles())
+def _input_version(spark: SparkSession, data_dir: str) -> str:
+    """A checksum over name, size and modification time of all order files.
+
+    It is summed by the executors; a replaced file changes it."""
+    files = common.orders(spark, data_dir).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    mark = F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)")
+    return str(files.agg(F.sum(mark)).first()[0])
 
 
 def _train_rows(rows: DataFrame, cutoff) -> DataFrame:
@@ -40,7 +46,7 @@ def _train_rows(rows: DataFrame, cutoff) -> DataFrame:
 
 def _cached_fit(spark, data_dir, name, train, cfg, rounds=None, **params) -> tuple[PipelineModel, str]:
     rounds = rounds or cfg.boosting_rounds
-    fp = store.fingerprint(name, _input_files(spark, data_dir), cfg, rounds, params)
+    fp = store.fingerprint(name, _input_version(spark, data_dir), cfg, rounds, params)
     path = store.model_path(spark, data_dir, f"{name}-{fp}")
     model = store.try_load(path)
     if model is None:
@@ -246,22 +252,23 @@ def retrain_forecast_model(spark: SparkSession, data_dir: str, cfg: DemandConfig
 def published_model(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> PipelineModel | None:
     """The published model, running the retraining job first if none exists yet."""
     path = published_model_path(spark, data_dir)
-    model = store.try_load(path)
+    model = store.load_published(path)
     if model is None:
         retrain_forecast_model(spark, data_dir, cfg)
-        model = store.try_load(path)
+        model = store.load_published(path)
     return model
 
 
 def model_forecasts(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
                     model: PipelineModel | None = None, base: DataFrame | None = None) -> DataFrame:
     """Each smooth or erratic series' latest test-period row scored by the
-    published model. The forecast estimates that row's month."""
+    published model. The forecast estimates that row's month. No rows while no
+    model has passed the gate; the other routes do not depend on it."""
     model = model or published_model(spark, data_dir, cfg)
-    if model is None:
-        raise RuntimeError("no published model: the retraining gate has not passed")
     test = prepare.on_or_after(production_rows(spark, data_dir, cfg, base), cfg.test_cutoff)
-    return gbm.predict(model, latest_rows(test, cfg)).select(*cfg.series_keys, "period", "demand_type", "forecast")
+    latest = latest_rows(test, cfg)
+    scored = gbm.predict(model, latest) if model else latest.limit(0).withColumn("forecast", F.lit(None).cast("double"))
+    return scored.select(*cfg.series_keys, "period", "demand_type", "forecast")
 
 
 def publish_model_forecasts(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -108,7 +108,8 @@ def backfill_log_as_of(spark: SparkSession, data_dir: str, cfg: DemandConfig = D
     base = common.monthly(spark, data_dir, cfg)
     actuals = test_actuals(spark, data_dir, cfg, base)
     model_rows = prepare.on_or_after(modeling.production_rows(spark, data_dir, cfg, base), cfg.test_cutoff)
-    scored = gbm.predict(model, model_rows).select(
+    predicted = gbm.predict(model, model_rows) if model else model_rows.limit(0).withColumn("forecast", F.lit(None).cast("double"))
+    scored = predicted.select(
         "product_code", "warehouse", "product_category", "period", F.col("forecast").alias("_as_of"))
     keyed = actuals.join(scored, ["product_code", "warehouse", "product_category", "period"], "left")
     as_of = F.when(F.col("source") == "model", F.col("_as_of")).otherwise(F.col("_route_forecast"))

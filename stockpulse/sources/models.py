@@ -7,8 +7,13 @@ import json
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from stockpulse.sources.tables import published_path
+from stockpulse.sources.tables import path_exists, published_path
+
+
+#: Written into a model's folder once all of it is there.
+SAVED = "_saved_whole"
 
 
 def fingerprint(*parts) -> str:
@@ -20,14 +25,15 @@ def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def try_load(path: str) -> PipelineModel | None:
-    try:
-        return PipelineModel.load(path)
-    except Exception:
+    """The model saved at ``path``; None only if nothing was saved there."""
+    if not path_exists(SparkSession.active(), f"{path}/{SAVED}"):
         return None
+    return PipelineModel.load(path)
 
 
 def save_model(model: PipelineModel, path: str) -> str:
     model.write().overwrite().save(path)
+    SparkSession.active().range(1).write.parquet(f"{path}/{SAVED}")
     return path
 
 
@@ -36,5 +42,17 @@ def load_model(path: str) -> PipelineModel:
 
 
 def promote(staged_path: str, published: str) -> None:
-    """Copy a staged model to the published location."""
-    PipelineModel.load(staged_path).write().overwrite().save(published)
+    """Make a staged model the published one, by adding a line to the list of promotions.
+
+    The model itself stays where it is, so readers never find a gap."""
+    row = SparkSession.active().sql("SELECT :path AS path, current_timestamp() AS promoted_at", {"path": staged_path})
+    row.write.mode("append").parquet(published)
+
+
+def load_published(published: str) -> PipelineModel | None:
+    """The model promoted last; None if there was no promotion."""
+    spark = SparkSession.active()
+    if not path_exists(spark, published):
+        return None
+    last = spark.read.schema("path string, promoted_at timestamp").parquet(published).agg(F.max_by("path", "promoted_at")).first()[0]
+    return PipelineModel.load(last) if last else None

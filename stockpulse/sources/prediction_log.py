@@ -76,7 +76,10 @@ def append_predictions(spark: SparkSession, records: DataFrame, path: str) -> in
     batch = (conform(records).withColumn("id", F.coalesce(F.col("id"), F.expr("uuid()")))
              .dropDuplicates(["id"])
              .withColumn(PARTITION_COLUMN, F.date_format("timestamp", "yyyy-MM")))
-    existing = read_log(spark, path).select("id", PARTITION_COLUMN)
+    batch = cut_lineage(batch)
+    # One entry per calendar month, so that only the batch's months are read.
+    months = [r[0] for r in batch.select(PARTITION_COLUMN).distinct().collect()]
+    existing = read_log(spark, path).filter(F.col(PARTITION_COLUMN).isin(months)).select("id", PARTITION_COLUMN)
     # Materialise what will be written before writing: the anti join reads the
     # log itself, so it must not be re-evaluated after the append.
     fresh = cut_lineage(batch.join(existing, ["id", PARTITION_COLUMN], "left_anti"))

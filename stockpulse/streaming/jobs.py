@@ -37,10 +37,10 @@ def _use_disk_backed_state(spark: SparkSession) -> None:
 
 
 def _file_stream(spark: SparkSession, data_dir: str, table: str, schema) -> DataFrame:
+    """New files of a table, stored as single files or as folders of part files."""
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{table}*.parquet")
             .option("maxFilesPerTrigger", 1000)
-            .parquet(data_dir))
+            .parquet(f"{data_dir.rstrip('/')}/{table}*.parquet"))
 
 
 def _run(query) -> None:
@@ -63,11 +63,11 @@ def stream_monthly_demand(spark: SparkSession, data_dir: str, cfg: DemandConfig
     """Monthly demand kept current from arriving order lines.
 
     Clean lines are summed per key and month in a stateful aggregation
-    (update mode: only changed sums are emitted). Each micro-batch merges the
-    changed sums into the table, which is partitioned by period so that only
-    the months touched by the batch are rewritten. Months whose sum is not
-    positive stay in the table and are filtered on read, since later lines may
-    still lift them."""
+    (update mode: only changed sums are emitted). Each micro-batch writes its
+    changed sums to a partition of its own, and a reader takes the newest sum
+    of each key, so a stop at any point loses nothing and a replayed batch
+    replaces only what it wrote itself. Months whose sum is not positive are
+    filtered on read, since later lines may still lift them."""
     _use_disk_backed_state(spark)
     table = published_path(spark, data_dir, "monthly_demand_live")
     quarantine = published_path(spark, data_dir, "monthly_demand_live_quarantine")
@@ -80,27 +80,16 @@ def stream_monthly_demand(spark: SparkSession, data_dir: str, cfg: DemandConfig
     sums = clean.groupBy("product_code", "warehouse", "product_category",
                          month_start("order_day").alias("period")).agg(F.sum("quantity").alias("demand"))
 
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        changed = cut_lineage(changed.withColumn("month", F.date_format("period", "yyyy-MM")))
-        merged = changed
-        if path_exists(spark, table):
-            # Months touched by this batch; one row per month, so bounded.
-            months = changed.select("month").distinct()
-            kept = (spark.read.parquet(table).join(F.broadcast(months), "month", "left_semi")
-                    .join(changed.select(*keys), keys, "left_anti"))
-            merged = kept.unionByName(changed.select(*kept.columns))
-        # Materialise before overwriting: the merge reads the table it replaces.
-        merged = cut_lineage(merged)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(table))
-
-    _run(sums.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", ckpt))
+    _run(sums.writeStream.outputMode("update").foreachBatch(lambda changed, i: ingest.write_batch(changed, table, i))
+         .option("checkpointLocation", ckpt))
     bad = lines.filter(F.col("_bad"))
     _run(bad.writeStream.foreachBatch(lambda b, i: ingest.write_batch(
         b.drop("_bad", "order_day", "quantity", "cancelled"), quarantine, i))
         .option("checkpointLocation", ckpt + "-quarantine"))
-    return (spark.read.parquet(table).filter(F.col("demand") > 0)
-            .select(*keys, F.col("demand").cast("bigint").alias("demand")))
+    written = spark.read.schema(f"product_code string, warehouse string, product_category string, period date, demand bigint, "
+                                f"{ingest.BATCH_COLUMN} int").parquet(table)
+    newest = written.groupBy(*keys).agg(F.max_by("demand", ingest.BATCH_COLUMN).alias("demand"))
+    return newest.filter(F.col("demand") > 0)
 
 
 def _log_monitor(spark: SparkSession, data_dir: str, name: str, measure: str) -> DataFrame:
@@ -108,12 +97,11 @@ def _log_monitor(spark: SparkSession, data_dir: str, name: str, measure: str) ->
 
     Each micro-batch is de-duplicated on id with a batch aggregate (copies
     collapse inside each task before any shuffle, so a heavily re-appended id
-    never lands whole in one task), then checked against the table of
-    predictions already counted, which is partitioned by month: an id always
-    carries the same timestamp, so only the batch's months are read. New
-    predictions are appended there, and only the months they touch are
-    recomputed in the monitor table (one row per month). A replayed
-    micro-batch finds its ids already counted and changes nothing."""
+    never lands whole in one task), then checked against the predictions that
+    other batches counted in the same months: an id always carries the same
+    timestamp. The batch's new predictions and the months they revise go to
+    partitions of the batch's own, and a reader takes each month's newest value.
+    A replayed batch therefore rewrites its own part and gives the same result."""
     table = published_path(spark, data_dir, name)
     seen_path = published_path(spark, data_dir, f"{name}_predictions")
     ckpt = published_path(spark, data_dir, f"_progress/{name}")
@@ -127,35 +115,33 @@ def _log_monitor(spark: SparkSession, data_dir: str, name: str, measure: str) ->
         value = F.col("demand_lag1")
         out_name = "mean_lag1"
     out_schema = f"date date, {out_name} double"
+    seen_schema = f"id string, timestamp timestamp_ntz, v double, {ingest.BATCH_COLUMN} int, {month} string"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.filter(keep).select("id", "timestamp", value.alias("v"))
-                .dropDuplicates(["id"])
-                .withColumn(month, F.date_format("timestamp", "yyyy-MM")))
-        if path_exists(spark, seen_path):
-            seen = spark.read.parquet(seen_path).select("id", month)
-            rows = rows.join(seen, ["id", month], "left_anti")
-        fresh = cut_lineage(rows)
+        rows = cut_lineage(batch.filter(keep).select("id", "timestamp", value.alias("v"))
+                           .dropDuplicates(["id"])
+                           .withColumn(month, F.date_format("timestamp", "yyyy-MM")))
         # The months touched by this batch: at most one entry per calendar month.
-        touched = [r[0] for r in fresh.select(month).distinct().collect()]
+        touched = [r[0] for r in rows.select(month).distinct().collect()]
         if not touched:
             return
-        fresh.write.mode("append").partitionBy(month).parquet(seen_path)
-        recomputed = (spark.read.parquet(seen_path).filter(F.col(month).isin(touched))
-                      .groupBy(month_start("timestamp").alias("date"))
-                      .agg(F.avg("v").alias(out_name)))
-        current = spark.read.schema(out_schema).parquet(table) if path_exists(spark, table) else None
-        merged = recomputed
-        if current is not None:
-            merged = current.filter(~F.date_format("date", "yyyy-MM").isin(touched)).unionByName(recomputed)
-        # Materialise before overwriting: the merge reads the table it replaces.
-        cut_lineage(merged).coalesce(1).write.mode("overwrite").parquet(table)
+        if path_exists(spark, seen_path):
+            others = (spark.read.schema(seen_schema).parquet(seen_path)
+                      .filter(F.col(month).isin(touched) & (F.col(ingest.BATCH_COLUMN) != batch_id)))
+            rows = rows.join(others.select("id"), "id", "left_anti")
+        (rows.withColumn(ingest.BATCH_COLUMN, F.lit(int(batch_id)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(ingest.BATCH_COLUMN, month).parquet(seen_path))
+        counted = (spark.read.schema(seen_schema).parquet(seen_path)
+                   .filter(F.col(month).isin(touched) & (F.col(ingest.BATCH_COLUMN) <= batch_id)))
+        ingest.write_batch(counted.groupBy(month_start("timestamp").alias("date")).agg(F.avg("v").alias(out_name)), table, batch_id)
 
     log = _file_stream(spark, data_dir, common.PREDICTION_LOG, prediction_log.LOG_SCHEMA)
     _run(log.writeStream.foreachBatch(process).option("checkpointLocation", ckpt))
     if not path_exists(spark, table):
         return spark.createDataFrame([], out_schema)
-    return spark.read.schema(out_schema).parquet(table)
+    revised = spark.read.schema(f"{out_schema}, {ingest.BATCH_COLUMN} int").parquet(table)
+    return revised.groupBy("date").agg(F.max_by(out_name, ingest.BATCH_COLUMN).alias(out_name))
 
 
 def stream_monthly_mae(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -175,20 +161,23 @@ def score_request_stream(spark: SparkSession, data_dir: str, cfg: DemandConfig =
     The routing table is published once and joined to each micro-batch
     (stream-static join). Within a batch, copies of a request_id collapse to
     the earliest; across batches, an id already logged or set aside is
-    skipped, so a retry arriving later adds nothing."""
+    answered once. Arrival times are kept for every batch, so the result shows
+    the earliest time of a request even where that copy arrived last."""
     routes = serving.build_routing_table(spark, data_dir, cfg)
     log_path = serving.prediction_log_path(spark, data_dir, "prediction_log_stream")
     rejected_path = published_path(spark, data_dir, "unroutable_requests_stream")
+    arrivals_path = published_path(spark, data_dir, "request_arrivals_stream")
     ckpt = published_path(spark, data_dir, "_progress/score_request_stream")
     prediction_log.init_log(spark, log_path)
     requests_schema = read_table(spark, data_dir, common.FORECAST_REQUESTS).schema
     stream = _file_stream(spark, data_dir, common.FORECAST_REQUESTS, requests_schema)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        reqs = scoring.distinct_requests(batch)
+        reqs = cut_lineage(scoring.distinct_requests(batch))
+        ingest.write_batch(reqs.select("request_id", "requested_at"), arrivals_path, batch_id)
         if path_exists(spark, rejected_path):
             # Earlier batches only: a replay of this batch must rewrite its own rows.
-            seen = (spark.read.parquet(rejected_path)
+            seen = (spark.read.schema(f"request_id string, {ingest.BATCH_COLUMN} int").parquet(rejected_path)
                     .filter(F.col(ingest.BATCH_COLUMN) != batch_id).select("request_id"))
             reqs = reqs.join(seen, "request_id", "left_anti")
         logged = prediction_log.read_log(spark, log_path).select(F.col("id").alias("request_id"))
@@ -198,6 +187,8 @@ def score_request_stream(spark: SparkSession, data_dir: str, cfg: DemandConfig =
         ingest.write_batch(scoring.unroutable(reqs, routes, cfg), rejected_path, batch_id)
 
     _run(stream.writeStream.foreachBatch(answer).option("checkpointLocation", ckpt))
-    logged = prediction_log.read_log(spark, log_path)
-    return logged.select(F.col("id").alias("request_id"), F.col("timestamp").alias("requested_at"),
-                         "product_code", "warehouse", *scoring.ROUTE_COLUMNS)
+    arrivals = spark.read.schema("request_id string, requested_at timestamp_ntz").parquet(arrivals_path)
+    earliest = arrivals.groupBy("request_id").agg(F.min("requested_at").alias("requested_at"))
+    logged = prediction_log.read_log(spark, log_path).withColumnRenamed("id", "request_id")
+    return logged.join(earliest, "request_id").select(
+        "request_id", "requested_at", "product_code", "warehouse", *scoring.ROUTE_COLUMNS)

@@ -70,14 +70,14 @@ def test_failed_gate_leaves_published_model(spark, small_dir):
         strict = dataclasses.replace(CFG, max_mae=0.0)
         out = modeling.retrain_forecast_model(spark, small_dir, strict).first()
         assert out.passed is False
-        assert store.try_load(modeling.published_model_path(spark, small_dir)) is None
+        assert store.load_published(modeling.published_model_path(spark, small_dir)) is None
         ok = modeling.retrain_forecast_model(spark, small_dir, CFG).first()
         assert ok.passed is True and ok.mae <= CFG.max_mae
-        published = store.try_load(modeling.published_model_path(spark, small_dir))
+        published = store.load_published(modeling.published_model_path(spark, small_dir))
         uid = published.stages[-1].uid
         other = dataclasses.replace(CFG, max_mae=0.0, boosting_rounds=5)
         assert modeling.retrain_forecast_model(spark, small_dir, other).first().passed is False
-        assert store.try_load(modeling.published_model_path(spark, small_dir)).stages[-1].uid == uid
+        assert store.load_published(modeling.published_model_path(spark, small_dir)).stages[-1].uid == uid
     finally:
         spark.conf.set(STORAGE_ROOT_CONF, old_root)
 
