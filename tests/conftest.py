@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, data folders from TEST_DATA_DIR,
-and a comparison of a Spark result with a DuckDB DuckDB query."""
+and a comparison of a Spark result with a DuckDB query."""
 
 from __future__ import annotations
 
@@ -106,7 +106,7 @@ def rows_match(actual: list[tuple], expected: list[tuple], rel: float = 1e-7, ab
 
 
 def assert_matches_sql(df, data_dir: str, sql: str, **tol):
-    """The Spark result equals the DuckDB DuckDB query, ignoring row order."""
+    """The Spark result equals the DuckDB query, ignoring row order."""
     actual = [tuple(r) for r in df.collect()]
     con = duck(data_dir)
     rel = con.sql(sql)
