@@ -105,3 +105,19 @@ def test_monitor_counts_copies_across_files_once(spark, odd_dir):
     from stockpulse.operators import monitor
     rows_match(_rows(live), _rows(monitor.monthly_mae(whole)))
     rows_match(_rows(live), _rows(monitoring.monitor_monthly_mae(spark, odd_dir)))
+
+
+def test_monitors_read_folder_tables_and_survive_a_stop(spark, small_dir, monkeypatch):
+    """A log stored as a folder, and a stop after the batch's predictions were counted."""
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.read.parquet(f"{small_dir}/prediction_log.parquet").repartition(3).write.parquet(f"{src}/prediction_log.parquet")
+    whole = ingest.write_batch
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(ingest, "write_batch", stop)
+    with pytest.raises(Exception, match="stopped"):
+        jobs.stream_monthly_mae(spark, src)
+    monkeypatch.setattr(ingest, "write_batch", whole)
+    rows_match(_rows(jobs.stream_monthly_mae(spark, src)), _rows(monitoring.monitor_monthly_mae(spark, small_dir)))
