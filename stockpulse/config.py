@@ -57,6 +57,7 @@ class DemandConfig:
     # Profiling.
     pareto_share: float = 0.8
     histogram_bins: int = 100
+    report_bins: int = 80
     recent_rows: int = 20
     top_categories: int = 5
     top_features: int = 20

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.functions.columns import is_cancelled, month_start, order_quantity, sample_skewness
 from stockpulse.session import cut_lineage
 
+#: Groups whose statistics are sent to every executor; more are joined by a shuffle.
+MAX_BROADCAST_GROUPS = 100_000
+
 
 def cleaning_summary(orders: DataFrame) -> DataFrame:
     """Raw, cancelled, kept, undated-kept and zero-kept line counts in one pass."""
@@ -121,126 +126,97 @@ def skewness_summary(totals: DataFrame) -> DataFrame:
     )
 
 
+def with_groups(rows: DataFrame, groups: DataFrame, by: str) -> DataFrame:
+    """``rows`` with the columns of ``groups``, a table of one row per ``by`` value.
+
+    A few values of ``by`` may hold most rows, so the groups are counted and go to every
+    executor if they are few; many groups meet their rows in a shuffle."""
+    groups = cut_lineage(groups)
+    return rows.join(F.broadcast(groups) if groups.count() <= MAX_BROADCAST_GROUPS else groups, by)
+
+
 def equal_width_histogram(df: DataFrame, col: str, bins: int, count_name: str = "count",
-                          by: str | None = None, log: bool = False) -> DataFrame:
+                          by: str | None = None, log: bool = False, weight: str | None = None) -> DataFrame:
     """Counts in ``bins`` equal-width bins over [min, max]; the maximum falls in
     the last bin and a single distinct value puts everything in bin 1.
 
-    With ``by`` every group gets its own range (the group bounds are one row per
-    group, joined back); with ``log`` the values are ln(1 + x) first."""
+    With ``by`` every group gets its own range; with ``log`` the values are
+    ln(1 + x), and negative x are left out. A row counts ``weight`` times, else once."""
     x = F.col(col).cast("double")
-    if log:
-        x = F.log1p(x)
-    data = df.select(*([by] if by else []), x.alias("_x")).filter(F.col("_x").isNotNull())
-    if by:
-        bounds = data.groupBy(by).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
-        data = data.join(bounds, by)
-        lo, hi = F.col("_lo"), F.col("_hi")
-    else:
-        bounds = data.agg(F.min("_x").alias("lo"), F.max("_x").alias("hi"))
-        lo = bounds.select("lo").scalar()
-        hi = bounds.select("hi").scalar()
-    width = (hi - lo) / F.lit(float(bins))
-    bin_no = F.when(hi == lo, F.lit(1)).otherwise(
-        F.least(F.floor((F.col("_x") - lo) / width) + 1, F.lit(bins))).cast("int")
     keys = [by] if by else []
-    if by:
-        counted = data.groupBy(by, "_lo", "_hi", bin_no.alias("bin")).agg(F.count(F.lit(1)).alias(count_name))
-        width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-        lo = F.col("_lo")
-    else:
-        counted = data.groupBy(bin_no.alias("bin")).agg(F.count(F.lit(1)).alias(count_name))
-    return counted.select(
-        *keys, "bin",
-        (lo + (F.col("bin") - 1) * width).alias("lower"),
-        (lo + F.col("bin") * width).alias("upper"),
-        count_name,
-    )
+    if log:
+        x = F.when(x >= 0, F.log(F.lit(1.0) + x))
+    data = df.select(*keys, x.alias("_x"), (F.col(weight) if weight else F.lit(1)).alias("_c"))
+    data = data.filter(F.col("_x").isNotNull()).groupBy(*keys, "_x").agg(F.sum("_c").alias("_c"))
+    data = cut_lineage(data)
+    bounds = data.groupBy(*keys).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
+    # Without groups the bounds are a single row.
+    data = with_groups(data, bounds, by) if by else data.crossJoin(F.broadcast(bounds))
+    lo, span = F.col("_lo"), F.col("_hi") - F.col("_lo")
+    number = F.when(span == 0, 1).otherwise(F.least(F.floor(F.lit(float(bins)) * (F.col("_x") - lo) / F.when(span != 0, span)) + 1, F.lit(bins)))
+    counted = data.groupBy(*keys, "_lo", "_hi", number.cast("int").alias("bin")).agg(F.sum("_c").alias(count_name))
+    width = span / F.lit(float(bins))
+    return counted.select(*keys, "bin", (lo + (F.col("bin") - 1) * width).alias("lower"),
+                          (lo + F.col("bin") * width).alias("upper"), count_name)
 
 
 def running_totals(df: DataFrame, value: str, sort_key: Column, tiebreak: list[Column],
-                   buckets: int = 64, by: tuple[str, ...] = ()) -> DataFrame:
-    """Adds ``position`` (1-based) and ``running_total`` of ``value`` in the
-    order (sort_key, *tiebreak), within each ``by`` group (globally when
-    empty), without funnelling a group's rows into one task.
-
-    Rows go to buckets by approximate quantiles of ``sort_key`` (equal keys
-    share a bucket), each bucket computes its local running sums in parallel,
-    and a per-bucket offset table -- at most ``buckets`` rows per group --
-    shifts them to the group's values. Deterministic on recomputation.
+                   by: tuple[str, ...] = ()) -> DataFrame:
+    """Adds ``position`` (1-based), ``running_total`` of ``value`` in the order
+    (sort_key, *tiebreak) and ``group_total``, within each ``by`` group (globally
+    when empty), without funnelling a group's rows into one task.
+
+    Rows are range-partitioned by the whole order, tiebreak included, so that many
+    equal keys spread over tasks too. The partition numbers are materialised with
+    the rows. Each partition then sums locally, and a table of one row per group and
+    partition shifts the sums. The number of partitions is that of every other shuffle.
     """
     by = list(by)
-    key = sort_key.cast("double")
-    probs = [i / buckets for i in range(1, buckets)]
-    keyed = df.withColumn("_key", key)
-    if by:
-        bounds = keyed.groupBy(*by).agg(F.percentile_approx("_key", probs, 10000).alias("_bounds"))
-        keyed = keyed.join(bounds, by)
-    else:
-        scalar = df.agg(F.percentile_approx(key, probs, 10000).alias("b")).select("b").scalar()
-        # The boundaries become a column first: a subquery may not sit inside a lambda.
-        keyed = keyed.withColumn("_bounds", scalar)
-    keyed = keyed.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_key")))).drop("_bounds")
-    per_bucket = keyed.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_sum"))
-    # At most `buckets` rows per group reach this window.
-    ow = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        *by, "_bucket",
-        F.coalesce(F.sum("_n").over(ow), F.lit(0)).alias("_pos0"),
-        F.coalesce(F.sum("_sum").over(ow), F.lit(0)).alias("_sum0"),
+    ranged = cut_lineage(df.repartitionByRange(*[F.col(c) for c in by], sort_key, *tiebreak)
+                         .withColumn("_part", F.spark_partition_id()))
+    per_part = ranged.groupBy(*by, "_part").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_sum"))
+    whole = Window.partitionBy(*by)
+    before = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        *by, "_part",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_pos0"),
+        F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_sum0"),
+        F.sum("_sum").over(whole).alias("group_total"),
     )
-    if not by:
-        # One row per bucket: a bounded broadcast.
-        offsets = F.broadcast(offsets)
-    lw = Window.partitionBy(*by, "_bucket").orderBy("_key", *tiebreak)
-    local = keyed.withColumn("_lpos", F.row_number().over(lw)).withColumn(
-        "_lsum", F.sum(value).over(lw.rowsBetween(Window.unboundedPreceding, 0)))
+    local = Window.partitionBy(*by, "_part").orderBy(sort_key, *tiebreak)
     return (
-        local.join(offsets, [*by, "_bucket"])
+        ranged.withColumn("_lpos", F.row_number().over(local))
+        .withColumn("_lsum", F.sum(value).over(local.rowsBetween(Window.unboundedPreceding, 0)))
+        .join(offsets, [*by, "_part"])
         .withColumn("position", (F.col("_pos0") + F.col("_lpos")).cast("bigint"))
         .withColumn("running_total", F.col("_sum0") + F.col("_lsum"))
-        .drop("_key", "_bucket", "_pos0", "_sum0", "_lpos", "_lsum")
+        .drop("_part", "_pos0", "_sum0", "_lpos", "_lsum")
     )
 
 
+def _share(part: str) -> Column:
+    return F.try_divide(F.col(part).cast("double"), F.col("group_total").cast("double"))
+
+
 def cumulative_demand(totals: DataFrame) -> DataFrame:
     """Running total and share, smallest product first (ties by code)."""
-    grand = totals.agg(F.sum("total")).scalar()
     run = running_totals(totals, "total", F.col("total"), [F.col("product_code")])
-    return run.select("product_code", "position", "total", "running_total",
-                      F.try_divide(F.col("running_total").cast("double"), grand.cast("double"))
-                      .alias("running_share"))
+    return run.select("product_code", "position", "total", "running_total", _share("running_total").alias("running_share"))
 
 
-def pareto(totals: DataFrame, share: float = 0.8) -> DataFrame:
-    """Largest product first (ties by code): share, running share and whether the
-    product is in the head (running share <= ``share``).
+def pareto(totals: DataFrame, share: float = 0.8, by: str | None = None) -> DataFrame:
+    """Largest product first (ties by code), overall or within each ``by`` group:
+    share, running share and whether the product is in the head (running share <=
+    ``share``).
 
     The running share is the exact integer running total over the grand total,
     so a head that ends exactly on the threshold is not lost to rounding.
     """
-    grand = totals.agg(F.sum("total")).scalar().cast("double")
-    run = running_totals(totals, "total", -F.col("total"), [F.col("product_code")])
-    running_share = F.try_divide(F.col("running_total").cast("double"), grand)
-    return run.select("product_code", "position", "total",
-                      F.try_divide(F.col("total").cast("double"), grand).alias("share"),
-                      running_share.alias("running_share"),
-                      (running_share <= share).alias("in_head"))
-
-
-def pareto_by(totals: DataFrame, by: str, share: float = 0.8) -> DataFrame:
-    """Pareto head within each ``by`` group: largest product first (ties by
-    code), share of the group's total, running share and head flag. Running
-    totals come from grouped bucketed prefix sums, so a large group is never
-    ranked in one task."""
-    grand = totals.groupBy(by).agg(F.sum("total").alias("_grand"))
-    run = running_totals(totals, "total", -F.col("total"), [F.col("product_code")], by=(by,))
-    run = run.join(grand, by)
-    running_share = F.try_divide(F.col("running_total").cast("double"), F.col("_grand").cast("double"))
-    return run.select(by, "product_code", "position", "total",
-                      F.try_divide(F.col("total").cast("double"), F.col("_grand").cast("double")).alias("share"),
-                      running_share.alias("running_share"),
-                      (running_share <= share).alias("in_head"))
+    keys = (by,) if by else ()
+    run = running_totals(totals, "total", -F.col("total"), [F.col("product_code")], by=keys)
+    return run.select(*keys, "product_code", "position", "total", _share("total").alias("share"),
+                      _share("running_total").alias("running_share"),
+                      (_share("running_total") <= share).alias("in_head"))
 
 
 def monthly_trend(profiled: DataFrame, by: str | None = "warehouse", all_label: str = "all") -> DataFrame:
@@ -311,7 +287,7 @@ def approx_quantiles(df: DataFrame, by: str, col: str, probs: list[float],
     return agg.select(by, "rows", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def ranked_values(df: DataFrame, col: str, by: tuple[str, ...] = ()) -> tuple[DataFrame, Column]:
+def ranked_values(df: DataFrame, col: str, by: tuple[str, ...] = ()) -> DataFrame:
     """Distinct values ``_v`` of ``col`` (per ``by`` group) with their counts
     ``_c`` and the 1-based rank range [_first, _last] they cover in sorted
     order, plus the value count ``n`` (a scalar, or a column when grouped).
@@ -322,16 +298,9 @@ def ranked_values(df: DataFrame, col: str, by: tuple[str, ...] = ()) -> tuple[Da
     by = list(by)
     v = F.col(col).cast("double")
     hist = df.filter(v.isNotNull()).groupBy(*by, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    # The value counts feed the bucket bounds, the totals and the ranking:
-    # materialise them once rather than recount the input three times.
-    hist = cut_lineage(hist)
     ranked = running_totals(hist, "_c", F.col("_v"), [], by=tuple(by))
-    ranked = ranked.withColumn("_last", F.col("running_total")).withColumn(
-        "_first", F.col("running_total") - F.col("_c") + 1).drop("running_total", "position")
-    if by:
-        totals = hist.groupBy(*by).agg(F.sum("_c").alias("_n"))
-        return ranked.join(totals, by), F.col("_n")
-    return ranked, hist.agg(F.sum("_c")).scalar()
+    return ranked.withColumn("_last", F.col("running_total")).withColumn(
+        "_first", F.col("running_total") - F.col("_c") + 1).withColumnRenamed("group_total", "_n").drop("running_total", "position")
 
 
 def quantile_picks(n: Column, probs: list[float], names: list[str]) -> list[Column]:
@@ -358,7 +327,40 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float], names: list[str
                     by: tuple[str, ...] = ()) -> DataFrame:
     """Exact interpolated quantiles (per ``by`` group) without gathering the
     values of a group in one task."""
-    ranked, n = ranked_values(df, col, by)
-    if by:
-        return ranked.groupBy(*by, "_n").agg(*quantile_picks(F.col("_n"), probs, names)).drop("_n")
-    return ranked.agg(*quantile_picks(n, probs, names))
+    return ranked_values(df, col, by).groupBy(*by, "_n").agg(*quantile_picks(F.col("_n"), probs, names)).drop("_n")
+
+
+def order_history(profiled: DataFrame, bins: int, outsized: tuple[str, ...] = ()) -> DataFrame:
+    """Undated lines, monthly trend, seasonality and spread of quantities by group, in
+    one long table: profile, level, name, bucket, value.
+
+    Lines are read twice: summed to months for the first three profiles, and counted per
+    quantity for the histograms. ``outsized`` categories have no seasonal profile."""
+    levels = {"product": "product_code", "warehouse": "warehouse", "category": "product_category"}
+    months = cut_lineage(
+        profiled.groupBy(*levels.values(), month_start("order_day").alias("period"))
+        .agg(F.sum("quantity").alias("quantity"), F.count_if(F.col("order_date").isNull()).alias("undated")))
+    values = cut_lineage(profiled.groupBy("warehouse", "product_category", "quantity").agg(F.count(F.lit(1)).alias("lines")))
+
+    def part(rows: DataFrame, profile: str, level: str, name: Column, bucket: Column, value: str) -> DataFrame:
+        return rows.select(F.lit(profile).alias("profile"), F.lit(level).alias("level"), name.alias("name"),
+                           bucket.cast("int").alias("bucket"), F.col(value).cast("double").alias("value"))
+
+    out = []
+    for level in ("category", "product"):
+        undated = months.groupBy(levels[level]).agg(F.sum("undated").alias("n")).filter("n > 0")
+        out.append(part(undated, "undated", level, F.col(levels[level]), F.lit(0), "n"))
+    dated = months.filter(F.col("period").isNotNull())
+    trend = dated.groupBy("product_category", "period").agg(F.sum("quantity").alias("sum"))
+    out.append(part(trend, "trend", "category", F.col("product_category"), F.year("period") * 100 + F.month("period"), "sum"))
+    for level in ("all", "warehouse", "category"):
+        rows = dated.filter(~F.col("product_category").isin(list(outsized))) if level == "category" else dated
+        name = F.col(levels[level]) if level in levels else F.lit("all")
+        sums = rows.groupBy(name.alias("name"), "period").agg(F.sum("quantity").alias("sum"))
+        mean = sums.groupBy("name", F.month("period").alias("month")).agg(F.avg(F.col("sum").cast("double")).alias("mean"))
+        out.append(part(mean, "season", level, F.col("name"), F.col("month"), "mean"))
+    for level in ("warehouse", "category"):
+        for log in (False, True):
+            found = equal_width_histogram(values, "quantity", bins, by=levels[level], log=log, weight="lines")
+            out.append(part(found, "log_histogram" if log else "histogram", level, F.col(levels[level]), F.col("bin"), "count"))
+    return reduce(DataFrame.unionByName, out)

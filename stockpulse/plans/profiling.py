@@ -201,7 +201,7 @@ def pareto_by_warehouse(spark: SparkSession, data_dir: str, cfg: DemandConfig =
     and a product's weight differs between them."""
     lines = common.profiled(spark, data_dir, cfg)
     totals = lines.groupBy("warehouse", "product_code").agg(F.sum("quantity").alias("total"))
-    return profile.pareto_by(totals, "warehouse", cfg.pareto_share)
+    return profile.pareto(totals, cfg.pareto_share, "warehouse")
 
 
 PARETO_BY_WAREHOUSE_SQL = "WITH " + PROFILED_LINES_SQL + """,
@@ -294,3 +294,29 @@ def approx_category_quantiles(spark: SparkSession, data_dir: str, cfg: DemandCon
     """Sketch-based p50, p90 and p99 of monthly demand per category."""
     m = common.monthly(spark, data_dir, cfg, reuse=False)
     return profile.approx_quantiles(m, "product_category", "demand", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
+
+
+def order_history_report(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Where undated lines sit, how each group's demand moves over months and seasons,
+    and how its order quantities spread."""
+    return profile.order_history(common.profiled(spark, data_dir, cfg), cfg.report_bins, cfg.excluded_categories)
+
+
+def _order_history_sql() -> str:
+    parts = [f"""SELECT 'undated' AS profile, '{level}' AS level, {c} AS name, 0 AS bucket, CAST(count(*) AS DOUBLE) AS value
+FROM profiled WHERE order_date IS NULL GROUP BY {c}""" for level, c in (("category", "product_category"), ("product", "product_code"))]
+    parts.append("""SELECT 'trend', 'category', product_category, CAST(year(order_day) * 100 + month(order_day) AS INTEGER), CAST(sum(quantity) AS DOUBLE)
+FROM profiled WHERE order_day IS NOT NULL GROUP BY ALL""")
+    for level, c, where in (("all", "'all'", ""), ("warehouse", "warehouse", ""), ("category", "product_category", "AND product_category <> 'Category_019'")):
+        parts.append(f"""SELECT 'season', '{level}', name, CAST(m AS INTEGER), avg(CAST(s AS DOUBLE)) FROM (
+  SELECT {c} AS name, year(order_day) AS y, month(order_day) AS m, sum(quantity) AS s FROM profiled WHERE order_day IS NOT NULL {where} GROUP BY ALL)
+GROUP BY name, m""")
+    for level, c in (("warehouse", "warehouse"), ("category", "product_category")):
+        for name, x in (("histogram", "CAST(quantity AS DOUBLE)"), ("log_histogram", "CASE WHEN quantity >= 0 THEN ln(1.0::DOUBLE + quantity) END")):
+            parts.append(f"""SELECT '{name}', '{level}', g, CASE WHEN lo = hi THEN 1 ELSE least(CAST(floor(80 * (x - lo) / (hi - lo)) AS INTEGER) + 1, 80) END AS b, CAST(count(*) AS DOUBLE)
+FROM (SELECT *, min(x) OVER (PARTITION BY g) AS lo, max(x) OVER (PARTITION BY g) AS hi FROM (SELECT {c} AS g, {x} AS x FROM profiled) WHERE x IS NOT NULL)
+GROUP BY g, b""")
+    return "WITH " + PROFILED_LINES_SQL + "\n" + "\nUNION ALL\n".join(parts)
+
+
+ORDER_HISTORY_SQL = _order_history_sql()

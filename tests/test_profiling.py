@@ -29,6 +29,7 @@ CASES = [
     (profiling.seasonality_profile, profiling.SEASONALITY_PROFILE_SQL),
     (profiling.top_seasonal_categories, profiling.TOP_SEASONAL_CATEGORIES_SQL),
     (profiling.category_scale_profile, profiling.CATEGORY_SCALE_PROFILE_SQL),
+    (profiling.order_history_report, profiling.ORDER_HISTORY_SQL),
 ]
 
 

@@ -4,6 +4,7 @@ All input rows are made up for the tests."""
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stockpulse.config import DEFAULT_CONFIG as CFG
@@ -175,6 +176,19 @@ def test_running_totals_match_a_sequential_sum(spark):
         assert got[code] == (pos, run)
 
 
+def test_ranks_in_a_large_group_and_among_equal_totals(spark):
+    # Group a has 120,000 distinct totals, group b equal ones but for every hundredth.
+    rows = spark.range(240_000).selectExpr(
+        "if(id % 2 = 0, 'a', 'b') AS warehouse", "format_string('P%06d', id) AS product_code",
+        "if(id % 2 = 0, (id * 7919) % 240007, if(id % 100 = 1, id, 5)) AS total")
+    got = profile.pareto(rows, by="warehouse")
+    w = Window.partitionBy("warehouse").orderBy(F.desc("total"), "product_code")
+    expected = rows.select("warehouse", "product_code", F.row_number().over(w).alias("p"),
+                           (F.sum("total").over(w) / F.sum("total").over(Window.partitionBy("warehouse"))).alias("s"))
+    both = got.join(expected, ["warehouse", "product_code"])
+    assert both.filter("position = p AND abs(running_share - s) < 1e-12").count() == 240_000
+
+
 @pytest.mark.parametrize("values", [[1.0, 2.0, 3.0, 10.0], [5.0], [2.0, 2.0, 2.0, 7.0, 7.0], [float(i % 13) for i in range(500)]])
 def test_exact_quantiles_match_interpolation(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(5)
