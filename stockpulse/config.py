@@ -42,6 +42,8 @@ class DemandConfig:
     model_rows_per_partition: int = 1_000_000
     model_min_partitions: int = 8
     patience: int = 50
+    # Longest lead time, in months, whose accuracy is measured.
+    horizons: int = 6
     # Random search budget: trials, rounds per trial, trials fitted at once.
     tuning_trials: int = 12
     tuning_rounds: int = 30

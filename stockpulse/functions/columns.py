@@ -24,10 +24,10 @@ def order_quantity(order_demand: str | Column = "order_demand",
     ``strip_parentheses`` a cancelled ``(40)`` reads as 40. ``try_cast`` keeps
     ANSI mode from failing on text that a later filter removes.
     """
-    text = F.trim(_col(order_demand))
+    text = _col(order_demand)
     if strip_parentheses:
-        wrapped = text.startswith("(") & text.endswith(")")
-        text = F.when(wrapped, F.substring(text, F.lit(2), F.length(text) - 2)).otherwise(text)
+        text = F.translate(text, "()", "")
+    text = F.trim(text)
     return text.try_cast("bigint")
 
 

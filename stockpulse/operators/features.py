@@ -18,14 +18,15 @@ def _series_window(cfg: DemandConfig, order: tuple[str, ...]):
     return Window.partitionBy(*cfg.series_keys).orderBy(*order)
 
 
-def lag_and_window_columns(cfg: DemandConfig, order: tuple[str, ...]) -> list:
+def lag_and_window_columns(cfg: DemandConfig, order: tuple[str, ...], own: int = 0) -> list:
     """Lag n = demand n rows earlier; rolling mean and sample std over the n
-    rows just before, null unless all n rows exist."""
+    rows just before, null unless all n rows exist. With ``own`` = 1 the row itself
+    is the first of them: what the next row will see."""
     w = _series_window(cfg, order)
     demand = F.col("demand").cast("double")
-    cols = [F.lag(demand, n).over(w).alias(f"demand_lag{n}") for n in cfg.lags]
+    cols = [F.lag(demand, n - own).over(w).alias(f"demand_lag{n}") for n in cfg.lags]
     for n in cfg.windows:
-        frame = w.rowsBetween(-n, -1)
+        frame = w.rowsBetween(own - n, own - 1)
         full = F.count(demand).over(frame) == n
         cols.append(F.when(full, F.avg(demand).over(frame)).alias(f"demand_rolling_mean_{n}m"))
         cols.append(F.when(full, F.stddev_samp(demand).over(frame)).alias(f"demand_rolling_std_{n}m"))
@@ -46,18 +47,35 @@ def feature_table(monthly_typed: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG)
     Rows of a series are ordered by period, then category. Lags count observed
     rows, not calendar months: months without demand have no row.
     """
-    base = [*cfg.series_keys, "product_category", "period", "demand", "demand_type"]
-    calendar = [F.month("period").alias("month"), F.quarter("period").alias("quarter"),
-                F.year("period").alias("year")]
-    return monthly_typed.select(
-        *base,
-        *calendar,
-        *lag_and_window_columns(cfg, ("period", "product_category")),
+    return _table(monthly_typed, lag_and_window_columns(cfg, ("period", "product_category")), cfg)
+
+
+def _table(rows: DataFrame, history: list, cfg: DemandConfig) -> DataFrame:
+    return rows.select(
+        *cfg.series_keys, "product_category", "period", "demand", "demand_type",
+        F.month("period").alias("month"), F.quarter("period").alias("quarter"), F.year("period").alias("year"),
+        *history,
         *indicator_columns(cfg),
         F.log1p(F.col("demand").cast("double")).alias("label"),
     )
 
 
+def horizon_features(monthly_typed: DataFrame, horizon: int, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The feature table as known ``horizon`` months ahead: lags and windows count back
+    from the newest row that lies at least so many months before each row's month.
+
+    Every row first gets the history that ends with it; a running maximum over the
+    allowed months then picks the newest of these."""
+    ending = lag_and_window_columns(cfg, ("period", "product_category"), own=1)
+    with_state = monthly_typed.select("*", *ending)
+    names = with_state.columns[len(monthly_typed.columns):]
+    known = (Window.partitionBy(*cfg.series_keys).orderBy(F.year("period") * 12 + F.month("period"))
+             .rangeBetween(Window.unboundedPreceding, -horizon))
+    newest = F.max(F.struct("period", "product_category", *names)).over(known)
+    rows = with_state.withColumn("_known", newest).drop(*names)
+    return _table(rows, [F.col(f"_known.{n}").alias(n) for n in names], cfg)
+
+
 def gap_filled_series(series: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Series-month demand with every month between a series' first and last
     month present, missing months as demand 0.

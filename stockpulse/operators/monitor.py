@@ -74,3 +74,13 @@ def log_segment_metrics(log: DataFrame) -> DataFrame:
     """Error metrics per logged demand type plus a pooled row, over predictions
     with a forecast and a positive actual."""
     return segment_metrics(scoreable(distinct_predictions(log)), [])
+
+
+def settle(log: DataFrame, reports: DataFrame) -> DataFrame:
+    """Predictions without an actual, completed with the newest report (ties: the
+    larger demand) of their series and calendar month. Predictions without a report are left out."""
+    keys = ["product_code", "warehouse"]
+    observed = reports.groupBy(*keys, month_start("period").alias("_month")).agg(
+        F.max(F.struct("reported_at", "demand"))["demand"].cast("double").alias("_demand"))
+    live = distinct_predictions(log.filter(F.col("actual").isNull())).withColumn("_month", month_start("timestamp"))
+    return live.join(observed, [*keys, "_month"]).withColumn("actual", F.col("_demand")).select(*log.columns)

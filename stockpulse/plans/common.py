@@ -14,6 +14,7 @@ from stockpulse.sources.tables import read_table
 ORDER_LINES = "order_lines"
 FORECAST_REQUESTS = "forecast_requests"
 PREDICTION_LOG = "prediction_log"
+MONTHLY_ACTUALS = "monthly_actuals"
 BACKTEST_FOLDS = "backtest_folds"
 
 

@@ -20,7 +20,9 @@ SEGMENT_COLUMNS = ["product_code", "warehouse", "months_nonzero", "nonzero_mean"
 def build_monthly_demand(spark: SparkSession, data_dir: str,
                          cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Clean order lines -> positive monthly demand per product, warehouse,
-    category and month; published as ``monthly_demand``."""
+    category and month; published as ``monthly_demand``. Lines with a malformed
+    quantity are set aside as ``malformed_order_lines``."""
+    publish_table(prepare.malformed_lines(common.orders(spark, data_dir)), published_path(spark, data_dir, "malformed_order_lines"))
     m = common.monthly(spark, data_dir, cfg, reuse=False)
     return publish_table(m, published_path(spark, data_dir, "monthly_demand"))
 

@@ -30,7 +30,7 @@ SHORT_TERM = ["demand_lag1", "demand_lag2", "demand_lag3", "demand_rolling_mean_
 KEY_COLUMNS = ["product_code", "warehouse", "product_category", "period"]
 
 
-def _input_version(spark: SparkSession, data_dir: str) -> str:
+def input_version(spark: SparkSession, data_dir: str) -> str:
     """A checksum over name, size and modification time of all order files.
 
     It is summed by the executors; a replaced file changes it."""
@@ -40,13 +40,13 @@ def _input_version(spark: SparkSession, data_dir: str) -> str:
     return str(files.agg(F.sum(mark)).first()[0])
 
 
-def _train_rows(rows: DataFrame, cutoff) -> DataFrame:
+def rows_to_train(rows: DataFrame, cutoff) -> DataFrame:
     return prepare.before(rows, cutoff).dropna(subset=SHORT_TERM)
 
 
-def _cached_fit(spark, data_dir, name, train, cfg, rounds=None, **params) -> tuple[PipelineModel, str]:
+def stored_fit(spark, data_dir, name, train, cfg, rounds=None, **params) -> tuple[PipelineModel, str]:
     rounds = rounds or cfg.boosting_rounds
-    fp = store.fingerprint(name, _input_version(spark, data_dir), cfg, rounds, params)
+    fp = store.fingerprint(name, input_version(spark, data_dir), cfg, rounds, params)
     path = store.model_path(spark, data_dir, f"{name}-{fp}")
     model = store.try_load(path)
     if model is None:
@@ -64,14 +64,14 @@ def validation_rows(spark, data_dir, cfg, base: DataFrame | None = None) -> Data
 def validation_model(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
                      rows: DataFrame | None = None):
     rows = rows if rows is not None else validation_rows(spark, data_dir, cfg)
-    return _cached_fit(spark, data_dir, "validation", _train_rows(rows, cfg.train_cutoff), cfg)
+    return stored_fit(spark, data_dir, "validation", rows_to_train(rows, cfg.train_cutoff), cfg)
 
 
 def fit_global_model(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Fit (and save) the model on the training rows; return their fitted forecasts."""
     rows = validation_rows(spark, data_dir, cfg)
     model, _ = validation_model(spark, data_dir, cfg, rows)
-    return gbm.predict(model, _train_rows(rows, cfg.train_cutoff)).select(*KEY_COLUMNS, "demand", "forecast")
+    return gbm.predict(model, rows_to_train(rows, cfg.train_cutoff)).select(*KEY_COLUMNS, "demand", "forecast")
 
 
 def feature_importance(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -134,9 +134,9 @@ def method_improvement(spark: SparkSession, data_dir: str, cfg: DemandConfig = D
 def select_boosting_rounds(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Validation error per boosting round on the first fold, with the best round."""
     rows = validation_rows(spark, data_dir, cfg)
-    train = _train_rows(rows, cfg.train_cutoff)
+    train = rows_to_train(rows, cfg.train_cutoff)
     curve, best = gbm.select_rounds(
-        lambda r: _cached_fit(spark, data_dir, "validation", train, cfg, r)[0],
+        lambda r: stored_fit(spark, data_dir, "validation", train, cfg, r)[0],
         _first_fold_rows(spark, data_dir, rows), cfg)
     data = [(i + 1, float(v), i + 1 == best) for i, v in enumerate(curve)]
     return spark.createDataFrame(data, "round int, rmse_log double, best boolean")
@@ -157,13 +157,13 @@ def tune_forecast_model(spark: SparkSession, data_dir: str, cfg: DemandConfig =
     once (as Spark ML's own ``parallelism`` setting does), so small fits share
     the cluster instead of queueing."""
     rows = validation_rows(spark, data_dir, cfg)
-    train = cut_lineage(_train_rows(rows, cfg.train_cutoff).select(*cfg.feature_columns, "label"))
+    train = cut_lineage(rows_to_train(rows, cfg.train_cutoff).select(*cfg.feature_columns, "label"))
     fold_rows = cut_lineage(_fold_rows(spark, data_dir, cfg, rows))
     rounds = rounds or cfg.tuning_rounds
 
     def run(trial: tuple[int, dict]) -> tuple:
         i, params = trial
-        model, _ = _cached_fit(spark, data_dir, "trial", train, cfg, rounds, **dict(params))
+        model, _ = stored_fit(spark, data_dir, "trial", train, cfg, rounds, **dict(params))
         per_fold = _fold_rmse(model, fold_rows).agg(F.avg("rmse"), F.count(F.lit(1))).first()
         return (i, float(params["stepSize"]), int(params["maxDepth"]), int(params["minInstancesPerNode"]),
                 float(params["featureSubsetStrategy"]), float(params["subsamplingRate"]), int(rounds),
@@ -187,11 +187,11 @@ def compare_tuned_model(spark: SparkSession, data_dir: str, cfg: DemandConfig =
               "featureSubsetStrategy": f"{best['feature_fraction']:.4f}",
               "subsamplingRate": best["subsampling_rate"]}
     rows = validation_rows(spark, data_dir, cfg)
-    train = _train_rows(rows, cfg.train_cutoff)
+    train = rows_to_train(rows, cfg.train_cutoff)
     _, best_rounds = gbm.select_rounds(
-        lambda r: _cached_fit(spark, data_dir, "tuned", train, cfg, r, **dict(params))[0],
+        lambda r: stored_fit(spark, data_dir, "tuned", train, cfg, r, **dict(params))[0],
         _first_fold_rows(spark, data_dir, rows), cfg)
-    tuned, _ = _cached_fit(spark, data_dir, "tuned", train, cfg, best_rounds, **dict(params))
+    tuned, _ = stored_fit(spark, data_dir, "tuned", train, cfg, best_rounds, **dict(params))
     default, _ = validation_model(spark, data_dir, cfg, rows)
     fold_rows = _fold_rows(spark, data_dir, cfg, rows)
     out = []
@@ -214,7 +214,7 @@ def stage_model(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_
                 rows: DataFrame | None = None):
     """Fit on every pre-test row and save to the staging area."""
     rows = rows if rows is not None else production_rows(spark, data_dir, cfg)
-    return _cached_fit(spark, data_dir, "staged", _train_rows(rows, cfg.test_cutoff), cfg)
+    return stored_fit(spark, data_dir, "staged", rows_to_train(rows, cfg.test_cutoff), cfg)
 
 
 def published_model_path(spark: SparkSession, data_dir: str) -> str:
@@ -240,7 +240,7 @@ def retrain_forecast_model(spark: SparkSession, data_dir: str, cfg: DemandConfig
     is deterministic and promotion overwrites with the same model."""
     rows = production_rows(spark, data_dir, cfg)
     model, path = stage_model(spark, data_dir, cfg, rows)
-    train_rows = _train_rows(rows, cfg.test_cutoff).count()
+    train_rows = rows_to_train(rows, cfg.test_cutoff).count()
     scored = gbm.predict(model, prepare.on_or_after(rows, cfg.test_cutoff))
     gate = evaluate.quality_gate(scored, cfg.max_mae, actual="demand").first()
     if gate["passed"]:

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockpulse.config import DEFAULT_CONFIG, DemandConfig
 from stockpulse.operators import monitor
-from stockpulse.plans.common import PREDICTION_LOG
-from stockpulse.sources.tables import read_table
+from stockpulse.plans.common import MONTHLY_ACTUALS, PREDICTION_LOG
+from stockpulse.session import cut_lineage
+from stockpulse.sources import prediction_log
+from stockpulse.sources.tables import publish_table, published_path, read_table
 
 
 def _log(spark, data_dir) -> DataFrame:
@@ -44,6 +46,31 @@ def log_segment_metrics(spark: SparkSession, data_dir: str, cfg: DemandConfig =
     return monitor.log_segment_metrics(_log(spark, data_dir))
 
 
+def settle_live_predictions(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Live predictions completed with the demand reported since.
+
+    They are kept in the log ``settled_predictions``, which takes each prediction once, and the
+    monthly error over all known actuals is published as ``settled_monthly_mae``."""
+    settled = cut_lineage(monitor.settle(_log(spark, data_dir), read_table(spark, data_dir, MONTHLY_ACTUALS)))
+    prediction_log.append_predictions(spark, settled, published_path(spark, data_dir, "settled_predictions"))
+    publish_table(settled_monthly_mae(spark, data_dir), published_path(spark, data_dir, "settled_monthly_mae"))
+    return settled
+
+
+def settled_monthly_mae(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast error per calendar month, settled live predictions included."""
+    settled = prediction_log.read_log(spark, published_path(spark, data_dir, "settled_predictions"))
+    return monitor.monthly_mae(prediction_log.conform(_log(spark, data_dir)).unionByName(prediction_log.conform(settled)))
+
+
+SETTLED_PREDICTIONS_SQL = """
+WITH live AS (SELECT DISTINCT ON (id) * FROM prediction_log WHERE actual IS NULL),
+observed AS (SELECT product_code, warehouse, date_trunc('month', period) AS month, demand FROM monthly_actuals
+  QUALIFY row_number() OVER (PARTITION BY product_code, warehouse, month ORDER BY reported_at DESC, demand DESC) = 1)
+SELECT l.* REPLACE (CAST(o.demand AS DOUBLE) AS actual) FROM live l JOIN observed o
+  ON l.product_code = o.product_code AND l.warehouse = o.warehouse AND date_trunc('month', l.timestamp) = o.month"""
+
+
 _DISTINCT = "WITH p AS (SELECT DISTINCT ON (id) * FROM prediction_log)\n"
 
 MONITOR_MONTHLY_MAE_SQL = _DISTINCT + """

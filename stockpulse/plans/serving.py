@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from stockpulse.config import DEFAULT_CONFIG, DemandConfig
 from stockpulse.operators import model as gbm, prepare, scoring
 from stockpulse.plans import common, demand, modeling
-from stockpulse.sources import prediction_log
+from stockpulse.sources import models as store, prediction_log
 from stockpulse.session import cut_lineage
-from stockpulse.sources.tables import published_path, publish_table, read_table
+from stockpulse.sources.tables import path_exists, published_path, publish_table, read_table
 
 
 def routes(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
@@ -29,6 +29,22 @@ def build_routing_table(spark: SparkSession, data_dir: str, cfg: DemandConfig =
     return publish_table(routes(spark, data_dir, cfg, base), published_path(spark, data_dir, "routes"))
 
 
+def current_routes(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
+                   base: DataFrame | None = None) -> DataFrame:
+    """The routes for the order files and published model of this moment.
+
+    They are built once for each version of the two, so answering further requests reads
+    no order lines."""
+    promoted = modeling.published_model_path(spark, data_dir)
+    if store.published_version(promoted) is None:
+        modeling.published_model(spark, data_dir, cfg)
+    version = store.fingerprint(modeling.input_version(spark, data_dir), cfg, store.published_version(promoted))
+    path = published_path(spark, data_dir, f"routes_of/{version}")
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.parquet(path)
+    return publish_table(routes(spark, data_dir, cfg, base), path)
+
+
 def route_keys(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Series that have a route, without scoring the model: membership of the
     model table depends only on which series have a test-period feature row."""
@@ -53,7 +69,7 @@ def score_requests(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAU
     """Answer a batch of requests from the published routes, log each answer
     once (a rerun logs nothing new) and set unroutable requests aside."""
     requests = cut_lineage(_requests(spark, data_dir))
-    route = build_routing_table(spark, data_dir, cfg)
+    route = current_routes(spark, data_dir, cfg)
     answers = cut_lineage(scoring.answer_requests(requests, route, cfg))
     publish_table(scoring.unroutable(requests, route, cfg),
                   published_path(spark, data_dir, "unroutable_requests"))
@@ -95,15 +111,14 @@ def backfill_prediction_log(spark: SparkSession, data_dir: str, cfg: DemandConfi
     Ids derive from key, month, category and source, so a rerun adds nothing."""
     base = common.monthly(spark, data_dir, cfg)
     records = cut_lineage(scoring.replay_records(test_actuals(spark, data_dir, cfg, base),
-                                                 build_routing_table(spark, data_dir, cfg, base), cfg))
+                                                 current_routes(spark, data_dir, cfg, base), cfg))
     prediction_log.append_predictions(spark, records, prediction_log_path(spark, data_dir))
     return records
 
 
-def backfill_log_as_of(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Replay where each model-routed month carries the published model's
-    forecast from that month's own feature row, so no month sees a later
-    forecast. Written to a separate log (``prediction_log_as_of``)."""
+def as_of_records(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Log records of the held-out months in which each model-routed month carries the
+    published model's forecast from that month's own feature row."""
     model = modeling.published_model(spark, data_dir, cfg)
     base = common.monthly(spark, data_dir, cfg)
     actuals = test_actuals(spark, data_dir, cfg, base)
@@ -113,12 +128,37 @@ def backfill_log_as_of(spark: SparkSession, data_dir: str, cfg: DemandConfig = D
         "product_code", "warehouse", "product_category", "period", F.col("forecast").alias("_as_of"))
     keyed = actuals.join(scored, ["product_code", "warehouse", "product_category", "period"], "left")
     as_of = F.when(F.col("source") == "model", F.col("_as_of")).otherwise(F.col("_route_forecast"))
-    records = cut_lineage(scoring.replay_records(keyed, build_routing_table(spark, data_dir, cfg, base), cfg,
-                                                 forecast=as_of))
+    return cut_lineage(scoring.replay_records(keyed, current_routes(spark, data_dir, cfg, base), cfg, forecast=as_of))
+
+
+def backfill_log_as_of(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Replay in which no month sees a later forecast. Written to a separate log
+    (``prediction_log_as_of``)."""
+    records = as_of_records(spark, data_dir, cfg)
     prediction_log.append_predictions(spark, records, prediction_log_path(spark, data_dir, "prediction_log_as_of"))
     return records
 
 
+def replenishment_plan(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Expected demand, safety stock and reorder point of every routed series;
+    published as ``replenishment_plan``.
+
+    Lumpy series keep their stock policy. For the others the spread of past forecast
+    errors sets the safety stock; without replayed months it stays unknown."""
+    keys = list(cfg.series_keys)
+    error = F.col("forecast") - F.col("actual")
+    spread = as_of_records(spark, data_dir, cfg).filter(error.isNotNull()).groupBy(*keys).agg(
+        F.coalesce(F.stddev_samp(error), F.lit(0.0)).alias("sigma"))
+    lumpy = F.col("demand_type") == "lumpy"
+    plan = current_routes(spark, data_dir, cfg).join(spread, keys, "left").select(
+        *keys, "demand_type",
+        F.when(lumpy, F.col("mean_demand")).otherwise(F.col("forecast")).alias("expected_demand"),
+        F.when(lumpy, F.col("safety_stock")).otherwise(cfg.service_factor * F.sqrt(F.lit(cfg.lead_time)) * F.col("sigma")).alias("safety_stock"),
+        F.col("reorder_point").alias("_policy"))
+    plan = plan.withColumn("reorder_point", F.when(lumpy, F.col("_policy")).otherwise(F.col("expected_demand") + F.col("safety_stock")))
+    return publish_table(plan.drop("_policy"), published_path(spark, data_dir, "replenishment_plan"))
+
+
 # --- DuckDB SQL (DuckDB) for the results that do not depend on the model ---
 
 PRODUCTION_FEATURES_CTE = (

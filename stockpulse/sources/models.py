@@ -49,10 +49,15 @@ def promote(staged_path: str, published: str) -> None:
     row.write.mode("append").parquet(published)
 
 
-def load_published(published: str) -> PipelineModel | None:
-    """The model promoted last; None if there was no promotion."""
+def published_version(published: str) -> str | None:
+    """Where the model promoted last lies; None if there was no promotion."""
     spark = SparkSession.active()
     if not path_exists(spark, published):
         return None
-    last = spark.read.schema("path string, promoted_at timestamp").parquet(published).agg(F.max_by("path", "promoted_at")).first()[0]
+    return spark.read.schema("path string, promoted_at timestamp").parquet(published).agg(F.max_by("path", "promoted_at")).first()[0]
+
+
+def load_published(published: str) -> PipelineModel | None:
+    """The model promoted last; None if there was no promotion."""
+    last = published_version(published)
     return PipelineModel.load(last) if last else None

@@ -163,7 +163,7 @@ def score_request_stream(spark: SparkSession, data_dir: str, cfg: DemandConfig =
     the earliest; across batches, an id already logged or set aside is
     answered once. Arrival times are kept for every batch, so the result shows
     the earliest time of a request even where that copy arrived last."""
-    routes = serving.build_routing_table(spark, data_dir, cfg)
+    routes = serving.current_routes(spark, data_dir, cfg)
     log_path = serving.prediction_log_path(spark, data_dir, "prediction_log_stream")
     rejected_path = published_path(spark, data_dir, "unroutable_requests_stream")
     arrivals_path = published_path(spark, data_dir, "request_arrivals_stream")

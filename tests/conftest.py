@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from stockpulse.session import STORAGE_ROOT_CONF
 
-TABLES = ["order_lines", "forecast_requests", "prediction_log", "backtest_folds"]
+TABLES = ["order_lines", "forecast_requests", "prediction_log", "backtest_folds", "monthly_actuals"]
 
 
 @pytest.fixture(scope="session")

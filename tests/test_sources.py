@@ -1,6 +1,7 @@
 """Readers and writers: CSV order lines, artifacts, strict parsing, and the
 grouped histogram against a brute-force count."""
 
+import csv
 import math
 import os
 import tempfile
@@ -12,18 +13,47 @@ from conftest import rows_match
 from stockpulse.operators import prepare, profile
 from stockpulse.sources import artifacts, orders
 from stockpulse.plans import common, demand
+from stockpulse.sources.tables import published_path
 
 
 def _rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def test_csv_orders_give_the_same_monthly_demand(spark, small_dir):
+# Made-up order lines with text that CSV has to quote.
+ODD_LINES = [('Product_1 ', 'Whse "A", north', "line\none", None, " 12"), ("", "NA", "null", "2015/1/1", "(3)"),
+             ("Prødukt\r\n", "a,b", '"', "2015/1/2", "5"), ("", "NA", "null", "2015/1/1", "(3)")]
+TITLES = ["Product_Code", "Warehouse", "Product_Category", "Date", "Order_Demand"]
+
+
+def _write_csv(path, order, rows):
+    with open(path, "w", newline="", encoding="utf-8") as out:
+        writer = csv.writer(out, lineterminator="\n")
+        writer.writerow([TITLES[i] for i in order])
+        writer.writerows([r[i] for i in order] for r in rows)
+
+
+def test_csv_orders_keep_their_text_in_any_order_of_columns(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(f"{out}/new orders")
+    _write_csv(f"{out}/new orders/a.csv", [0, 1, 2, 3, 4], ODD_LINES[:2])
+    _write_csv(f"{out}/new orders/b.csv", [4, 2, 3, 0, 1], ODD_LINES[2:])
+    back = orders.import_csv_orders(spark, f"{out}/new orders", f"{out}/data")
+    assert sorted(map(repr, _rows(back))) == sorted(map(repr, ODD_LINES))
+    assert common.orders(spark, f"{out}/data").count() == 4
+    _write_csv(f"{out}/new orders/c.csv", [0, 1, 2, 3], ODD_LINES)
+    with pytest.raises(ValueError, match="Order_Demand"):
+        orders.read_csv_orders(spark, f"{out}/new orders")
+
+
+def test_malformed_quantities_are_set_aside(spark):
+    # Made-up lines: two of them hold no whole number.
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    raw = spark.read.parquet(f"{small_dir}/order_lines.parquet")
-    raw.write.option("header", "true").csv(os.path.join(out, "orders_csv"))
-    back = orders.read_orders(spark, os.path.join(out, "orders_csv"), fmt="csv")
-    rows_match(_rows(prepare.monthly_demand(back)), _rows(prepare.monthly_demand(raw)))
+    lines = [("P", "W", "C", "2015/1/1", q) for q in ("7", "12a", "(3)", "(40", "", " 5 ")]
+    spark.createDataFrame(lines, ", ".join(f"{c} string" for c in prepare.ORDER_COLUMNS)).write.parquet(f"{out}/order_lines.parquet")
+    assert [r.demand for r in demand.build_monthly_demand(spark, out).collect()] == [12]
+    aside = spark.read.parquet(published_path(spark, out, "malformed_order_lines"))
+    assert sorted(r.order_demand for r in aside.collect()) == ["", "12a"]
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "csv"])
