@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from stockpulse.session import cut_lineage
 
-#: Labelled documents the classifier is fitted on, the first by a hash of their id.
+#: Labelled documents the classifier is fitted on, chosen by a hash of their id.
 TRAINING_ROWS = 20_000
+#: Partitions of the training rows: fitting passes over them hundreds of times.
+TRAINING_PARTITIONS = 4
 TREES, DEPTH, SEED = 24, 3, 11
 #: L1 penalty of the logistic regression.
 PENALTY = 0.002
@@ -109,17 +111,22 @@ def fit_rules(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
               max_rows: int = TRAINING_ROWS) -> RuleEnsemble:
     """Fit the ensemble on ``docs`` joined to ``labels`` by ``key``.
 
-    At most ``max_rows`` labelled rows are used, the first by a hash of the key. Rows with a null
+    At most ``max_rows`` labelled rows are used, chosen by a hash of the key. Rows with a null
     label or key are left out. Without rows of both labels there is nothing to tell apart: the result has
     no rules, and its score is the share of good labels (0.5 without any).
     """
     known = labels.select(key, F.col(label).cast("double").alias("_label")).where(F.col("_label").isNotNull() & F.col(key).isNotNull())
-    known = cut_lineage(known.dropDuplicates([key]).orderBy(F.xxhash64(F.lit(SEED), key), key).limit(max_rows))
+    order = F.xxhash64(F.lit(SEED), key)
+    # Keep about twice the rows needed before sorting, so that no task gets the first rows of every partition.
+    distinct = known.agg(F.approx_count_distinct(key)).first()[0]
+    if distinct > 4 * max_rows:
+        known = known.where(F.pmod(order, F.lit(1_000_000_007)) < int(2 * max_rows / distinct * 1_000_000_007))
+    known = cut_lineage(known.dropDuplicates([key]).orderBy(order, key).limit(max_rows))
     stats = statistics(F.col("_text"))
     names = list(stats)
     # The labelled keys are few by their bound, so only their texts leave the scan.
     rows = docs.select(F.col(key), F.col(text).alias("_text")).join(F.broadcast(known), key)
-    rows = cut_lineage(rows.select("_label", *[c.alias(n) for n, c in stats.items()]))
+    rows = cut_lineage(rows.select("_label", *[c.alias(n) for n, c in stats.items()]).repartition(TRAINING_PARTITIONS))
     counts = {r[0]: r[1] for r in rows.groupBy("_label").count().collect()}
     total = sum(counts.values())
     if len(counts) < 2:
