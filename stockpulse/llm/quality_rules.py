@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -32,26 +33,36 @@ THRESHOLD = 0.7
 _BRANCH = re.compile(r"^( *)(?:If|Else) \(feature (\d+) (<=|>) ([-\d.eE]+)\)")
 
 
-def statistics(text: Column) -> dict[str, Column]:
-    """Numbers that describe how a text is written, most of them per word or character.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is read."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def statistics(text: Column) -> Column:
+    """Numbers that describe how a text is written, most of them per word or character, as a struct.
 
     A null text counts as empty; an empty text has zero in all of them."""
     t = F.coalesce(text, F.lit(""))
-    chars = F.length(t).cast("double")
-    n = F.regexp_count(t, F.lit(r"\S+")).cast("double")
     per = lambda count, of: F.when(of > 0, count / of).otherwise(0.0)
     kept = lambda pattern: F.length(F.regexp_replace(t, pattern, "")).cast("double")
-    return {
-        "log_words": F.log1p(n),
-        "word_length": per(chars, n),
-        "upper": per(kept(r"[^\p{Lu}]+"), chars),
-        "symbols": per(kept(r"[\p{L}\p{N}\s.,]+"), chars),
-        "digits": per(kept(r"[^\p{Nd}]+"), chars),
-        "full_stops": per(F.regexp_count(t, F.lit(r"[.,]")).cast("double"), n),
-        "bare_symbols": per(F.regexp_count(t, F.lit(r"(?<!\S)[^\p{L}\p{N}\s]+(?!\S)")).cast("double"), n),
-        "repeats": per(F.regexp_count(t, F.lit(r"(?<!\S)(\S+)(?= \1(?!\S))")).cast("double"), n),
-        "distinct": per(F.size(F.array_distinct(F.split(t, r"\s+"))).cast("double"), F.sqrt(n)),
-    }
+    count = lambda pattern: F.regexp_count(t, F.lit(pattern)).cast("double")
+
+    def measure(size: Column) -> Column:
+        n, chars = size["words"], size["chars"]
+        values = {
+            "log_words": F.log1p(n),
+            "word_length": per(chars, n),
+            "upper": per(kept(r"[^\p{Lu}]+"), chars),
+            "symbols": per(kept(r"[\p{L}\p{N}\s.,]+"), chars),
+            "digits": per(kept(r"[^\p{Nd}]+"), chars),
+            "full_stops": per(count(r"[.,]"), n),
+            "bare_symbols": per(count(r"(?<!\S)[^\p{L}\p{N}\s]+(?!\S)"), n),
+            "repeats": per(count(r"(?<!\S)(\S+)(?= \1(?!\S))"), n),
+            "distinct": per(F.size(F.array_distinct(F.split(t, r"\s+"))).cast("double"), F.sqrt(n)),
+        }
+        return F.struct(*[v.alias(name) for name, v in values.items()])
+
+    return _once(F.struct(count(r"\S+").alias("words"), F.length(t).cast("double").alias("chars")), measure)
 
 
 @dataclass(frozen=True)
@@ -80,16 +91,13 @@ class RuleEnsemble:
 
     def score(self, text: Column) -> Column:
         """Probability, from 0 to 1, that a text is good."""
-        # The lambda binds the statistics once, however many rules read them.
-        stats = F.array(F.struct(*[c.alias(n) for n, c in statistics(text).items()]))
-
         def weigh(s: Column) -> Column:
             total = F.lit(self.intercept)
             for rule in self.rules:
                 total = total + F.when(rule.holds(s.getField), rule.weight).otherwise(0.0)
             return 1.0 / (1.0 + F.exp(-total))
 
-        return F.element_at(F.transform(stats, weigh), 1)
+        return _once(statistics(text), weigh)
 
 
 def tree_rules(tree: str, names: list[str]) -> set[tuple[tuple[str, bool, float], ...]]:
@@ -122,11 +130,11 @@ def fit_rules(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
     if distinct > 4 * max_rows:
         known = known.where(F.pmod(order, F.lit(1_000_000_007)) < int(2 * max_rows / distinct * 1_000_000_007))
     known = cut_lineage(known.dropDuplicates([key]).orderBy(order, key).limit(max_rows))
-    stats = statistics(F.col("_text"))
-    names = list(stats)
     # The labelled keys are few by their bound, so only their texts leave the scan.
     rows = docs.select(F.col(key), F.col(text).alias("_text")).join(F.broadcast(known), key)
-    rows = cut_lineage(rows.select("_label", *[c.alias(n) for n, c in stats.items()]).repartition(TRAINING_PARTITIONS))
+    rows = rows.select("_label", statistics(F.col("_text")).alias("_stats")).select("_label", "_stats.*")
+    rows = cut_lineage(rows.repartition(TRAINING_PARTITIONS))
+    names = rows.columns[1:]
     counts = {r[0]: r[1] for r in rows.groupBy("_label").count().collect()}
     total = sum(counts.values())
     if len(counts) < 2:
