@@ -57,6 +57,8 @@ def cardinalities(df: DataFrame, cols: list[str], approx: bool = False) -> DataF
         aggs = [F.round(F.hll_sketch_estimate(F.hll_sketch_agg(c, 14))).cast("bigint").alias(c)
                 for c in cols]
     else:
+        # Counting several columns expands every row, so only distinct combinations get there.
+        df = df.select(*cols).distinct()
         aggs = [F.count_distinct(c).alias(c) for c in cols]
     return df.agg(*aggs).unpivot([], cols, "column_name", "distinct_values")
 
@@ -79,9 +81,11 @@ def date_coverage(profiled: DataFrame, by: str = "product_code") -> DataFrame:
 
 
 def single_day_orders(profiled: DataFrame) -> DataFrame:
-    """All profiled lines of products whose dated lines share one day."""
+    """All profiled lines of products whose dated lines share one day.
+
+    Such products are usually few; the lines then stay where they are."""
     one_day = date_coverage(profiled).filter(F.col("days") == 0).select("product_code")
-    return profiled.join(one_day, "product_code", "left_semi")
+    return with_groups(profiled, one_day, "product_code")
 
 
 def describe(df: DataFrame, col: str) -> DataFrame:
@@ -227,8 +231,10 @@ def monthly_trend(profiled: DataFrame, by: str | None = "warehouse", all_label:
     if by is None:
         return dated.groupBy("period").agg(F.sum("quantity").alias("demand")).select(
             "period", F.year("period").alias("year"), F.month("period").alias("month"), "demand")
-    agg = dated.groupingSets([[by, "period"], ["period"]], by, "period").agg(
-        F.sum("quantity").alias("demand"), F.grouping(by).alias("_g"))
+    # Grouping sets double their input, so they get the monthly totals, not the lines.
+    monthly = dated.groupBy(by, "period").agg(F.sum("quantity").alias("demand"))
+    agg = monthly.groupingSets([[by, "period"], ["period"]], by, "period").agg(
+        F.sum("demand").alias("demand"), F.grouping(by).alias("_g"))
     return agg.select(
         F.when(F.col("_g") == 1, F.lit(all_label)).otherwise(F.col(by)).alias(by),
         "period", F.year("period").alias("year"), F.month("period").alias("month"), "demand")
