@@ -1,16 +1,23 @@
 """Line dedup by log templates: drop lines whose template recurs across documents.
 
 Lines descend a tree of fixed depth: by their number of tokens, then by their leading tokens.
-Tokens with digits are variable fields from the start. In a leaf, a line takes part in several templates: its
+Tokens with digits are variable fields from the start. Only leaves with lines of several documents
+are looked at further. There, a line takes part in several templates: its
 tokens as they are, and its tokens with one fifth of the rest generalised to a variable
 field. Two lines of a leaf that agree but for such a field share a template, so each
 template is one key, and counting documents for each key replaces comparing lines.
+
+Long lines may differ in any places. Each is compared with the earliest line that has the same
+few tokens in the same place, for several places, and recurs if enough of their tokens are equal.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
+from zlib import crc32
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
@@ -24,24 +31,62 @@ LEADING = 3
 FIELDS = 5
 #: Lines of fewer tokens are too common in ordinary prose to be templates.
 MIN_TOKENS = 4
+#: From so many tokens after the leading ones, lines are also compared token by token.
+LONG = 20
+#: Share of the constant tokens that two long lines of one template have in common.
+SIMILAR = 0.7
+#: Places where long lines are looked up, and the tokens read at each.
+PLACES, RUN = 8, 4
+
+_DIGIT = re.compile(r"\d")
+#: Bytes of a token's code, and the code of a variable field.
+_WIDTH, _FIELD = 4, 0
+
+
+def token_codes(line: str) -> bytes:
+    """A code of four bytes for each token of a line; empty for short lines."""
+    tokens = line.split()
+    if len(tokens) < MIN_TOKENS:
+        return b""
+    numbers = _DIGIT.search(line) is not None
+    return array("I", [_FIELD if numbers and _DIGIT.search(t) else crc32(t.encode("utf-8", "replace")) for t in tokens]).tobytes()
+
 
-_VARIABLE = re.compile(r"[^\s\d]*\d\S*")
+def _key(codes: bytes, n: int, kind: int) -> int:
+    h = xxhash.xxh3_64_intdigest(b"%d %d " % (n, kind) + codes)
+    return h - (h >> 63 << 64)
+
+
+def _template_keys(codes: bytes) -> list[int]:
+    n = len(codes) // _WIDTH
+    if not n:
+        return []
+    keys = [_key(codes, n, 0)]
+    if (rest := n - LEADING) >= 2 * FIELDS:  # else a field would be most of what tells lines apart
+        cuts = [(LEADING + rest * i // FIELDS) * _WIDTH for i in range(FIELDS + 1)]
+        keys += [_key(codes[:a] + codes[b:], n, i) for i, (a, b) in enumerate(zip(cuts, cuts[1:]), 1)]
+    return keys
 
 
 def template_keys(line: str) -> list[int]:
     """Keys of the templates of a line, as signed 64-bit numbers; none for short lines."""
-    tokens = (_VARIABLE.sub("<*>", line) if not line.isalpha() else line).split()
-    n = len(tokens)
-    if n < MIN_TOKENS:
+    return _template_keys(token_codes(line))
+
+
+def _place_keys(codes: bytes) -> list[int]:
+    """Keys under which a long line finds lines of its leaf to be compared with."""
+    n = len(codes) // _WIDTH
+    if n - LEADING < LONG:
         return []
-    leaf = f"{n} {' '.join(tokens[:LEADING])}"
-    rest = tokens[LEADING:]
-    cuts = [len(rest) * i // FIELDS for i in range(FIELDS + 1)]
-    fields = [" ".join(rest[a:b]) for a, b in zip(cuts, cuts[1:])]
-    keys = ["\x00".join([leaf, *fields])]
-    if len(rest) >= 2 * FIELDS:  # else a field would be most of what tells lines apart
-        keys += ["\x00".join([leaf, *fields[:i], "<*>", *fields[i + 1 :]]) for i in range(FIELDS)]
-    return [(h := xxhash.xxh3_64_intdigest(k)) - (h >> 63 << 64) for k in keys]
+    starts = [LEADING + (n - LEADING - RUN) * i // (PLACES - 1) for i in range(PLACES)]
+    return [_key(codes[: LEADING * _WIDTH] + codes[s * _WIDTH : (s + RUN) * _WIDTH], n, -1 - i) for i, s in enumerate(starts)]
+
+
+def similar(a: bytes, b: bytes) -> bool:
+    """Whether two lines of equal length, as token codes, have enough constant tokens in common."""
+    x, y = np.frombuffer(a, "u4"), np.frombuffer(b, "u4")
+    constant = (x != _FIELD) | (y != _FIELD)
+    return int((constant & (x == y)).sum()) >= SIMILAR * int(constant.sum())
 
 
 def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -52,21 +97,46 @@ def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     make others recur; rows that agree in their key count as one document.
     """
 
-    @F.pandas_udf("array<struct<line: int, template: long>>")
-    def line_templates(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"line": i, "template": k} for i, line in enumerate((t or "").split("\n")) for k in template_keys(line)]
+    @F.pandas_udf("array<struct<line: int, codes: binary>>")
+    def coded_lines(texts: pd.Series) -> pd.Series:
+        return pd.Series([[{"line": i, "codes": c} for i, line in enumerate((t or "").split("\n")) if (c := token_codes(line))]
                           for t in texts], dtype=object)
 
-    lines = cut_lineage(
+    @F.pandas_udf("array<long>")
+    def templates(codes: pd.Series) -> pd.Series:
+        return pd.Series([_template_keys(c) for c in codes], dtype=object)
+
+    @F.pandas_udf("array<long>")
+    def places(codes: pd.Series) -> pd.Series:
+        return pd.Series([_place_keys(c) for c in codes], dtype=object)
+
+    @F.pandas_udf("boolean")
+    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([similar(x, y) for x, y in zip(a, b)], dtype=bool)
+
+    def shared(rows: DataFrame, by: str) -> DataFrame:
+        return rows.groupBy(by).agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last")
+
+    # The codes of all lines are not stored: they are made once to find the shared leaves and once for the lines in them.
+    coded = (
         docs.where(F.col(key).isNotNull())
-        .select(F.col(key).alias("doc"), F.explode(line_templates(F.col(text))).alias("l"))
-        .select("doc", "l.line", "l.template")
-    )
-    recurring = cut_lineage(lines.groupBy("template").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last"))
-    return (
-        lines.join(recurring, "template").where("doc > first")
-        .groupBy(F.col("doc").alias(key)).agg(F.array_sort(F.collect_set("line")).alias("lines"))
+        .select(F.col(key).alias("doc"), F.explode(coded_lines(F.col(text))).alias("l"))
+        .select("doc", "l.line", "l.codes", F.xxhash64(F.length("l.codes"), F.substring("l.codes", 1, LEADING * _WIDTH)).alias("leaf"))
     )
+    leaves = cut_lineage(shared(coded, "leaf").select("leaf"))
+    lines = cut_lineage(coded.join(leaves, "leaf", "left_semi").drop("leaf"))
+
+    keyed = lines.select("doc", "line", F.explode(templates("codes")).alias("template"))
+    same = cut_lineage(keyed.join(shared(keyed, "template"), "template").where("doc > first").select("doc", "line").distinct())
+
+    # Only lines without an earlier copy are compared, so a line that stands everywhere is compared once.
+    long = lines.where(F.length("codes") >= (LEADING + LONG) * _WIDTH).join(same, ["doc", "line"], "left_anti")
+    placed = cut_lineage(long.select("doc", "line", F.explode(places("codes")).alias("place")))
+    earliest = placed.groupBy("place").agg(F.min(F.struct("doc", "line")).alias("e"), F.max("doc").alias("last")).where("e.doc < last")
+    pairs = placed.join(earliest, "place").where("doc > e.doc").select("doc", "line", F.col("e.doc").alias("doc0"), F.col("e.line").alias("line0")).distinct()
+    codes0 = lines.select(F.col("doc").alias("doc0"), F.col("line").alias("line0"), F.col("codes").alias("codes0"))
+    close = pairs.join(lines, ["doc", "line"]).join(codes0, ["doc0", "line0"]).where(alike("codes", "codes0")).select("doc", "line")
+    return same.unionByName(close).groupBy(F.col("doc").alias(key)).agg(F.array_sort(F.collect_set("line")).alias("lines"))
 
 
 def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", into: str = "dropped_lines") -> DataFrame:

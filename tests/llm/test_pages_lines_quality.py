@@ -68,6 +68,15 @@ def test_templates_need_equal_length_and_leading_tokens():
     assert keys("") == keys("one two three") == set()
 
 
+def test_long_lines_may_differ_in_several_places(spark):
+    # Lines of made-up words; the second differs from the first in five places, the third in most.
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(60)]
+    changed = lambda at: " ".join("other" if i in at else w for i, w in enumerate(words))
+    texts = [changed(()), "own\n" + changed((5, 17, 29, 41, 58)), changed(range(3, 60, 2))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()} == {0: texts[0], 1: "own", 2: texts[2]}
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet").where("quality is not null")
