@@ -1,7 +1,8 @@
 """Line dedup by log templates: drop lines whose template recurs across documents.
 
 Lines descend a tree of fixed depth: by their number of tokens, then by their leading tokens.
-Tokens with digits are variable fields from the start. Only leaves with lines of several documents
+Tokens with digits are variable fields from the start, if the line has enough words besides; rows of
+numbers recur only as they are. Only leaves with lines of several documents
 are looked at further. There, a line takes part in several templates: its
 tokens as they are, and its tokens with one fifth of the rest generalised to a variable
 field. Two lines of a leaf that agree but for such a field share a template, so each
@@ -31,6 +32,8 @@ LEADING = 3
 FIELDS = 5
 #: Lines of fewer tokens are too common in ordinary prose to be templates.
 MIN_TOKENS = 4
+#: Different words for each other token that a template needs; with fewer, its numbers are what the line says.
+WORDS = 1.5
 #: From so many tokens after the leading ones, lines are also compared token by token.
 LONG = 20
 #: Share of the constant tokens that two long lines of one template have in common.
@@ -38,33 +41,63 @@ SIMILAR = 0.7
 #: Places where long lines are looked up, and the tokens read at each.
 PLACES, RUN = 8, 4
 
-_DIGIT = re.compile(r"\d")
-#: Bytes of a token's code, and the code of a variable field.
-_WIDTH, _FIELD = 4, 0
+_DIGIT, _LETTER = re.compile(r"\d"), re.compile(r"[^\W\d_]")
+#: The code of a variable field.
+_FIELD = 0
+#: Array types of token codes. Two bytes do for long lines, which match if a token differs.
+_SHORT_LINE, _LONG_LINE = "I", "H"
 
 
-def token_codes(line: str) -> bytes:
-    """A code of four bytes for each token of a line; empty for short lines."""
+def token_codes(line: str) -> array:
+    """A code for each token of a line; empty for short lines.
+
+    A line of numbers with few words gets a digest of its exact tokens, which reads as a line of
+    four tokens and so has no variable field.
+    """
     tokens = line.split()
     if len(tokens) < MIN_TOKENS:
-        return b""
+        return array(_SHORT_LINE)
     numbers = _DIGIT.search(line) is not None
-    return array("I", [_FIELD if numbers and _DIGIT.search(t) else crc32(t.encode("utf-8", "replace")) for t in tokens]).tobytes()
+    if numbers:
+        words = [t for t in tokens if _LETTER.search(t) and not _DIGIT.search(t)]
+        if len(set(words)) < WORDS * (len(tokens) - len(words)):
+            return array(_SHORT_LINE, xxhash.xxh3_128_digest(" ".join(tokens).encode("utf-8", "replace")))
+    kind, mask = (_LONG_LINE, 0xFFFF) if len(tokens) >= LEADING + LONG else (_SHORT_LINE, 0xFFFFFFFF)
+    return array(kind, [_FIELD if numbers and _DIGIT.search(t) else crc32(t.encode("utf-8", "replace")) & mask or 1 for t in tokens])
+
+
+def _pack(codes: array) -> bytes:
+    return codes.typecode.encode() + codes.tobytes()
+
 
+def _unpack(packed: bytes) -> array:
+    return array(chr(packed[0]), packed[1:])
 
-def _key(codes: bytes, n: int, kind: int) -> int:
-    h = xxhash.xxh3_64_intdigest(b"%d %d " % (n, kind) + codes)
+
+def _key(codes: array, n: int, kind: int) -> int:
+    h = xxhash.xxh3_64_intdigest(b"%d %d " % (n, kind) + codes.tobytes())
     return h - (h >> 63 << 64)
 
 
-def _template_keys(codes: bytes) -> list[int]:
-    n = len(codes) // _WIDTH
+def _leaf(codes: array) -> int:
+    return _key(codes[:LEADING], len(codes), 0)
+
+
+def _has_words(codes: array) -> bool:
+    """Whether enough constant tokens stand beside the variable fields."""
+    fields = codes.count(_FIELD)
+    return not fields or len(set(codes)) - 1 >= WORDS * fields
+
+
+def _template_keys(codes: array) -> list[int]:
+    n = len(codes)
     if not n:
         return []
     keys = [_key(codes, n, 0)]
     if (rest := n - LEADING) >= 2 * FIELDS:  # else a field would be most of what tells lines apart
-        cuts = [(LEADING + rest * i // FIELDS) * _WIDTH for i in range(FIELDS + 1)]
-        keys += [_key(codes[:a] + codes[b:], n, i) for i, (a, b) in enumerate(zip(cuts, cuts[1:]), 1)]
+        cuts = [LEADING + rest * i // FIELDS for i in range(FIELDS + 1)]
+        left = [codes[:a] + codes[b:] for a, b in zip(cuts, cuts[1:])]
+        keys += [_key(c, n, i) for i, c in enumerate(left, 1) if _has_words(c)]
     return keys
 
 
@@ -73,18 +106,18 @@ def template_keys(line: str) -> list[int]:
     return _template_keys(token_codes(line))
 
 
-def _place_keys(codes: bytes) -> list[int]:
+def _place_keys(codes: array) -> list[int]:
     """Keys under which a long line finds lines of its leaf to be compared with."""
-    n = len(codes) // _WIDTH
+    n = len(codes)
     if n - LEADING < LONG:
         return []
     starts = [LEADING + (n - LEADING - RUN) * i // (PLACES - 1) for i in range(PLACES)]
-    return [_key(codes[: LEADING * _WIDTH] + codes[s * _WIDTH : (s + RUN) * _WIDTH], n, -1 - i) for i, s in enumerate(starts)]
+    return [_key(codes[:LEADING] + codes[s : s + RUN], n, -1 - i) for i, s in enumerate(starts)]
 
 
-def similar(a: bytes, b: bytes) -> bool:
+def similar(a: array, b: array) -> bool:
     """Whether two lines of equal length, as token codes, have enough constant tokens in common."""
-    x, y = np.frombuffer(a, "u4"), np.frombuffer(b, "u4")
+    x, y = np.asarray(a), np.asarray(b)
     constant = (x != _FIELD) | (y != _FIELD)
     return int((constant & (x == y)).sum()) >= SIMILAR * int(constant.sum())
 
@@ -97,22 +130,22 @@ def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     make others recur; rows that agree in their key count as one document.
     """
 
-    @F.pandas_udf("array<struct<line: int, codes: binary>>")
+    @F.pandas_udf("array<struct<line: int, leaf: long, codes: binary>>")
     def coded_lines(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"line": i, "codes": c} for i, line in enumerate((t or "").split("\n")) if (c := token_codes(line))]
+        return pd.Series([[{"line": i, "leaf": _leaf(c), "codes": _pack(c)} for i, line in enumerate((t or "").split("\n")) if (c := token_codes(line))]
                           for t in texts], dtype=object)
 
     @F.pandas_udf("array<long>")
     def templates(codes: pd.Series) -> pd.Series:
-        return pd.Series([_template_keys(c) for c in codes], dtype=object)
+        return pd.Series([_template_keys(_unpack(c)) for c in codes], dtype=object)
 
     @F.pandas_udf("array<long>")
     def places(codes: pd.Series) -> pd.Series:
-        return pd.Series([_place_keys(c) for c in codes], dtype=object)
+        return pd.Series([_place_keys(_unpack(c)) for c in codes], dtype=object)
 
     @F.pandas_udf("boolean")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([similar(x, y) for x, y in zip(a, b)], dtype=bool)
+        return pd.Series([similar(_unpack(x), _unpack(y)) for x, y in zip(a, b)], dtype=bool)
 
     def shared(rows: DataFrame, by: str) -> DataFrame:
         return rows.groupBy(by).agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last")
@@ -121,18 +154,18 @@ def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     coded = (
         docs.where(F.col(key).isNotNull())
         .select(F.col(key).alias("doc"), F.explode(coded_lines(F.col(text))).alias("l"))
-        .select("doc", "l.line", "l.codes", F.xxhash64(F.length("l.codes"), F.substring("l.codes", 1, LEADING * _WIDTH)).alias("leaf"))
+        .select("doc", "l.line", "l.leaf", "l.codes")
     )
     leaves = cut_lineage(shared(coded, "leaf").select("leaf"))
     lines = cut_lineage(coded.join(leaves, "leaf", "left_semi").drop("leaf"))
 
     keyed = lines.select("doc", "line", F.explode(templates("codes")).alias("template"))
-    same = cut_lineage(keyed.join(shared(keyed, "template"), "template").where("doc > first").select("doc", "line").distinct())
+    same = cut_lineage(keyed.join(cut_lineage(shared(keyed, "template")), "template").where("doc > first").select("doc", "line").distinct())
 
     # Only lines without an earlier copy are compared, so a line that stands everywhere is compared once.
-    long = lines.where(F.length("codes") >= (LEADING + LONG) * _WIDTH).join(same, ["doc", "line"], "left_anti")
+    long = lines.where(F.startswith("codes", F.lit(_LONG_LINE.encode()))).join(same, ["doc", "line"], "left_anti")
     placed = cut_lineage(long.select("doc", "line", F.explode(places("codes")).alias("place")))
-    earliest = placed.groupBy("place").agg(F.min(F.struct("doc", "line")).alias("e"), F.max("doc").alias("last")).where("e.doc < last")
+    earliest = cut_lineage(placed.groupBy("place").agg(F.min(F.struct("doc", "line")).alias("e"), F.max("doc").alias("last")).where("e.doc < last"))
     pairs = placed.join(earliest, "place").where("doc > e.doc").select("doc", "line", F.col("e.doc").alias("doc0"), F.col("e.line").alias("line0")).distinct()
     codes0 = lines.select(F.col("doc").alias("doc0"), F.col("line").alias("line0"), F.col("codes").alias("codes0"))
     close = pairs.join(lines, ["doc", "line"]).join(codes0, ["doc0", "line0"]).where(alike("codes", "codes0")).select("doc", "line")

@@ -77,6 +77,14 @@ def test_long_lines_may_differ_in_several_places(spark):
     assert {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()} == {0: texts[0], 1: "own", 2: texts[2]}
 
 
+def test_rows_of_numbers_recur_only_as_they_are(spark):
+    # Made-up rows of number tables.
+    rows = ["10 20 30 40 50", "11 21 31 41 51", "| 1 | 2 | 3 |", "| 4 | 5 | 6 |", "12 kg 13 kg 14 kg", "15 kg 16 kg 17 kg",
+            "Sales in the north 1 2 3 4 5 6 7 8 9", "Sales in the north 9 8 7 6 5 4 3 2 1", "10 20 30 40 50"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()} == dict(enumerate([*rows[:-1], ""]))
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet").where("quality is not null")
