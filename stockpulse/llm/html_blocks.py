@@ -52,7 +52,6 @@ class Block:
     text: str
     linked: int = 0
     inside: bool = False
-    furniture: bool = False
 
 
 @dataclass
@@ -66,24 +65,32 @@ class _Open:
 
 @dataclass
 class _Reader:
+    furniture: bool = True
     blocks: list[Block] = field(default_factory=list)
     stack: list[_Open] = field(default_factory=lambda: [_Open("")])
     text: list[str] = field(default_factory=list)
     linked: int = 0
     of: _Open | None = None
+    gap: bool = False
 
     def flush(self) -> None:
         if self.text:
             if words := " ".join("".join(self.text).split()):
-                self.blocks.append(Block(words, self.linked, self.of.inside, self.of.furniture))
+                self.blocks.append(Block(words, self.linked, self.of.inside))
             self.text, self.linked = [], 0
+        self.gap = False
 
     def add(self, raw: str) -> None:
         top = self.stack[-1]
-        if raw and not top.silent:
+        if top.furniture and not self.furniture:
+            self.gap = self.gap or bool(raw)
+        elif raw and not top.silent:
             if not self.text:
                 self.of = top
             plain = html.unescape(raw) if "&" in raw else raw
+            if self.gap and self.text and self.text[-1][-1:].isalnum() and plain[:1].isalnum():
+                self.text.append(" ")  # words on both sides of what was left out stay apart
+            self.gap = False
             self.text.append(plain)
             if top.link:
                 self.linked += len(" ".join(plain.split()))
@@ -145,12 +152,15 @@ def _is_furniture(name: str, attributes: str, inside: bool) -> bool:
     )
 
 
-def read_blocks(page: str | None) -> list[Block]:
+def read_blocks(page: str | None, furniture: bool = True) -> list[Block]:
     """All visible blocks of a page, character references decoded, white space single.
 
+    Without ``furniture``, text in elements of page furniture is left out, also where such an
+    element is a part of a block.
+
     Null and empty pages have no blocks. Missing, stray and crossed end tags are tolerated.
     """
-    reader, at, page = _Reader(), 0, page or ""
+    reader, at, page = _Reader(furniture), 0, page or ""
     while True:
         tag = _TAG.search(page, at)
         reader.add(page[at : tag.start() if tag else len(page)])

@@ -36,7 +36,7 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 def first_pass(block: Block) -> bool | None:
     """True: content. False: not content. None: left to its neighbours."""
-    if block.furniture or block.linked > MAX_LINK_DENSITY * len(block.text):
+    if block.linked > MAX_LINK_DENSITY * len(block.text):
         return False
     found = _WORD.findall(block.text.lower())
     if len(found) < MIN_WORDS:
@@ -69,7 +69,7 @@ def main_text(page: str | None) -> str:
 
     A page with an ``article`` or ``main`` element has its text there; in other pages all
     blocks outside the page furniture count."""
-    blocks = [b for b in read_blocks(page) if not b.furniture]
+    blocks = read_blocks(page, furniture=False)
     inside = [b for b in blocks if b.inside]
     blocks, edge = (inside, True) if inside else (blocks, None)
     return "\n\n".join(b.text for b, keep in zip(blocks, second_pass([first_pass(b) for b in blocks], edge)) if keep)

@@ -30,6 +30,14 @@ def test_odd_pages(page, text):
     assert main_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("page,text", [
+    ('<p><span class="notice">Note</span> long article text</p>', "long article text"), ('<p>one<b class="ad">Buy</b>two</p>', "one two"),
+    ('<table><tr><td class="share">Share<td>a<td>b</table>', "a b"), ('<p class="ad"><b>Buy</b> it</p><p>x', "x"), ('<span class="ad"><p>Buy</p></span><p>x', "x"),
+])
+def test_furniture_inside_a_block(page, text):
+    assert main_text.main_text(page) == text
+
+
 def test_second_pass():
     assert main_text.second_pass([None, True, None, False, None, False, None]) == [True, True, True, False, False, False, False]
     assert main_text.second_pass([None, False, None], True) == [True, False, True]
