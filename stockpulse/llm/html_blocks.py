@@ -28,7 +28,7 @@ INLINE = frozenset(
     "strike strong sub sup td th time tt u var wbr".split()
 )
 #: Elements of page furniture.
-FURNITURE = frozenset("aside button dialog fieldset footer form head menu nav select textarea".split())
+FURNITURE = frozenset("aside button dialog fieldset footer head menu nav select textarea".split())
 #: Roles of page furniture.
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
 #: Words in a class or id that mark page furniture.
@@ -47,11 +47,12 @@ _HOLDERS = frozenset("article aside blockquote body div dl footer form header ma
 
 @dataclass
 class Block:
-    """One block: its text, the characters inside links, and whether it stands in an article."""
+    """One block: its text, the characters inside links, and whether it stands in an article or a form."""
 
     text: str
     linked: int = 0
     inside: bool = False
+    form: bool = False
 
 
 @dataclass
@@ -61,6 +62,7 @@ class _Open:
     furniture: bool = False
     inside: bool = False
     link: bool = False
+    form: bool = False
 
 
 @dataclass
@@ -76,7 +78,7 @@ class _Reader:
     def flush(self) -> None:
         if self.text:
             if words := " ".join("".join(self.text).split()):
-                self.blocks.append(Block(words, self.linked, self.of.inside))
+                self.blocks.append(Block(words, self.linked, self.of.inside, self.of.form))
             self.text, self.linked = [], 0
         self.gap = False
 
@@ -115,6 +117,7 @@ class _Reader:
         self.stack.append(_Open(
             name, up.silent or name in SILENT, up.furniture or _is_furniture(name, attributes, up.inside),
             up.inside or name in ("article", "main"), up.link or name == "a",
+            (up.form or name == "form") and name not in ("article", "main"),
         ))
 
     def end_open(self, names: tuple[str, ...]) -> None:
@@ -144,7 +147,7 @@ def _is_furniture(name: str, attributes: str, inside: bool) -> bool:
     found = {k.lower(): html.unescape(v.strip("\"'")).lower() for k, v in _ATTRIBUTE.findall(attributes)}
     marks = f"{found.get('class', '')} {found.get('id', '')}"
     return (
-        found.get("role") in FURNITURE_ROLES
+        found.get("role") in FURNITURE_ROLES and found["role"] != name
         or found.get("aria-hidden") == "true"
         or re.search(r"(?:^|\s)hidden(?:\s|=|/|$)", attributes) is not None
         or "display:none" in found.get("style", "").replace(" ", "")

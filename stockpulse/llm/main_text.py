@@ -68,8 +68,12 @@ def main_text(page: str | None) -> str:
     """The article's blocks, joined by an empty line; '' if there are none.
 
     A page with an ``article`` or ``main`` element has its text there; in other pages all
-    blocks outside the page furniture count."""
+    blocks outside the page furniture count. Forms are furniture too, unless an article stands in
+    one or all prose of the page does."""
     blocks = read_blocks(page, furniture=False)
+    outside = [b for b in blocks if not b.form]
+    if outside or not any(map(first_pass, blocks)):
+        blocks = outside
     inside = [b for b in blocks if b.inside]
     blocks, edge = (inside, True) if inside else (blocks, None)
     return "\n\n".join(b.text for b, keep in zip(blocks, second_pass([first_pass(b) for b in blocks], edge)) if keep)

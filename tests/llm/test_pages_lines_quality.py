@@ -38,6 +38,15 @@ def test_furniture_inside_a_block(page, text):
     assert main_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("page,text", [
+    ('<form role="form"><nav>Home</nav><article><p>Text</p><form><p>Sign up</form></article></form>', "Text"), ("<form><main>Text</main><p>Send</p></form>", "Text"),
+    ("<form><div>This is the text of a page that has all of it in a form.</div></form>", "This is the text of a page that has all of it in a form."),
+    ("<form><p>Your name</p></form>", ""), ("<p>Text</p><form><p>This is what you get if you sign up for all of the news.</p></form>", "Text"),
+])
+def test_pages_in_a_form(page, text):
+    assert main_text.main_text(page) == text
+
+
 def test_second_pass():
     assert main_text.second_pass([None, True, None, False, None, False, None]) == [True, True, True, False, False, False, False]
     assert main_text.second_pass([None, False, None], True) == [True, False, True]
