@@ -44,9 +44,10 @@ class DemandConfig:
     patience: int = 50
     # Longest lead time, in months, whose accuracy is measured.
     horizons: int = 6
-    # Random search budget: trials, rounds per trial, trials fitted at once.
-    tuning_trials: int = 12
-    tuning_rounds: int = 30
+    # Random search budget: trials, rounds per trial (None: as many as early
+    # stopping finds best for the default parameters), trials fitted at once.
+    tuning_trials: int = 50
+    tuning_rounds: int | None = None
     tuning_parallelism: int = 4
     # Croston smoothing constants searched: 0, 0.05, ..., 1.
     croston_alpha_steps: int = 20

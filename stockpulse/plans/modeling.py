@@ -131,13 +131,17 @@ def method_improvement(spark: SparkSession, data_dir: str, cfg: DemandConfig = D
         evaluate.relative_gain(F.col("baseline_mae"), F.col("model_mae")).alias("improvement"))
 
 
-def select_boosting_rounds(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Validation error per boosting round on the first fold, with the best round."""
-    rows = validation_rows(spark, data_dir, cfg)
+def _early_stopped(spark, data_dir, cfg, rows: DataFrame) -> tuple[list[float], int]:
+    """Validation curve of the default parameters on the first fold, and its best round."""
     train = rows_to_train(rows, cfg.train_cutoff)
-    curve, best = gbm.select_rounds(
+    return gbm.select_rounds(
         lambda r: stored_fit(spark, data_dir, "validation", train, cfg, r)[0],
         _first_fold_rows(spark, data_dir, rows), cfg)
+
+
+def select_boosting_rounds(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Validation error per boosting round on the first fold, with the best round."""
+    curve, best = _early_stopped(spark, data_dir, cfg, validation_rows(spark, data_dir, cfg))
     data = [(i + 1, float(v), i + 1 == best) for i, v in enumerate(curve)]
     return spark.createDataFrame(data, "round int, rmse_log double, best boolean")
 
@@ -150,8 +154,8 @@ def _fold_rmse(model, folds_rows) -> DataFrame:
 
 def tune_forecast_model(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
                         trials: int | None = None, rounds: int | None = None) -> DataFrame:
-    """Seeded random search at a fixed round count; each trial's mean per-fold
-    RMSE in demand units on the validation folds.
+    """Seeded random search at a fixed round count, by default the early-stopped
+    one of the default parameters; each trial's mean per-fold RMSE in demand units on the validation folds.
 
     Trials are independent Spark jobs, submitted from a few driver threads at
     once (as Spark ML's own ``parallelism`` setting does), so small fits share
@@ -159,7 +163,7 @@ def tune_forecast_model(spark: SparkSession, data_dir: str, cfg: DemandConfig =
     rows = validation_rows(spark, data_dir, cfg)
     train = cut_lineage(rows_to_train(rows, cfg.train_cutoff).select(*cfg.feature_columns, "label"))
     fold_rows = cut_lineage(_fold_rows(spark, data_dir, cfg, rows))
-    rounds = rounds or cfg.tuning_rounds
+    rounds = rounds or cfg.tuning_rounds or _early_stopped(spark, data_dir, cfg, rows)[1]
 
     def run(trial: tuple[int, dict]) -> tuple:
         i, params = trial

@@ -140,3 +140,10 @@ def test_search_and_early_stopping(spark, small_dir):
     assert sorted((r.model, r.fold) for r in compared) == sorted((m, r.fold) for m in ("default", "tuned") for r in compared if r.model == "tuned")
     gate = modeling.deployment_gate(spark, small_dir, CFG).first()
     assert gate.passed == (gate.mae <= gate.threshold)
+
+
+def test_search_runs_at_the_early_stopped_round_count(spark, small_dir):
+    assert DEFAULT_CONFIG.tuning_trials == 50 and DEFAULT_CONFIG.tuning_rounds is None
+    cfg = dataclasses.replace(CFG, tuning_rounds=None)
+    best = modeling.select_boosting_rounds(spark, small_dir, cfg).where("best").first()["round"]
+    assert [r.rounds for r in modeling.tune_forecast_model(spark, small_dir, cfg).collect()] == [best] * 2
