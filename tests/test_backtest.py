@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_matches_sql
+from comparison import assert_matches_sql
 from stockpulse.plans import backtest
 
 CASES = [

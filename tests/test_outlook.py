@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql
+from comparison import assert_matches_sql
 from stockpulse.config import DEFAULT_CONFIG
 from stockpulse.operators import features
 from stockpulse.plans import common, demand, modeling, monitoring, outlook, serving

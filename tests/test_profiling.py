@@ -4,7 +4,7 @@ their exact counterparts within the stated error."""
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql
+from comparison import assert_matches_sql
 from stockpulse.plans import demand, profiling
 
 CASES = [

@@ -4,7 +4,7 @@ features never look at the row they describe or later rows."""
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_match
+from comparison import rows_match
 from stockpulse.operators import features, prepare, segment
 
 FEATURE_COLS = ["demand_lag1", "demand_lag2", "demand_lag3", "demand_lag6", "demand_lag12",

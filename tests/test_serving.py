@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql
+from comparison import assert_matches_sql
 from stockpulse.operators import scoring
 from stockpulse.plans import serving
 from stockpulse.sources import prediction_log

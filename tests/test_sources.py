@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_match
+from comparison import rows_match
 from stockpulse.operators import prepare, profile
 from stockpulse.sources import artifacts, orders
 from stockpulse.plans import common, demand

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_match
+from comparison import rows_match
 from stockpulse.plans import common, demand, monitoring, serving
 from stockpulse.sources import ingest
 from stockpulse.streaming import jobs
