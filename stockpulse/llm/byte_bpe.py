@@ -11,6 +11,7 @@ holds them. Decoding concatenates bytes up the same tree.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import re
 from functools import lru_cache
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 #: How text is split before merging, as the vocabulary's users do.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts up to this many characters are leaves, encoded at once.
-LEAF = 8192
+LEAF = 1024
 #: Rank file in the folder of tokenizers.
 RANKS = "byte_bpe_50k.tiktoken"
 
@@ -105,3 +106,24 @@ def decode_ids(docs: DataFrame, ids: str = "token_ids", into: str = "decoded", p
         return pd.Series([decode(np.asarray(v if v is not None else [], dtype=np.int32), enc) for v in values], dtype=object)
 
     return docs.withColumn(into, whole(F.col(ids)))
+
+
+def digest_tokens(docs: DataFrame, text: str = "text", into: str = "tokens", path: str | None = None) -> DataFrame:
+    """Add a struct that tells whether two runs encode and decode each whole text alike.
+
+    Fields: ``n_tokens``, ``ids_sha256`` (decimal ids joined by spaces) and ``decoded_sha256`` (the bytes that the
+    ids decode to). A text is encoded once, and its ids leave the task only as digests. A null text
+    counts as empty; other columns pass through, and one named like ``into`` is replaced.
+    """
+    file = path or ranks_path()
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(texts: pd.Series) -> pd.DataFrame:
+        enc, rows = encoding(file), []
+        for t in texts:
+            ids = encode(t or "", enc)
+            written = " ".join(map(str, ids.tolist())).encode()
+            rows.append((len(ids), hashlib.sha256(written).hexdigest(), hashlib.sha256(decode(ids, enc)).hexdigest()))
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.withColumn(into, digests(F.col(text)))

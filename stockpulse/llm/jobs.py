@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm import byte_bpe, decontaminate, line_templates, main_text, pivot_index, quality_rules, sharding, simhash, token_counts
+from stockpulse.llm import byte_bpe, decontaminate, fill_in_middle, line_templates, main_text, pivot_index, quality_rules, sharding, simhash, token_counts
 
 N_SHARDS = 16
 #: Texts with more tokens than this do not fit the training window.
@@ -76,13 +76,7 @@ def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte-level BPE of every document, with digests of its ids and of the bytes they decode to."""
-    ids = byte_bpe.encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
-    both = byte_bpe.decode_ids(ids)
-    return both.select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return byte_bpe.digest_tokens(_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "tokens.*")
 
 
 def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +93,11 @@ def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, and whether it exceeds the training window."""
     counts = token_counts.count_tokens(_table(spark, data_dir, "documents"))
     return counts.withColumn("over_limit", F.col("n_tokens") > MAX_TOKENS)
+
+
+def make_infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle examples of every document, with digests of the example and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    restored = fill_in_middle.restore(F.col("form"), F.col("output"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
