@@ -11,9 +11,11 @@ from __future__ import annotations
 import math
 import random
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,6 +87,26 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.withColumn("forecast", F.expm1("prediction")).drop(*drop)
 
 
+def rounds_of(model: PipelineModel) -> int:
+    return booster(model).getNumTrees
+
+
+def first_rounds(model: PipelineModel, rounds: int) -> PipelineModel:
+    """The model as it was after its first ``rounds`` boosting rounds.
+
+    Boosting only adds trees, so a shorter model is the beginning of a longer one."""
+    whole = booster(model)
+    if rounds >= whole.getNumTrees:
+        return model
+    jvm = SparkContext._active_spark_context._jvm
+    trees, classes = whole._java_obj.trees(), jvm.org.apache.spark.ml.regression
+    begin = classes.GBTRegressionModel(
+        whole.uid, JavaWrapper._new_java_array([trees[i] for i in range(rounds)], classes.DecisionTreeRegressionModel),
+        JavaWrapper._new_java_array(whole.treeWeights[:rounds], jvm.double), whole.numFeatures)
+    short = GBTRegressionModel(begin).setFeaturesCol(whole.getFeaturesCol()).setPredictionCol(whole.getPredictionCol())
+    return PipelineModel([*model.stages[:-1], short])
+
+
 def validation_curve(model: PipelineModel, monitor: DataFrame) -> list[float]:
     """Log-scale RMSE on ``monitor`` after each boosting round."""
     prepared = model.stages[1].transform(model.stages[0].transform(monitor))
@@ -105,8 +127,9 @@ def pick_rounds(curve: list[float], patience: int) -> tuple[int, int]:
 
 
 def select_rounds(fit, monitor: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG,
-                  start_rounds: int | None = None) -> tuple[list[float], int]:
-    """Early stopping with patience. ``fit(rounds)`` returns a fitted pipeline.
+                  start_rounds: int | None = None) -> tuple[list[float], PipelineModel]:
+    """Early stopping with patience: the validation curve and the model of its best round.
+    ``fit(rounds)`` returns a fitted pipeline.
 
     Boosting is deterministic per round (row and feature sampling are seeded
     by the round), so the first r trees of a longer fit are the r-round
@@ -114,10 +137,11 @@ def select_rounds(fit, monitor: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG,
     while the patience window is still open."""
     rounds = min(start_rounds or cfg.boosting_rounds, cfg.max_rounds)
     while True:
-        curve = validation_curve(fit(rounds), monitor)
+        model = fit(rounds)
+        curve = validation_curve(model, monitor)
         best, last = pick_rounds(curve, cfg.patience)
         if last - best >= cfg.patience or rounds >= cfg.max_rounds:
-            return curve[:last], best
+            return curve[:last], first_rounds(model, best)
         # Still improving near the end: double the length (the fits then
         # add up to at most about twice the rounds finally needed).
         rounds = min(rounds * 2, cfg.max_rounds)

@@ -78,9 +78,11 @@ def log_segment_metrics(log: DataFrame) -> DataFrame:
 
 def settle(log: DataFrame, reports: DataFrame) -> DataFrame:
     """Predictions without an actual, completed with the newest report (ties: the
-    larger demand) of their series and calendar month. Predictions without a report are left out."""
+    larger demand) of their series and calendar month, and the time of that report.
+    Predictions without a report are left out."""
     keys = ["product_code", "warehouse"]
     observed = reports.groupBy(*keys, month_start("period").alias("_month")).agg(
-        F.max(F.struct("reported_at", "demand"))["demand"].cast("double").alias("_demand"))
+        F.max(F.struct("reported_at", "demand")).alias("_report"))
     live = distinct_predictions(log.filter(F.col("actual").isNull())).withColumn("_month", month_start("timestamp"))
-    return live.join(observed, [*keys, "_month"]).withColumn("actual", F.col("_demand")).select(*log.columns)
+    return live.join(observed, [*keys, "_month"]).withColumn(
+        "actual", F.col("_report.demand").cast("double")).select(*log.columns, "_report.reported_at")

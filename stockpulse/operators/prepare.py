@@ -49,11 +49,6 @@ def clean_lines(orders: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFr
     return profiled_lines(orders, cfg).filter(F.col("order_day").isNotNull())
 
 
-def malformed_lines(orders: DataFrame) -> DataFrame:
-    """Lines whose quantity is no integer, cancelled or not: no sum can count them."""
-    return orders.filter(order_quantity("order_demand", strip_parentheses=True).isNull())
-
-
 def monthly_demand(orders: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Positive monthly demand per product, warehouse, category and month.
 

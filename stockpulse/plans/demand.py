@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.config import DEFAULT_CONFIG, DemandConfig
+from stockpulse.functions.columns import month_start
 from stockpulse.operators import croston, features as feat, policy, prepare, segment
 from stockpulse.plans import common
 from stockpulse.plans.common import FEATURES_SQL, MONTHLY_SQL, SEGMENTS_SQL, segments_sql
 from stockpulse.session import cut_lineage
+from stockpulse.sources import artifacts, ingest
 from stockpulse.sources.tables import published_path, publish_table
 
 SEGMENT_COLUMNS = ["product_code", "warehouse", "months_nonzero", "nonzero_mean",
@@ -21,10 +23,21 @@ def build_monthly_demand(spark: SparkSession, data_dir: str,
                          cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Clean order lines -> positive monthly demand per product, warehouse,
     category and month; published as ``monthly_demand``. Lines with a malformed
-    quantity are set aside as ``malformed_order_lines``."""
-    publish_table(prepare.malformed_lines(common.orders(spark, data_dir)), published_path(spark, data_dir, "malformed_order_lines"))
-    m = common.monthly(spark, data_dir, cfg, reuse=False)
-    return publish_table(m, published_path(spark, data_dir, "monthly_demand"))
+    quantity or date are set aside as ``malformed_order_lines``.
+
+    One aggregate makes both tables, so the lines are read once: a malformed line is
+    a group of its own text, beside the groups of each month."""
+    lines = ingest.typed_order_lines(common.orders(spark, data_dir), cfg.order_date_format)
+    counted = F.col("_bad") | ~F.col("cancelled") & F.col("order_day").isNotNull()
+    codes = ["product_code", "warehouse", "product_category"]
+    groups = cut_lineage(lines.filter(counted).groupBy(
+        *codes, F.when(~F.col("_bad"), month_start("order_day")).alias("period"),
+        F.when(F.col("_bad"), F.struct("order_date", "order_demand")).alias("malformed"),
+    ).agg(F.sum("quantity").alias("demand"), F.count(F.lit(1)).alias("copies")))
+    aside = groups.filter("malformed is not null").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    publish_table(aside.select(*codes, "malformed.*"), published_path(spark, data_dir, "malformed_order_lines"))
+    monthly = groups.filter("malformed is null and demand > 0").select(*codes, "period", "demand")
+    return publish_table(monthly, published_path(spark, data_dir, "monthly_demand"))
 
 
 MONTHLY_DEMAND_SQL = "WITH " + MONTHLY_SQL + "\nSELECT * FROM monthly"
@@ -112,7 +125,7 @@ def build_feature_table(spark: SparkSession, data_dir: str,
     """Calendar, lag, trailing-window and indicator features with the log label,
     for every monthly row; published as ``features``."""
     f = common.features(spark, data_dir, cfg)
-    return publish_table(f, published_path(spark, data_dir, "features"))
+    return artifacts.publish(f, published_path(spark, data_dir, "features"), "features", cfg)
 
 
 FEATURE_TABLE_SQL = "WITH " + FEATURES_SQL + "\nSELECT * FROM features"
@@ -223,7 +236,7 @@ def lumpy_policy(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT
 def publish_lumpy_policy(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Safety stock and reorder point of every lumpy series from its training
     months; published as ``lumpy_policy``."""
-    return publish_table(lumpy_policy(spark, data_dir, cfg), published_path(spark, data_dir, "lumpy_policy"))
+    return artifacts.publish(lumpy_policy(spark, data_dir, cfg), published_path(spark, data_dir, "lumpy_policy"), "lumpy_policy")
 
 
 LUMPY_POLICY_CTE = SEGMENTS_SQL + """,
@@ -269,8 +282,8 @@ def publish_croston_forecasts(spark: SparkSession, data_dir: str,
                               cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Croston-SBA flat forecast of every intermittent series from history before
     the test cutoff; published as ``croston_forecasts``."""
-    return publish_table(croston_forecasts(spark, data_dir, cfg),
-                         published_path(spark, data_dir, "croston_forecasts"))
+    return artifacts.publish(croston_forecasts(spark, data_dir, cfg),
+                             published_path(spark, data_dir, "croston_forecasts"), "croston_forecasts")
 
 
 def croston_gap_aware(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -23,7 +23,7 @@ from stockpulse.operators import evaluate, model as gbm, prepare
 from stockpulse.plans import common
 from stockpulse.plans.demand import latest_rows
 from stockpulse.sources import models as store
-from stockpulse.sources.tables import published_path, publish_table
+from stockpulse.sources.tables import path_exists, published_path, publish_table, table_version
 from stockpulse.session import cut_lineage
 
 SHORT_TERM = ["demand_lag1", "demand_lag2", "demand_lag3", "demand_rolling_mean_3m", "demand_rolling_std_3m"]
@@ -31,13 +31,8 @@ KEY_COLUMNS = ["product_code", "warehouse", "product_category", "period"]
 
 
 def input_version(spark: SparkSession, data_dir: str) -> str:
-    """A checksum over name, size and modification time of all order files.
-
-    It is summed by the executors; a replaced file changes it."""
-    files = common.orders(spark, data_dir).select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    mark = F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)")
-    return str(files.agg(F.sum(mark)).first()[0])
+    """Names the state of the order files on which fits, gates and routes depend."""
+    return table_version(spark, data_dir, common.ORDER_LINES)
 
 
 def rows_to_train(rows: DataFrame, cutoff) -> DataFrame:
@@ -134,9 +129,10 @@ def method_improvement(spark: SparkSession, data_dir: str, cfg: DemandConfig = D
 def _early_stopped(spark, data_dir, cfg, rows: DataFrame) -> tuple[list[float], int]:
     """Validation curve of the default parameters on the first fold, and its best round."""
     train = rows_to_train(rows, cfg.train_cutoff)
-    return gbm.select_rounds(
+    curve, model = gbm.select_rounds(
         lambda r: stored_fit(spark, data_dir, "validation", train, cfg, r)[0],
         _first_fold_rows(spark, data_dir, rows), cfg)
+    return curve, gbm.rounds_of(model)
 
 
 def select_boosting_rounds(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -183,8 +179,9 @@ def tune_forecast_model(spark: SparkSession, data_dir: str, cfg: DemandConfig =
 
 def compare_tuned_model(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
                         trials: int | None = None, rounds: int | None = None) -> DataFrame:
-    """Early-stop the best trial's parameters, refit, and set its fold metrics
-    beside the default model's."""
+    """Early-stop the best trial's parameters and set the fold metrics of that model
+    beside the default model's. The stopped model consists of the first trees of the
+    longest fit, so nothing is fitted after the search for its length."""
     best = tune_forecast_model(spark, data_dir, cfg, trials, rounds).orderBy("rmse_mean", "trial").first()
     params = {"stepSize": best["step_size"], "maxDepth": best["max_depth"],
               "minInstancesPerNode": best["min_instances_per_node"],
@@ -192,14 +189,13 @@ def compare_tuned_model(spark: SparkSession, data_dir: str, cfg: DemandConfig =
               "subsamplingRate": best["subsampling_rate"]}
     rows = validation_rows(spark, data_dir, cfg)
     train = rows_to_train(rows, cfg.train_cutoff)
-    _, best_rounds = gbm.select_rounds(
+    _, tuned = gbm.select_rounds(
         lambda r: stored_fit(spark, data_dir, "tuned", train, cfg, r, **dict(params))[0],
         _first_fold_rows(spark, data_dir, rows), cfg)
-    tuned, _ = stored_fit(spark, data_dir, "tuned", train, cfg, best_rounds, **dict(params))
     default, _ = validation_model(spark, data_dir, cfg, rows)
     fold_rows = _fold_rows(spark, data_dir, cfg, rows)
     out = []
-    for name, model, r in (("default", default, cfg.boosting_rounds), ("tuned", tuned, best_rounds)):
+    for name, model, r in (("default", default, cfg.boosting_rounds), ("tuned", tuned, gbm.rounds_of(tuned))):
         scored = gbm.predict(model, fold_rows).withColumnRenamed("demand", "actual")
         m = evaluate.segment_metrics(evaluate.scoreable(scored), ["fold"]).filter(F.col("segment") == "all")
         out.append(m.select(F.lit(name).alias("model"), F.lit(r).alias("rounds"), "fold", "rows", "rmse", "mae", "bias"))
@@ -238,10 +234,16 @@ def deployment_gate(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFA
     return spark.createDataFrame([tuple(row)], gate.schema)
 
 
+def _gate_result(spark: SparkSession, data_dir: str, cfg: DemandConfig) -> str:
+    """Where the result of retraining on the order files of this moment lies."""
+    return published_path(spark, data_dir, f"gates/{store.fingerprint(input_version(spark, data_dir), cfg)}")
+
+
 def retrain_forecast_model(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Monthly retraining: clean, classify, build features, fit, stage, gate on
     the test period and promote only a passing model. Safe to rerun: the fit
-    is deterministic and promotion overwrites with the same model."""
+    is deterministic and promotion overwrites with the same model. The result is kept for each
+    version of the order files."""
     rows = production_rows(spark, data_dir, cfg)
     model, path = stage_model(spark, data_dir, cfg, rows)
     train_rows = rows_to_train(rows, cfg.test_cutoff).count()
@@ -250,14 +252,17 @@ def retrain_forecast_model(spark: SparkSession, data_dir: str, cfg: DemandConfig
     if gate["passed"]:
         store.promote(path, published_model_path(spark, data_dir))
     schema = "training_rows bigint, test_rows bigint, mae double, threshold double, passed boolean"
-    return spark.createDataFrame([(train_rows, gate["rows"], gate["mae"], gate["threshold"], gate["passed"])], schema)
+    result = spark.createDataFrame([(train_rows, gate["rows"], gate["mae"], gate["threshold"], gate["passed"])], schema)
+    return publish_table(result, _gate_result(spark, data_dir, cfg))
 
 
 def published_model(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> PipelineModel | None:
-    """The published model, running the retraining job first if none exists yet."""
+    """The published model, running the retraining job first if none exists yet.
+
+    A model that failed the gate on the same order files isn't tried again."""
     path = published_model_path(spark, data_dir)
     model = store.load_published(path)
-    if model is None:
+    if model is None and not path_exists(spark, f"{_gate_result(spark, data_dir, cfg)}/_SUCCESS"):
         retrain_forecast_model(spark, data_dir, cfg)
         model = store.load_published(path)
     return model

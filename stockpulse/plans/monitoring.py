@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from stockpulse.config import DEFAULT_CONFIG, DemandConfig
 from stockpulse.operators import monitor
 from stockpulse.plans.common import MONTHLY_ACTUALS, PREDICTION_LOG
 from stockpulse.session import cut_lineage
 from stockpulse.sources import prediction_log
-from stockpulse.sources.tables import publish_table, published_path, read_table
+from stockpulse.sources.tables import path_exists, publish_table, published_path, read_table
+
+SETTLED_SCHEMA = StructType(prediction_log.STORED_SCHEMA.fields + [StructField("reported_at", TimestampNTZType())])
 
 
 def _log(spark, data_dir) -> DataFrame:
@@ -49,18 +53,34 @@ def log_segment_metrics(spark: SparkSession, data_dir: str, cfg: DemandConfig =
 def settle_live_predictions(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Live predictions completed with the demand reported since.
 
-    They are kept in the log ``settled_predictions``, which takes each prediction once, and the
-    monthly error over all known actuals is published as ``settled_monthly_mae``."""
-    settled = cut_lineage(monitor.settle(_log(spark, data_dir), read_table(spark, data_dir, MONTHLY_ACTUALS)))
-    prediction_log.append_predictions(spark, settled, published_path(spark, data_dir, "settled_predictions"))
+    They are kept in the log ``settled_predictions``, which takes each report of a prediction once: a
+    corrected demand adds a row, and readers take the newest. The monthly error over all known
+    actuals is published as ``settled_monthly_mae``."""
+    month = prediction_log.PARTITION_COLUMN
+    settled = cut_lineage(monitor.settle(_log(spark, data_dir), read_table(spark, data_dir, MONTHLY_ACTUALS))
+                          .withColumn(month, F.date_format("timestamp", "yyyy-MM")))
+    path = published_path(spark, data_dir, "settled_predictions")
+    version = [month, "id", "reported_at", "actual"]
+    fresh = settled
+    if path_exists(spark, path):
+        known = spark.read.schema(SETTLED_SCHEMA).parquet(path).select(*[F.col(c).alias(f"_{c}") for c in version])
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in version]
+        fresh = cut_lineage(settled.join(known, same, "left_anti"))
+    fresh.write.mode("append").partitionBy(month).parquet(path)
     publish_table(settled_monthly_mae(spark, data_dir), published_path(spark, data_dir, "settled_monthly_mae"))
-    return settled
+    return settled.drop("reported_at", month)
+
+
+def settled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live predictions with the newest demand reported for each, as settled so far."""
+    stored = spark.read.schema(SETTLED_SCHEMA).parquet(published_path(spark, data_dir, "settled_predictions"))
+    newest = F.max_by(F.struct(*prediction_log.LOG_COLUMNS), F.struct("reported_at", "actual"))
+    return stored.groupBy("id").agg(newest.alias("p")).select("p.*")
 
 
 def settled_monthly_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast error per calendar month, settled live predictions included."""
-    settled = prediction_log.read_log(spark, published_path(spark, data_dir, "settled_predictions"))
-    return monitor.monthly_mae(prediction_log.conform(_log(spark, data_dir)).unionByName(prediction_log.conform(settled)))
+    return monitor.monthly_mae(prediction_log.conform(_log(spark, data_dir)).unionByName(settled_predictions(spark, data_dir)))
 
 
 SETTLED_PREDICTIONS_SQL = """

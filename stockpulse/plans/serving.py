@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stockpulse.config import DEFAULT_CONFIG, DemandConfig
 from stockpulse.operators import model as gbm, prepare, scoring
 from stockpulse.plans import common, demand, modeling
-from stockpulse.sources import models as store, prediction_log
+from stockpulse.sources import artifacts, models as store, prediction_log
 from stockpulse.session import cut_lineage
 from stockpulse.sources.tables import path_exists, published_path, publish_table, read_table
 
@@ -101,9 +101,9 @@ def test_actuals(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT
 
 
 def combine_test_actuals(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Held-out actuals of model-routed and Croston-routed series, for replay."""
-    return test_actuals(spark, data_dir, cfg).select(
-        "product_code", "warehouse", "period", "demand", "demand_type", "demand_lag1")
+    """Held-out actuals of model-routed and Croston-routed series, for replay; published as
+    ``test_actuals``."""
+    return artifacts.publish(test_actuals(spark, data_dir, cfg), published_path(spark, data_dir, "test_actuals"), "test_actuals")
 
 
 def backfill_prediction_log(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:

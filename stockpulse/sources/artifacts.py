@@ -1,44 +1,40 @@
-"""Published artifacts with fixed schemas: the feature table, the lumpy
-policy, the Croston forecasts and the intermittent actuals. Written as
-Parquet (or CSV for exchange) and read back with the declared schema."""
+"""Published tables with declared schemas, for readers outside this library: the feature
+table, the lumpy policy, the Croston forecasts and the held-out actuals. Written as Parquet, or
+as CSV for exchange, and read back with the same schema."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-KEY = "product_code string, warehouse string"
-FEATURE_COLUMNS = (
-    "month int, quarter int, year int, demand_lag1 double, demand_lag2 double, demand_lag3 double, "
-    "demand_lag6 double, demand_lag12 double, demand_rolling_mean_3m double, demand_rolling_std_3m double, "
-    "demand_rolling_mean_6m double, demand_rolling_std_6m double, demand_rolling_mean_12m double, "
-    "demand_rolling_std_12m double, warehouse_whse_a int, warehouse_whse_c int, warehouse_whse_j int, "
-    "warehouse_whse_s int, demand_type_erratic int, demand_type_intermittent int, demand_type_lumpy int, "
-    "demand_type_smooth int")
-
-ARTIFACT_SCHEMAS = {
-    "features": f"{KEY}, product_category string, period date, demand bigint, demand_type string, "
-                f"{FEATURE_COLUMNS}, label double",
-    "lumpy_policy": f"{KEY}, mean_demand double, sigma double, safety_stock double, reorder_point double",
-    "croston_forecasts": f"{KEY}, alpha double, forecast double",
-    "intermittent_actuals": f"{KEY}, product_category string, period date, demand bigint, demand_type string",
+
+from stockpulse.config import DEFAULT_CONFIG, DemandConfig
+
+_KEY = "product_code string, warehouse string"
+_SCHEMAS = {
+    "lumpy_policy": f"{_KEY}, mean_demand double, sigma double, safety_stock double, reorder_point double",
+    "croston_forecasts": f"{_KEY}, alpha double, forecast double",
+    "test_actuals": f"{_KEY}, period date, demand bigint, demand_type string, demand_lag1 double",
 }
 
 
-def _columns(kind: str) -> list[str]:
-    return [part.strip().split(" ")[0] for part in ARTIFACT_SCHEMAS[kind].split(",")]
+def artifact_schema(kind: str, cfg: DemandConfig = DEFAULT_CONFIG) -> str:
+    """The columns of an artifact; those of ``features`` follow the configured model inputs."""
+    if kind != "features":
+        return _SCHEMAS[kind]
+    inputs = ", ".join(f"{c} {'double' if c.startswith(('demand_lag', 'demand_rolling')) else 'int'}" for c in cfg.feature_columns)
+    return f"{_KEY}, product_category string, period date, demand bigint, demand_type string, {inputs}, label double"
 
 
-def write_artifact(df: DataFrame, path: str, kind: str, fmt: str = "parquet") -> None:
+def write_artifact(df: DataFrame, path: str, kind: str, fmt: str = "parquet", cfg: DemandConfig = DEFAULT_CONFIG) -> None:
     """Replace the artifact at ``path`` with ``df``'s columns in schema order."""
-    writer = df.select(*_columns(kind)).write.mode("overwrite")
-    if fmt == "csv":
-        writer = writer.option("header", "true")
-    writer.format(fmt).save(path)
+    columns = [c.split(" ")[0] for c in artifact_schema(kind, cfg).split(", ")]
+    df.select(*columns).write.mode("overwrite").options(header=True).format(fmt).save(path)
+
+
+def read_artifact(spark: SparkSession, path: str, kind: str, fmt: str = "parquet", cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+    return spark.read.schema(artifact_schema(kind, cfg)).options(header=True).format(fmt).load(path)
 
 
-def read_artifact(spark: SparkSession, path: str, kind: str, fmt: str = "parquet") -> DataFrame:
-    reader = spark.read.schema(ARTIFACT_SCHEMAS[kind])
-    if fmt == "csv":
-        reader = reader.option("header", "true")
-    return reader.format(fmt).load(path).select(*[F.col(c) for c in _columns(kind)])
+def publish(df: DataFrame, path: str, kind: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Write the artifact and return the written table."""
+    write_artifact(df, path, kind, cfg=cfg)
+    return read_artifact(df.sparkSession, path, kind, cfg=cfg)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockpulse.session import storage_path
 
@@ -14,6 +15,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A checksum over path, size and modification time of all files of a table.
+
+    It comes from the listing of the files, none of which is opened; the executors sum it. A
+    replaced file changes it."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(f"{data_dir.rstrip('/')}/{name}.parquet").select("path", "length", "modificationTime"))
+    return str(files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0])
+
+
 def dataset_tag(data_dir: str) -> str:
     """A short stable name for an input folder, so that results published from
     different inputs never overwrite each other."""

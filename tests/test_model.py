@@ -82,6 +82,14 @@ def test_failed_gate_leaves_published_model(spark, small_dir):
         spark.conf.set(STORAGE_ROOT_CONF, old_root)
 
 
+def test_first_trees_are_the_shorter_fit(fitted, rows):
+    train = prepare.before(rows, CFG.train_cutoff).dropna(subset=modeling.SHORT_TERM)
+    forecasts = lambda model: sorted((str(r.asDict()), r.forecast) for r in gbm.predict(model, rows.limit(300)).drop("prediction").collect())
+    short = gbm.first_rounds(fitted, 4)
+    assert gbm.rounds_of(short) == 4 and gbm.rounds_of(fitted) == 10 and gbm.first_rounds(fitted, 10) is fitted
+    assert forecasts(short) == forecasts(gbm.fit_model(train, CFG, 4))
+
+
 def test_patience_rule():
     curve = [5, 4, 3, 3.5, 3.2, 3.1, 3.3]
     assert gbm.pick_rounds(curve, 2) == (3, 5)

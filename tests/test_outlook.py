@@ -2,6 +2,7 @@
 depend on the quality of the fit."""
 
 import dataclasses
+import datetime as dt
 import math
 import tempfile
 
@@ -92,6 +93,23 @@ def test_live_predictions_are_settled_once(spark, folder, request):
     assert months > {r.date for r in monitoring.monitor_monthly_mae(spark, data_dir).collect()}
 
 
+def test_a_corrected_report_reaches_the_log_and_the_error(spark):
+    # A made-up prediction, whose month is reported with 10 at first and with 40 later.
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    live = (dt.datetime(2017, 1, 12), "P", "W", "smooth", 12.0)
+    spark.createDataFrame([("a", *live)], "id string, timestamp timestamp_ntz, product_code string, warehouse string, demand_type string, forecast double").selectExpr(
+        "*", *[f"CAST(NULL AS DOUBLE) AS {c}" for c in ("mean_demand", "safety_stock", "reorder_point", "actual", "demand_lag1")]).write.parquet(f"{out}/prediction_log.parquet")
+    stored = []
+    for day, demanded in ((1, 10), (5, 40), (5, 40)):
+        reports = [("P", "W", dt.date(2017, 1, 1), demanded, dt.datetime(2017, 2, day))]
+        spark.createDataFrame(reports, "product_code string, warehouse string, period date, demand long, reported_at timestamp_ntz").write.mode("append").parquet(f"{out}/monthly_actuals.parquet")
+        assert [r.actual for r in monitoring.settle_live_predictions(spark, out).collect()] == [demanded]
+        assert [r.actual for r in monitoring.settled_predictions(spark, out).collect()] == [demanded]
+        assert [r.mae for r in spark.read.parquet(published_path(spark, out, "settled_monthly_mae")).collect()] == [abs(demanded - 12)]
+        stored.append(spark.read.parquet(published_path(spark, out, "settled_predictions")).count())
+    assert stored == [1, 2, 2]
+
+
 def test_replenishment_covers_every_route(spark, small_dir):
     plan = {(r.product_code, r.warehouse): r for r in serving.replenishment_plan(spark, small_dir, CFG).collect()}
     routes = serving.current_routes(spark, small_dir, CFG).collect()

@@ -1,14 +1,22 @@
 """Routing, request scoring, unroutable requests and log replay."""
 
+import dataclasses
 import datetime as dt
+import os
+import shutil
+import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from comparison import assert_matches_sql
-from stockpulse.operators import scoring
-from stockpulse.plans import serving
+from stockpulse.config import DEFAULT_CONFIG
+from stockpulse.operators import model as gbm, scoring
+from stockpulse.plans import common, modeling, serving
 from stockpulse.sources import prediction_log
 
+FEW_ROUNDS = dataclasses.replace(DEFAULT_CONFIG, boosting_rounds=3)
+
 
 def test_unroutable_matches_duckdb_sql(spark, small_dir):
     assert_matches_sql(serving.unroutable_requests(spark, small_dir), small_dir,
@@ -81,6 +89,43 @@ def test_scoring_partitions_requests_and_logs_once(spark, small_dir):
             assert r.forecast is not None and r.mean_demand is None
 
 
+def _copy_tables(data_dir, *names):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in names:
+        shutil.copy(f"{data_dir}/{name}.parquet", out)
+    os.chmod(f"{out}/order_lines.parquet", 0o644)
+    return out
+
+
+def test_further_requests_open_no_order_file(spark, small_dir):
+    """The order file becomes unreadable between two batches; its listing stays the same."""
+    data = _copy_tables(small_dir, "order_lines", "forecast_requests")
+    first = serving.score_requests(spark, data, FEW_ROUNDS).count()
+    file = f"{data}/order_lines.parquet"
+    size, time = os.path.getsize(file), os.stat(file).st_mtime_ns
+    with open(file, "r+b") as out:
+        out.write(bytes(size))
+    os.utime(file, ns=(time, time))
+    spark.catalog.clearCache()
+    with pytest.raises(Exception):
+        common.orders(spark, data).count()
+    assert serving.score_requests(spark, data, FEW_ROUNDS).count() == first > 0
+
+
+def test_a_failed_gate_is_not_repeated(spark, small_dir, monkeypatch):
+    data = _copy_tables(small_dir, "order_lines", "forecast_requests")
+    strict = dataclasses.replace(FEW_ROUNDS, max_mae=0.0)
+    first = serving.score_requests(spark, data, strict).count()
+
+    def used(*args, **kwargs):
+        raise AssertionError("a model was fitted or scored")
+
+    monkeypatch.setattr(gbm, "fit_model", used)
+    monkeypatch.setattr(gbm, "predict", used)
+    assert serving.score_requests(spark, data, strict).count() == first > 0
+    assert modeling.published_model(spark, data, strict) is None
+
+
 def test_backfill_is_idempotent_and_uses_final_forecast(spark, small_dir):
     records = serving.backfill_prediction_log(spark, small_dir)
     n = records.count()

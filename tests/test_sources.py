@@ -46,14 +46,30 @@ def test_csv_orders_keep_their_text_in_any_order_of_columns(spark):
         orders.read_csv_orders(spark, f"{out}/new orders")
 
 
-def test_malformed_quantities_are_set_aside(spark):
-    # Made-up lines: two of them hold no whole number.
+def test_large_csv_files_are_read_by_many_tasks(spark):
+    # Made-up lines; only the second file has a line break inside quotes.
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    lines = [("P", "W", "C", "2015/1/1", q) for q in ("7", "12a", "(3)", "(40", "", " 5 ")]
+    many = [(f'Product "{i}", x', "Whse_A", "Category_001", "2015/1/1", str(i)) for i in range(4000)]
+    _write_csv(f"{out}/a.csv", [0, 1, 2, 3, 4], many)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert orders.read_csv_orders(spark, out).rdd.getNumPartitions() > 8
+        assert sorted(_rows(orders.read_csv_orders(spark, out))) == sorted(many)
+        _write_csv(f"{out}/b.csv", [0, 1, 2, 3, 4], [*many, ("two\nlines", "", "", "2015/1/2", "1")])
+        assert sorted(_rows(orders.read_csv_orders(spark, out))) == sorted([*many, *many, ("two\nlines", "", "", "2015/1/2", "1")])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_malformed_lines_are_set_aside(spark):
+    # Made-up lines: two of them hold no whole number, one no day of the calendar.
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = [("P", "W", "C", "2015/1/1", q) for q in ("7", "12a", "(3)", "(40", "", "", " 5 ")] + [("P", "W", "C", "2015/2/30", "1"), ("P", "W", "C", None, "9")]
     spark.createDataFrame(lines, ", ".join(f"{c} string" for c in prepare.ORDER_COLUMNS)).write.parquet(f"{out}/order_lines.parquet")
     assert [r.demand for r in demand.build_monthly_demand(spark, out).collect()] == [12]
     aside = spark.read.parquet(published_path(spark, out, "malformed_order_lines"))
-    assert sorted(r.order_demand for r in aside.collect()) == ["", "12a"]
+    assert sorted(r.order_demand for r in aside.collect()) == ["", "", "1", "12a"]
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "csv"])
