@@ -57,6 +57,8 @@ class DemandConfig:
     lead_time: float = 1.0
     # Deployment gate on smooth and erratic test rows.
     max_mae: float = 15000.0
+    # Copies of a request (retries) are made within so many days of each other.
+    retry_days: int = 1
     # Profiling.
     pareto_share: float = 0.8
     histogram_bins: int = 100

@@ -23,6 +23,7 @@ from stockpulse.plans import common, serving
 from stockpulse.sources import ingest, prediction_log
 from stockpulse.session import cut_lineage
 from stockpulse.sources.tables import path_exists, published_path, read_table
+from stockpulse.streaming import live_tables
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -63,11 +64,9 @@ def stream_monthly_demand(spark: SparkSession, data_dir: str, cfg: DemandConfig
     """Monthly demand kept current from arriving order lines.
 
     Clean lines are summed per key and month in a stateful aggregation
-    (update mode: only changed sums are emitted). Each micro-batch writes its
-    changed sums to a partition of its own, and a reader takes the newest sum
-    of each key, so a stop at any point loses nothing and a replayed batch
-    replaces only what it wrote itself. Months whose sum is not positive are
-    filtered on read, since later lines may still lift them."""
+    (update mode: only changed sums are emitted). Each micro-batch merges its
+    changed sums into the months they belong to (see ``live_tables``). Months whose sum is
+    not positive are filtered on read, since later lines may still lift them."""
     _use_disk_backed_state(spark)
     table = published_path(spark, data_dir, "monthly_demand_live")
     quarantine = published_path(spark, data_dir, "monthly_demand_live_quarantine")
@@ -80,16 +79,15 @@ def stream_monthly_demand(spark: SparkSession, data_dir: str, cfg: DemandConfig
     sums = clean.groupBy("product_code", "warehouse", "product_category",
                          month_start("order_day").alias("period")).agg(F.sum("quantity").alias("demand"))
 
-    _run(sums.writeStream.outputMode("update").foreachBatch(lambda changed, i: ingest.write_batch(changed, table, i))
+    _run(sums.writeStream.outputMode("update").foreachBatch(lambda changed, i: live_tables.revise(changed, table, keys, "period", i))
          .option("checkpointLocation", ckpt))
     bad = lines.filter(F.col("_bad"))
     _run(bad.writeStream.foreachBatch(lambda b, i: ingest.write_batch(
         b.drop("_bad", "order_day", "quantity", "cancelled"), quarantine, i))
         .option("checkpointLocation", ckpt + "-quarantine"))
-    written = spark.read.schema(f"product_code string, warehouse string, product_category string, period date, demand bigint, "
-                                f"{ingest.BATCH_COLUMN} int").parquet(table)
-    newest = written.groupBy(*keys).agg(F.max_by("demand", ingest.BATCH_COLUMN).alias("demand"))
-    return newest.filter(F.col("demand") > 0)
+    live = live_tables.read_live(
+        spark, table, "product_code string, warehouse string, product_category string, period date, demand bigint")
+    return live.filter(F.col("demand") > 0)
 
 
 def _log_monitor(spark: SparkSession, data_dir: str, name: str, measure: str) -> DataFrame:
@@ -99,9 +97,9 @@ def _log_monitor(spark: SparkSession, data_dir: str, name: str, measure: str) ->
     collapse inside each task before any shuffle, so a heavily re-appended id
     never lands whole in one task), then checked against the predictions that
     other batches counted in the same months: an id always carries the same
-    timestamp. The batch's new predictions and the months they revise go to
-    partitions of the batch's own, and a reader takes each month's newest value.
-    A replayed batch therefore rewrites its own part and gives the same result."""
+    timestamp. The batch's new predictions go to partitions of its own, each prediction
+    once, and the months they revise to a live table with a row for each month. A replayed
+    batch rewrites its own part and gives the same result."""
     table = published_path(spark, data_dir, name)
     seen_path = published_path(spark, data_dir, f"{name}_predictions")
     ckpt = published_path(spark, data_dir, f"_progress/{name}")
@@ -120,7 +118,7 @@ def _log_monitor(spark: SparkSession, data_dir: str, name: str, measure: str) ->
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = cut_lineage(batch.filter(keep).select("id", "timestamp", value.alias("v"))
                            .dropDuplicates(["id"])
-                           .withColumn(month, F.date_format("timestamp", "yyyy-MM")))
+                           .withColumn(month, live_tables.month_of("timestamp")))
         # The months touched by this batch: at most one entry per calendar month.
         touched = [r[0] for r in rows.select(month).distinct().collect()]
         if not touched:
@@ -134,14 +132,12 @@ def _log_monitor(spark: SparkSession, data_dir: str, name: str, measure: str) ->
          .partitionBy(ingest.BATCH_COLUMN, month).parquet(seen_path))
         counted = (spark.read.schema(seen_schema).parquet(seen_path)
                    .filter(F.col(month).isin(touched) & (F.col(ingest.BATCH_COLUMN) <= batch_id)))
-        ingest.write_batch(counted.groupBy(month_start("timestamp").alias("date")).agg(F.avg("v").alias(out_name)), table, batch_id)
+        means = counted.groupBy(month_start("timestamp").alias("date")).agg(F.avg("v").alias(out_name))
+        live_tables.revise(means, table, ["date"], "date", batch_id)
 
     log = _file_stream(spark, data_dir, common.PREDICTION_LOG, prediction_log.LOG_SCHEMA)
     _run(log.writeStream.foreachBatch(process).option("checkpointLocation", ckpt))
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], out_schema)
-    revised = spark.read.schema(f"{out_schema}, {ingest.BATCH_COLUMN} int").parquet(table)
-    return revised.groupBy("date").agg(F.max_by(out_name, ingest.BATCH_COLUMN).alias(out_name))
+    return live_tables.read_live(spark, table, out_schema)
 
 
 def stream_monthly_mae(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -161,13 +157,16 @@ def score_request_stream(spark: SparkSession, data_dir: str, cfg: DemandConfig =
     The routing table is published once and joined to each micro-batch
     (stream-static join). Within a batch, copies of a request_id collapse to
     the earliest; across batches, an id already logged or set aside is
-    answered once. Arrival times are kept for every batch, so the result shows
-    the earliest time of a request even where that copy arrived last."""
+    answered once. Copies of a request are made within ``retry_days`` of each other, so a
+    batch looks for them only in the months around its own requests. Arrival times are kept
+    for every batch, so the result shows the earliest time of a request even where that copy
+    arrived last."""
     routes = serving.current_routes(spark, data_dir, cfg)
     log_path = serving.prediction_log_path(spark, data_dir, "prediction_log_stream")
     rejected_path = published_path(spark, data_dir, "unroutable_requests_stream")
     arrivals_path = published_path(spark, data_dir, "request_arrivals_stream")
     ckpt = published_path(spark, data_dir, "_progress/score_request_stream")
+    month = prediction_log.PARTITION_COLUMN
     prediction_log.init_log(spark, log_path)
     requests_schema = read_table(spark, data_dir, common.FORECAST_REQUESTS).schema
     stream = _file_stream(spark, data_dir, common.FORECAST_REQUESTS, requests_schema)
@@ -175,16 +174,21 @@ def score_request_stream(spark: SparkSession, data_dir: str, cfg: DemandConfig =
     def answer(batch: DataFrame, batch_id: int) -> None:
         reqs = cut_lineage(scoring.distinct_requests(batch))
         ingest.write_batch(reqs.select("request_id", "requested_at"), arrivals_path, batch_id)
+        # The log keeps a request without a time under the time of its answer.
+        time = F.coalesce("requested_at", F.localtimestamp())
+        around = F.array(*[F.date_format(time + F.make_dt_interval(F.lit(d)), "yyyy-MM") for d in (-cfg.retry_days, 0, cfg.retry_days)])
+        # One entry per calendar month.
+        months = [r[0] for r in reqs.select(F.explode(around)).distinct().collect()]
         if path_exists(spark, rejected_path):
             # Earlier batches only: a replay of this batch must rewrite its own rows.
-            seen = (spark.read.schema(f"request_id string, {ingest.BATCH_COLUMN} int").parquet(rejected_path)
-                    .filter(F.col(ingest.BATCH_COLUMN) != batch_id).select("request_id"))
+            seen = (spark.read.schema(f"request_id string, {ingest.BATCH_COLUMN} int, {month} string").parquet(rejected_path)
+                    .filter(F.col(month).isin(months) & (F.col(ingest.BATCH_COLUMN) != batch_id)).select("request_id"))
             reqs = reqs.join(seen, "request_id", "left_anti")
-        logged = prediction_log.read_log(spark, log_path).select(F.col("id").alias("request_id"))
+        logged = prediction_log.read_log(spark, log_path).filter(F.col(month).isin(months)).select(F.col("id").alias("request_id"))
         reqs = cut_lineage(reqs.join(logged, "request_id", "left_anti"))
         answers = scoring.answer_requests(reqs, routes, cfg)
         prediction_log.append_predictions(spark, scoring.answers_as_log_records(answers), log_path)
-        ingest.write_batch(scoring.unroutable(reqs, routes, cfg), rejected_path, batch_id)
+        ingest.write_batch(scoring.unroutable(reqs, routes, cfg).withColumn(month, F.date_format(time, "yyyy-MM")), rejected_path, batch_id, month)
 
     _run(stream.writeStream.foreachBatch(answer).option("checkpointLocation", ckpt))
     arrivals = spark.read.schema("request_id string, requested_at timestamp_ntz").parquet(arrivals_path)

@@ -1,17 +1,19 @@
 """Streaming jobs: after all input has arrived they equal the batch results,
 and a second run (a restart with nothing new) changes nothing."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from comparison import rows_match
 from stockpulse.plans import common, demand, monitoring, serving
 from stockpulse.sources import ingest
-from stockpulse.streaming import jobs
+from stockpulse.streaming import jobs, live_tables
 
 
 def _rows(df):
@@ -107,17 +109,68 @@ def test_monitor_counts_copies_across_files_once(spark, odd_dir):
     rows_match(_rows(live), _rows(monitoring.monitor_monthly_mae(spark, odd_dir)))
 
 
-def test_monitors_read_folder_tables_and_survive_a_stop(spark, small_dir, monkeypatch):
-    """A log stored as a folder, and a stop after the batch's predictions were counted."""
+def test_monitors_read_folder_tables(spark, small_dir):
     src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     spark.read.parquet(f"{small_dir}/prediction_log.parquet").repartition(3).write.parquet(f"{src}/prediction_log.parquet")
-    whole = ingest.write_batch
+    rows_match(_rows(jobs.stream_monthly_mae(spark, src)), _rows(monitoring.monitor_monthly_mae(spark, small_dir)))
 
-    def stop(*args, **kwargs):
-        raise RuntimeError("stopped")
 
-    monkeypatch.setattr(ingest, "write_batch", stop)
-    with pytest.raises(Exception, match="stopped"):
-        jobs.stream_monthly_mae(spark, src)
-    monkeypatch.setattr(ingest, "write_batch", whole)
-    rows_match(_rows(jobs.stream_monthly_mae(spark, src)), _rows(monitoring.monitor_monthly_mae(spark, small_dir)))
+def _run_with_stops(monkeypatch, run):
+    """Stop the job before its first write, restart it, stop it before the second, and so on."""
+    write, stops = DataFrameWriter.parquet, 0
+    while True:
+        left = [stops]
+
+        def stop_in_time(self, *args, **kwargs):
+            if left[0] == 0:
+                raise RuntimeError("stopped")
+            left[0] -= 1
+            return write(self, *args, **kwargs)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", stop_in_time)
+        try:
+            return _rows(run()), stops
+        except Exception as stopped:
+            assert "stopped" in str(stopped)
+            stops += 1
+        finally:
+            monkeypatch.setattr(DataFrameWriter, "parquet", write)
+
+
+@pytest.mark.parametrize("job,table,batch", [
+    (jobs.stream_monthly_demand, "order_lines", demand.build_monthly_demand),
+    (jobs.ingest_order_lines, "order_lines", None),
+    (jobs.stream_monthly_mae, "prediction_log", monitoring.monitor_monthly_mae),
+    (jobs.stream_input_drift, "prediction_log", monitoring.monitor_input_drift),
+    (jobs.score_request_stream, "forecast_requests", serving.score_requests),
+])
+def test_stops_before_any_write_change_nothing(spark, small_dir, monkeypatch, job, table, batch):
+    """Two files arrive one after the other, and the job is stopped before each of its writes."""
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.read.parquet(f"{small_dir}/{table}.parquet")
+    early = F.pmod(F.xxhash64(*rows.columns), F.lit(3)) > 0
+    if table == "forecast_requests":
+        routes = serving.current_routes(spark, small_dir)
+        monkeypatch.setattr(serving, "current_routes", lambda *_: routes)
+    _write_file(rows.filter(early), src, "stage1", f"{table}.parquet")
+    _run_with_stops(monkeypatch, lambda: job(spark, src))
+    _write_file(rows.filter(~early), src, "stage2", f"{table}-2.parquet")
+    found, stops = _run_with_stops(monkeypatch, lambda: job(spark, src))
+    assert stops > 1
+    if batch is None:
+        good, _ = ingest.split_batch(rows)
+        assert sorted(map(str, found)) == sorted(map(str, _rows(good)))
+    else:
+        expected = batch(spark, small_dir)
+        rows_match(found, _rows(expected.select(*job(spark, src).columns)))
+
+
+def test_live_tables_grow_with_their_keys_only(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/live"
+    schema, want = "k string, day date, v int", {}
+    for batch in range(7):
+        changed = [("a", dt.date(2015, 1, 1), batch), (f"b{batch % 2}", dt.date(2015, 2, 1), batch), (None, None, batch)]
+        want |= {r[:2]: r[2] for r in changed}
+        live_tables.revise(spark.createDataFrame(changed, schema), path, ["k", "day"], "day", batch)
+        assert {r[:2]: r[2] for r in live_tables.read_live(spark, path, schema).collect()} == want
+    assert spark.read.parquet(path).count() <= 2 * len(want)
