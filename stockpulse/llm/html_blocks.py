@@ -16,6 +16,7 @@ _TAG = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?>[^\"'>]+|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>",
     re.S,
 )
+_HEADING = re.compile("h[1-6]")
 _ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""")
 
 #: Elements whose content is never text of the page.
@@ -38,6 +39,10 @@ FURNITURE_WORDS = frozenset(
     "popup promo promoted promotion recommended related replies respond share sharing sidebar signup skip social sponsor sponsored "
     "subscribe subscription toolbar widget".split()
 )
+#: Words that only say which part of the furniture an element is.
+FURNITURE_PARTS = frozenset("area bar block bottom box btn button buttons container form icons inline item items link links list section slot top unit wrap wrapper".split())
+#: Words that may as well name a part of an article.
+ARTICLE_WORDS = frozenset("discussion notice related social".split())
 #: Elements that hold the content, whatever their class says.
 CONTENT = frozenset(("article", "body", "html", "main"))
 #: An opening tag ends an open element of its group, up to one of the containers.
@@ -145,16 +150,25 @@ def _is_furniture(name: str, attributes: str, inside: bool) -> bool:
     if name in CONTENT or not attributes or "=" not in attributes and "hidden" not in attributes:
         return False
     found = {k.lower(): html.unescape(v.strip("\"'")).lower() for k, v in _ATTRIBUTE.findall(attributes)}
-    marks = f"{found.get('class', '')} {found.get('id', '')}"
+    marks = f"{found.get('class', '')} {found.get('id', '')}".split()
     return (
         found.get("role") in FURNITURE_ROLES and found["role"] != name
         or found.get("aria-hidden") == "true"
         or re.search(r"(?:^|\s)hidden(?:\s|=|/|$)", attributes) is not None
         or "display:none" in found.get("style", "").replace(" ", "")
-        or any(w in FURNITURE_WORDS for mark in marks.split() if not mark.startswith(("no-", "has-", "with-")) for w in re.findall("[a-z]+", mark))
+        or (not _HEADING.fullmatch(name) and any(map(_marks_furniture, found.get("class", "").split())) if inside else
+            any(w in FURNITURE_WORDS for mark in marks if not mark.startswith(("no-", "has-", "with-")) for w in re.findall("[a-z]+", mark)))
     )
 
 
+def _marks_furniture(mark: str) -> bool:
+    """Whether a class inside an article names page furniture and nothing else.
+
+    Ids there often come from the words of a heading, so they say nothing."""
+    words = set(re.findall("[a-z]+", mark)) - FURNITURE_PARTS
+    return bool(words) and words <= FURNITURE_WORDS and not words <= ARTICLE_WORDS
+
+
 def read_blocks(page: str | None, furniture: bool = True) -> list[Block]:
     """All visible blocks of a page, character references decoded, white space single.
 

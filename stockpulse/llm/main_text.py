@@ -35,9 +35,11 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 
 def first_pass(block: Block) -> bool | None:
-    """True: content. False: not content. None: left to its neighbours."""
+    """True: content. False: not content. None: left to its neighbours.
+
+    In an article a block of links is none of the menus, which lie outside."""
     if block.linked > MAX_LINK_DENSITY * len(block.text):
-        return False
+        return None if block.inside else False
     found = _WORD.findall(block.text.lower())
     if len(found) < MIN_WORDS:
         return None

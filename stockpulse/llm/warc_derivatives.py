@@ -2,7 +2,8 @@
 
 Each response gives two records that refer back to it: ``metadata`` (type
 ``application/warc-fields``: status, source headers and digests) and ``conversion``
-(``text/plain``: the page's visible text, a line for each block).
+(``text/plain``: the page's visible text, a line for each block). Chunked bodies are joined before
+digests are taken, and compressed ones unpacked before their text is read.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,6 +24,7 @@ RECORD = (
     "record_id string, record_type string, refers_to string, target_uri string, record_date timestamp, content_type string, "
     "content_length long, block_digest string, source_digest string, source_headers map<string, string>, block string"
 )
+_CHUNK = re.compile(rb"\s*([0-9a-fA-F]{1,8})[^\r\n]*\r\n")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
 
@@ -47,6 +50,56 @@ def split_response(response: bytes) -> tuple[str, dict[str, str], bytes]:
     return status, headers, body
 
 
+def joined_chunks(body: bytes) -> bytes:
+    """A body sent in chunks, without their sizes; what doesn't read as chunks stays as it is."""
+    parts, at = [], 0
+    while size := _CHUNK.match(body, at):
+        length = int(size[1], 16)
+        parts.append(body[size.end() : size.end() + length])
+        if length == 0:
+            return b"".join(parts)
+        at = size.end() + length
+        at += 2 if body[at : at + 2] == b"\r\n" else 0
+    return b"".join(parts) if parts and at >= len(body) else body
+
+
+def unpacked(body: bytes, encodings: str) -> bytes:
+    """A body without its compressions, the last one first; one that can't be undone ends the search.
+
+    Of a damaged or cut body, what could be unpacked before the damage."""
+    for name in reversed([e.strip().lower() for e in encodings.split(",")]):
+        if name in ("", "identity"):
+            continue
+        if name in ("gzip", "x-gzip"):
+            tries = [zlib.MAX_WBITS | 16]
+        elif name == "deflate":
+            tries = [zlib.MAX_WBITS, -zlib.MAX_WBITS]
+        else:
+            return b""
+        for window in tries:
+            if (found := _inflated(body, window)) or not body:
+                break
+        body = found
+    return body
+
+
+def _inflated(packed: bytes, window: int) -> bytes:
+    parts = []
+    while packed:  # a gzip body may have several members
+        stream = zlib.decompressobj(window)
+        try:
+            for at in range(0, len(packed), 1 << 16):
+                parts.append(stream.decompress(packed[at : at + (1 << 16)]))
+                if stream.eof:
+                    packed = stream.unused_data + packed[at + (1 << 16) :]
+                    break
+            else:
+                break
+        except zlib.error:
+            break
+    return b"".join(parts)
+
+
 def plain_text(body: bytes, content_type: str) -> str:
     """Visible text of an HTML body, a text body as it is, '' for other types."""
     kind = content_type.partition(";")[0].strip().lower()
@@ -63,11 +116,13 @@ def plain_text(body: bytes, content_type: str) -> str:
 def derive(record_id: str | None, uri: str | None, date, response: bytes | None) -> list[dict]:
     """The metadata record and the conversion record of one response."""
     status, headers, body = split_response(bytes(response or b""))
+    if "chunked" in headers.get("transfer-encoding", "").lower():
+        body = joined_chunks(body)
     source = {"refers_to": record_id, "target_uri": uri, "record_date": date, "source_digest": digest(body), "source_headers": headers}
     fields = {"http-status": status, "payload-length": str(len(body)), "payload-digest": source["source_digest"]} | {f"http-{k}": v for k, v in headers.items()}
     blocks = {
         ("metadata", "application/warc-fields"): "".join(f"{k}: {v}\r\n" for k, v in fields.items()),
-        ("conversion", "text/plain"): plain_text(body, headers.get("content-type", "")),
+        ("conversion", "text/plain"): plain_text(unpacked(body, headers.get("content-encoding", "")), headers.get("content-type", "")),
     }
     out = []
     for (kind, content_type), block in blocks.items():

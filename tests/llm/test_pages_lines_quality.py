@@ -1,7 +1,9 @@
 """Page text, archive records, line templates and quality rules."""
 
+import gzip
 import hashlib
 import random
+import zlib
 
 import pytest
 
@@ -20,7 +22,7 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><b
 
 def test_main_text_of_a_page():
     assert main_text.main_text(PAGE).split("\n\n") == [
-        "Title & more", "First of the paragraphs that we have in this text, and it is long. Next line", "Short.", "One", "Two", "a b"]
+        "Title & more", "First of the paragraphs that we have in this text, and it is long. Next line", "Short.", "One", "Two", "Read also: something else", "a b"]
 
 
 @pytest.mark.parametrize("page,text", [
@@ -48,6 +50,16 @@ def test_pages_in_a_form(page, text):
     assert main_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("inner,text", [
+    ('<section id="discussion"><h2 id="social-impact">Impact</h2><p>Text</p></section>', "Impact\n\nText"), ('<div class="related-work">Text</div>', "Text"),
+    ('<section class="discussion">Text</section>', "Text"), ('<div class="ad-box">Buy</div>Text', "Text"), ('<ul class="share-buttons"><li>Send</ul>Text', "Text"),
+    ('<p><a href="/a">All of it is a link</a></p><p>Text</p>', "All of it is a link\n\nText"), ('<section class="comments"><p>I read it</p></section>Text', "Text"),
+    ('<aside>Aside</aside><div role="search">Find</div>Text', "Text"),
+])
+def test_articles_keep_their_sections(inner, text):
+    assert main_text.main_text(f"<nav><a href=/>Home</a></nav><article>{inner}</article>") == text
+
+
 def test_second_pass():
     assert main_text.second_pass([None, True, None, False, None, False, None]) == [True, True, True, False, False, False, False]
     assert main_text.second_pass([None, False, None], True) == [True, False, True]
@@ -68,6 +80,27 @@ def test_derived_records(spark):
     assert warc_derivatives.derive_records(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("coding,pack", [
+    ("gzip", gzip.compress), ("GZIP", lambda b: gzip.compress(b[:9]) + gzip.compress(b[9:])), ("deflate", zlib.compress), ("identity", bytes),
+    ("deflate", lambda b: zlib.compress(b)[2:-4]), ("deflate, gzip", lambda b: gzip.compress(zlib.compress(b))), ("", bytes),
+])
+def test_packed_and_chunked_responses(coding, pack):
+    page = "<p>café</p><p>b</p>".encode() * 9000
+    body = pack(page)
+    chunks = b"".join(b"%x;x=1\r\n%s\r\n" % (len(c), c) for c in (body[i : i + 1000] for i in range(0, len(body), 1000))) + b"0\r\nX-After: 1\r\n\r\n"
+    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: {coding}\r\n"
+    for response in (head.encode() + b"\r\n" + body, head.encode() + b"Transfer-Encoding: chunked\r\n\r\n" + chunks):
+        meta, text = warc_derivatives.derive("<urn:1>", "u", None, response)
+        assert text["block"] == "\n".join(["café", "b"] * 9000) and text["source_digest"] == warc_derivatives.digest(body)
+
+
+def test_damaged_bodies_give_what_can_be_read():
+    whole = gzip.compress(("<p>" + " ".join(map(str, range(30_000)))).encode())
+    assert warc_derivatives.unpacked(whole[: len(whole) // 2], "gzip").startswith(b"<p>0 1 2")
+    assert warc_derivatives.unpacked(b"no gzip", "gzip") == warc_derivatives.unpacked(b"x", "br") == warc_derivatives.unpacked(b"", "gzip") == b""
+    assert warc_derivatives.joined_chunks(b"<p>no chunks") == b"<p>no chunks"
+
+
 def test_recurring_lines_go_but_for_the_first(spark):
     own = lambda i: f"line {hashlib.md5(str(i).encode()).hexdigest()} that only this one has"
     long = "share this article number {} with all of your friends and family {} before the day is over"

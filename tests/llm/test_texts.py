@@ -50,12 +50,13 @@ def plain_match(text, items, window):
     return len(words), len(hit), sorted(ids)
 
 
-def test_benchmark_matches_equal_plain_search(spark, odd_texts):
+@pytest.mark.parametrize("automaton_chars", [10, 10**6])
+def test_benchmark_matches_equal_plain_search(spark, odd_texts, automaton_chars):
     items = [(1, odd_texts[18]), (2, "The, OF and"), (10, odd_texts[19][:200]), (3, None), (4, "..."), (5, odd_texts[18]), (6, "東京 it")]
     texts = odd_texts + ["see the of AND the of and!", f"before {odd_texts[19]} after", "東京-it 東京 it", "the of andes"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     bench = spark.createDataFrame(items, "item_id long, text string")
-    for r in decontaminate.find_benchmark(docs, bench).collect():
+    for r in decontaminate.find_benchmark(docs, bench, automaton_chars=automaton_chars).collect():
         m = r.benchmark_match
         assert (m.n_words, m.n_hit, list(m.item_ids)) == plain_match(r.text, items, 13), r.text
         assert sum(plain_match(r.text[s.start : s.end], [], 13)[0] for s in m.spans) == m.n_hit
