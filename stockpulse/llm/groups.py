@@ -32,7 +32,7 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def block_pairs(rows: DataFrame, keys: list[str], member: str, block: int = BLOCK) -> DataFrame:
+def block_pairs(rows: DataFrame, keys: list[str], member: str, block: int | None = None) -> DataFrame:
     """Deal rows to bounded groups (keys, ``lo``, ``hi``) in which all pairs of a key meet.
 
     A key of at most ``block`` rows keeps one group (0, 0). A larger one is split by the
@@ -42,7 +42,7 @@ def block_pairs(rows: DataFrame, keys: list[str], member: str, block: int = BLOC
     size for ``groupBy(pack).applyInPandas``. ``rows`` should be materialised: it is read
     twice.
     """
-    spark = rows.sparkSession
+    spark, block = rows.sparkSession, block or BLOCK
     hot = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > block)
     hot = cut_lineage(hot.withColumn("_blocks", F.ceil(F.col("_n") / block).cast("int")).drop("_n"))
     n_hot, n_rows = hot.count(), rows.count()

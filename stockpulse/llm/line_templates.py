@@ -9,7 +9,8 @@ field. Two lines of a leaf that agree but for such a field share a template, so
 template is one key, and counting documents for each key replaces comparing lines.
 
 Long lines may differ in any places. Each is compared with the earliest line that has the same
-few tokens in the same place, for several places, and recurs if enough of their tokens are equal.
+few tokens in the same place, for several places, and recurs if enough of their tokens are equal. Lines
+that are unlike the earliest are compared with each other, so that it hides no other template.
 """
 
 from __future__ import annotations
@@ -24,14 +25,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockpulse.llm.groups import block_pairs, written
 from stockpulse.session import cut_lineage
 
 #: Leading tokens that lead to a leaf, after the number of tokens.
 LEADING = 3
 #: The tokens after them fall into so many fields, of which one may vary.
 FIELDS = 5
-#: Lines of fewer tokens are too common in ordinary prose to be templates.
-MIN_TOKENS = 4
+#: Lines of fewer tokens are common in ordinary prose, so they are templates only from so many copies on.
+MIN_TOKENS, SHORT_COPIES = 4, 10
 #: Different words for each other token that a template needs; with fewer, its numbers are what the line says.
 WORDS = 1.5
 #: From so many tokens after the leading ones, lines are also compared token by token.
@@ -49,14 +51,14 @@ _SHORT_LINE, _LONG_LINE = "I", "H"
 
 
 def token_codes(line: str) -> array:
-    """A code for each token of a line; empty for short lines.
+    """A code for each token of a line; short lines have codes of their exact tokens.
 
     A line of numbers with few words gets a digest of its exact tokens, which reads as a line of
     four tokens and so has no variable field.
     """
     tokens = line.split()
     if len(tokens) < MIN_TOKENS:
-        return array(_SHORT_LINE)
+        return array(_SHORT_LINE, [crc32(t.encode("utf-8", "replace")) or 1 for t in tokens])
     numbers = _DIGIT.search(line) is not None
     if numbers:
         words = [t for t in tokens if _LETTER.search(t) and not _DIGIT.search(t)]
@@ -102,7 +104,7 @@ def _template_keys(codes: array) -> list[int]:
 
 
 def template_keys(line: str) -> list[int]:
-    """Keys of the templates of a line, as signed 64-bit numbers; none for short lines."""
+    """Keys of the templates of a line, as signed 64-bit numbers; none for a blank one."""
     return _template_keys(token_codes(line))
 
 
@@ -122,6 +124,27 @@ def similar(a: array, b: array) -> bool:
     return int((constant & (x == y)).sum()) >= SIMILAR * int(constant.sum())
 
 
+def _recurring_in_group(docs: np.ndarray, own: np.ndarray, codes: np.ndarray, both: bool) -> np.ndarray:
+    """Which lines of a group are like a line of an earlier document.
+
+    ``both``: the group joins two blocks, and lines of the same block are compared elsewhere."""
+    found = np.zeros(len(docs), dtype=bool)
+    for i, line in enumerate(codes):
+        other = np.flatnonzero((docs < docs[i]) & (own != own[i]) if both else docs < docs[i])
+        constant = (codes[other] != _FIELD) | (line != _FIELD)
+        found[i] = (((codes[other] == line) & constant).sum(axis=1) >= SIMILAR * constant.sum(axis=1)).any()
+    return found
+
+
+def _recurring_in_pack(pack: pd.DataFrame) -> pd.DataFrame:
+    lines = []
+    for (_, _, lo, hi), group in pack.groupby(["place", pack["codes"].map(len), "lo", "hi"], sort=False):
+        if len(group) > 1:
+            codes = np.stack([np.asarray(_unpack(c)) for c in group["codes"]])
+            lines.append(group[_recurring_in_group(group["doc"].to_numpy(), group["own"].to_numpy(), codes, lo != hi)])
+    return pd.concat(lines)[["doc", "line"]] if lines else pack[["doc", "line"]][:0]
+
+
 def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Lines that repeat a template of an earlier document: ``key`` and ``lines`` (their
     numbers from 0, ascending). The document with the smallest key keeps its lines.
@@ -147,19 +170,22 @@ def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([similar(_unpack(x), _unpack(y)) for x, y in zip(a, b)], dtype=bool)
 
+    few = F.length("codes") < 1 + 4 * MIN_TOKENS  # a byte for the type and four for each token
+
     def shared(rows: DataFrame, by: str) -> DataFrame:
-        return rows.groupBy(by).agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last")
+        found = rows.groupBy(by).agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count(F.lit(1)).alias("n"), F.max("least").alias("least"))
+        return found.where("first < last and n >= least").drop("last", "n", "least")
 
     # The codes of all lines are not stored: they are made once to find the shared leaves and once for the lines in them.
     coded = (
         docs.where(F.col(key).isNotNull())
         .select(F.col(key).alias("doc"), F.explode(coded_lines(F.col(text))).alias("l"))
-        .select("doc", "l.line", "l.leaf", "l.codes")
+        .select("doc", "l.line", "l.leaf", "l.codes").withColumn("least", F.when(few, SHORT_COPIES).otherwise(2))
     )
     leaves = cut_lineage(shared(coded, "leaf").select("leaf"))
     lines = cut_lineage(coded.join(leaves, "leaf", "left_semi").drop("leaf"))
 
-    keyed = lines.select("doc", "line", F.explode(templates("codes")).alias("template"))
+    keyed = lines.select("doc", "line", "least", F.explode(templates("codes")).alias("template"))
     same = cut_lineage(keyed.join(cut_lineage(shared(keyed, "template")), "template").where("doc > first").select("doc", "line").distinct())
 
     # Only lines without an earlier copy are compared, so a line that stands everywhere is compared once.
@@ -168,8 +194,16 @@ def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     earliest = cut_lineage(placed.groupBy("place").agg(F.min(F.struct("doc", "line")).alias("e"), F.max("doc").alias("last")).where("e.doc < last"))
     pairs = placed.join(earliest, "place").where("doc > e.doc").select("doc", "line", F.col("e.doc").alias("doc0"), F.col("e.line").alias("line0")).distinct()
     codes0 = lines.select(F.col("doc").alias("doc0"), F.col("line").alias("line0"), F.col("codes").alias("codes0"))
-    close = pairs.join(lines, ["doc", "line"]).join(codes0, ["doc0", "line0"]).where(alike("codes", "codes0")).select("doc", "line")
-    return same.unionByName(close).groupBy(F.col("doc").alias(key)).agg(F.array_sort(F.collect_set("line")).alias("lines"))
+    close = cut_lineage(pairs.join(lines, ["doc", "line"]).join(codes0, ["doc0", "line0"]).where(alike("codes", "codes0")).select("doc", "line").distinct())
+
+    # What is like none of the earliest lines may still be like each other.
+    left = cut_lineage(placed.join(close, ["doc", "line"], "left_anti"))
+    several = left.groupBy("place").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("place")
+    rest = written(left.join(several, "place", "left_semi").join(lines.select("doc", "line", "codes"), ["doc", "line"]))
+    others = block_pairs(rest.withColumn("at", F.xxhash64("doc", "line")), ["place"], "at")
+    kind = docs.schema[key].dataType.simpleString()
+    unlike = others.groupBy("pack").applyInPandas(_recurring_in_pack, f"doc {kind}, line int")
+    return same.unionByName(close).unionByName(unlike).groupBy(F.col("doc").alias(key)).agg(F.array_sort(F.collect_set("line")).alias("lines"))
 
 
 def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", into: str = "dropped_lines") -> DataFrame:

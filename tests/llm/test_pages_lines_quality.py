@@ -8,7 +8,7 @@ import zlib
 import pytest
 
 import corpus_pipeline
-from stockpulse.llm import jobs, line_templates, main_text, quality_rules, warc_derivatives
+from stockpulse.llm import groups, jobs, line_templates, main_text, quality_rules, warc_derivatives
 
 # A page made up for the test, with the furniture and the broken markup of real ones.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="has-sidebar"><header><h1>Site</h1></header>
@@ -116,7 +116,37 @@ def test_templates_need_equal_length_and_leading_tokens():
     base = "a b c d e f g h i j k l m n"
     assert keys(base) & keys(base.replace("h", "X")) and keys("error 17 in disk sda1") == keys("error 4 in disk sdb2")
     assert not keys(base) & keys(base + " o") and not keys(base) & keys(base.replace("b", "X")) and not keys(base) & keys(base.replace("d", "X").replace("n", "Y"))
-    assert keys("") == keys("one two three") == set()
+    assert keys("") == set() and keys("one two three") == keys("one  two three ") != keys("one two four")
+
+
+def test_short_lines_recur_from_several_copies_on(spark):
+    texts = [f"own text number {chr(97 + i)} of them\nRead more\n\nThe end" if i < 9 else "Read more" for i in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert found == {i: t if i == 0 else t.replace("Read more\n", "") if i < 9 else "" for i, t in enumerate(texts)}
+
+
+@pytest.mark.parametrize("block", [5, 600])
+def test_long_lines_equal_brute_force(spark, monkeypatch, block):
+    """Lines of made-up words from a few templates that share tokens with each other."""
+    monkeypatch.setattr(groups, "BLOCK", block)
+    rng = random.Random(8)
+    base = [f"w{i}x".replace("0", "o").translate(str.maketrans("123456789", "abcdefghi")) for i in range(40)]
+    forms = [[w if i < 8 or rng.random() < 0.4 else f"{w}{chr(107 + k)}" for i, w in enumerate(base)] for k in range(12)]
+    rows = [[w if i < 3 or rng.random() < 0.88 else f"y{rng.choice('abcdefgh')}{rng.choice('abcdefgh')}" for i, w in enumerate(forms[rng.randrange(12)])] for _ in range(150)]
+    docs = spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], "doc_id long, text string")
+    like = lambda a, b: sum(x == y for x, y in zip(a, b)) >= line_templates.SIMILAR * len(a)
+    want = {i for i, r in enumerate(rows) if any(like(r, earlier) for earlier in rows[:i])}
+    found = {r.doc_id for r in line_templates.recurring_lines(docs).collect()}
+    assert found <= want and len(found) >= 0.95 * len(want) > 100
+
+
+def test_an_unlike_earlier_line_hides_nothing(spark):
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(60)]
+    unlike = [w if i % 20 < 8 else f"other{chr(97 + i % 26)}" for i, w in enumerate(words)]
+    near = ["changed" if i in (30, 31, 50) else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame(list(enumerate(map(" ".join, (unlike, words, near)))), "doc_id long, text string")
+    assert [(r.doc_id, list(r.lines)) for r in line_templates.recurring_lines(docs).collect()] == [(2, [0])]
 
 
 def test_long_lines_may_differ_in_several_places(spark):
