@@ -105,3 +105,20 @@ def test_shards_match_the_mixture(spark, odd_docs):
     few = sharding.interleave(odd_docs, "doc_id", "source", 5)
     assert few.count() == odd_docs.count() and max(Counter(r.shard for r in few.collect()).values()) == -(-odd_docs.count() // 5)
     assert sharding.interleave(odd_docs.limit(0), "doc_id", "source", 5).count() == 0
+
+
+def test_pivot_lists_thin_out_and_keep_near_vectors():
+    """Random vectors meet less often with more pivots; close ones nearly always meet."""
+    rng = np.random.default_rng(9)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    a, other = unit(rng.normal(size=(2000, 64))), unit(rng.normal(size=(2000, 64)))
+    side = rng.normal(size=a.shape)
+    near = 0.94 * a + (1 - 0.94**2) ** 0.5 * unit(side - (side * a).sum(axis=1, keepdims=True) * a)
+    meetings = []
+    for pivots in (256, 1024, 4096):
+        reference = pivot_index.spread_pivots(unit(rng.normal(size=(pivots, 64))), pivots)
+        keys, close, far = (pivot_index.list_keys(v, reference) for v in (a, near, other))
+        shared = lambda x, y: np.array([len(set(p) & set(q)) for p, q in zip(x.tolist(), y.tolist())])
+        assert (shared(keys, close) > 0).mean() > 0.95
+        meetings.append(np.mean([shared(keys, np.roll(far, i, axis=0)).mean() for i in range(20)]))
+    assert meetings[0] > 2 * meetings[1] > 4 * meetings[2]
