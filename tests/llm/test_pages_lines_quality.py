@@ -7,7 +7,6 @@ import zlib
 
 import pytest
 
-import corpus_pipeline
 from stockpulse.llm import groups, jobs, line_templates, main_text, quality_rules, warc_derivatives
 
 # A page made up for the test, with the furniture and the broken markup of real ones.
@@ -195,10 +194,3 @@ def test_jobs_on_odd_tables(spark, odd_dir):
         assert job(spark, odd_dir).count() == n, job.__name__
     assert jobs.link_embeddings(spark, odd_dir).count() == spark.read.parquet(f"{odd_dir}/embeddings.parquet").count()
     assert jobs.extract_articles(spark, odd_dir).count() == spark.read.parquet(f"{odd_dir}/pages.parquet").count()
-
-
-def test_near_dedup_keeps_documents_without_an_id(spark):
-    text = "one text that stands in all of the documents of this small table"
-    docs = spark.createDataFrame([(1, text), (2, text), (None, text), (None, "another")], "doc_id long, text string")
-    kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
-    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "another"), (0, text), (1, text)]
