@@ -43,7 +43,7 @@ SIMILAR = 0.7
 #: Places where long lines are looked up, and the tokens read at each.
 PLACES, RUN = 8, 4
 
-_DIGIT, _LETTER = re.compile(r"\d"), re.compile(r"[^\W\d_]")
+_DIGIT, _LETTER = re.compile(rb"[0-9]"), re.compile(rb"[A-Za-z\x80-\xff]")
 #: The code of a variable field.
 _FIELD = 0
 #: Array types of token codes. Two bytes do for long lines, which match if a token differs.
@@ -56,16 +56,27 @@ def token_codes(line: str) -> array:
     A line of numbers with few words gets a digest of its exact tokens, which reads as a line of
     four tokens and so has no variable field.
     """
-    tokens = line.split()
+    raw = line.encode("utf-8", "replace")
+    tokens = raw.split()
+    codes = array(_SHORT_LINE, map(crc32, tokens))
     if len(tokens) < MIN_TOKENS:
-        return array(_SHORT_LINE, [crc32(t.encode("utf-8", "replace")) or 1 for t in tokens])
-    numbers = _DIGIT.search(line) is not None
-    if numbers:
-        words = [t for t in tokens if _LETTER.search(t) and not _DIGIT.search(t)]
-        if len(set(words)) < WORDS * (len(tokens) - len(words)):
-            return array(_SHORT_LINE, xxhash.xxh3_128_digest(" ".join(tokens).encode("utf-8", "replace")))
-    kind, mask = (_LONG_LINE, 0xFFFF) if len(tokens) >= LEADING + LONG else (_SHORT_LINE, 0xFFFFFFFF)
-    return array(kind, [_FIELD if numbers and _DIGIT.search(t) else crc32(t.encode("utf-8", "replace")) & mask or 1 for t in tokens])
+        return codes
+    fields = [i for i, t in enumerate(tokens) if _DIGIT.search(t)] if _DIGIT.search(raw) else []
+    if fields:
+        words = {t for t in tokens if _LETTER.search(t) and not _DIGIT.search(t)}
+        others = sum(1 for t in tokens if _DIGIT.search(t) or not _LETTER.search(t))
+        if len(words) < WORDS * others:
+            return array(_SHORT_LINE, xxhash.xxh3_128_digest(b" ".join(tokens)))
+    if len(tokens) >= LEADING + LONG:
+        codes = _halved(codes)
+    for i in fields:
+        codes[i] = _FIELD
+    return codes
+
+
+def _halved(codes: array) -> array:
+    """Codes of two bytes, none of them that of a variable field."""
+    return array(_LONG_LINE, np.maximum(np.frombuffer(codes, dtype=np.uint32).astype(np.uint16), 1).tobytes())
 
 
 def _pack(codes: array) -> bytes:
@@ -85,6 +96,25 @@ def _leaf(codes: array) -> int:
     return _key(codes[:LEADING], len(codes), 0)
 
 
+def leaves_of(text: str | None) -> list[dict]:
+    """The leaf of each line that isn't blank, and how many copies make it a template.
+
+    It depends on the number of tokens and the first few, so the others are only counted."""
+    found = []
+    for line in (text or "").split("\n"):
+        raw = line.encode("utf-8", "replace")
+        tokens = raw.split()
+        if not tokens:
+            continue
+        if _DIGIT.search(raw):
+            leaf = _leaf(token_codes(line))
+        else:
+            head = array(_SHORT_LINE, map(crc32, tokens[:LEADING]))
+            leaf = _key(_halved(head) if len(tokens) >= LEADING + LONG else head, len(tokens), 0)
+        found.append({"leaf": leaf, "least": SHORT_COPIES if len(tokens) < MIN_TOKENS else 2})
+    return found
+
+
 def _has_words(codes: array) -> bool:
     """Whether enough constant tokens stand beside the variable fields."""
     fields = codes.count(_FIELD)
@@ -158,6 +188,10 @@ def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         return pd.Series([[{"line": i, "leaf": _leaf(c), "codes": _pack(c)} for i, line in enumerate((t or "").split("\n")) if (c := token_codes(line))]
                           for t in texts], dtype=object)
 
+    @F.pandas_udf("array<struct<leaf: long, least: int>>")
+    def leaves_in(texts: pd.Series) -> pd.Series:
+        return pd.Series([leaves_of(t) for t in texts], dtype=object)
+
     @F.pandas_udf("array<long>")
     def templates(codes: pd.Series) -> pd.Series:
         return pd.Series([_template_keys(_unpack(c)) for c in codes], dtype=object)
@@ -176,14 +210,11 @@ def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         found = rows.groupBy(by).agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count(F.lit(1)).alias("n"), F.max("least").alias("least"))
         return found.where("first < last and n >= least").drop("last", "n", "least")
 
-    # The codes of all lines are not stored: they are made once to find the shared leaves and once for the lines in them.
-    coded = (
-        docs.where(F.col(key).isNotNull())
-        .select(F.col(key).alias("doc"), F.explode(coded_lines(F.col(text))).alias("l"))
-        .select("doc", "l.line", "l.leaf", "l.codes").withColumn("least", F.when(few, SHORT_COPIES).otherwise(2))
-    )
-    leaves = cut_lineage(shared(coded, "leaf").select("leaf"))
-    lines = cut_lineage(coded.join(leaves, "leaf", "left_semi").drop("leaf"))
+    # The codes of all lines are made for the lines in shared leaves only after those are known.
+    named = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    leaves = cut_lineage(shared(named.select("doc", F.explode(leaves_in("text")).alias("l")).select("doc", "l.*"), "leaf").select("leaf"))
+    coded = named.select("doc", F.explode(coded_lines("text")).alias("l")).select("doc", "l.line", "l.leaf", "l.codes")
+    lines = cut_lineage(coded.join(leaves, "leaf", "left_semi").drop("leaf").withColumn("least", F.when(few, SHORT_COPIES).otherwise(2)))
 
     keyed = lines.select("doc", "line", "least", F.explode(templates("codes")).alias("template"))
     same = cut_lineage(keyed.join(cut_lineage(shared(keyed, "template")), "template").where("doc > first").select("doc", "line").distinct())

@@ -118,6 +118,12 @@ def test_templates_need_equal_length_and_leading_tokens():
     assert keys("") == set() and keys("one two three") == keys("one  two three ") != keys("one two four")
 
 
+def test_leaves_agree_with_the_codes_of_lines(odd_texts):
+    for line in "\n".join(t for t in odd_texts if t).split("\n") + ["a b 3 c d e f", "x " * 30, "one two three"]:
+        codes = line_templates.token_codes(line)
+        assert [f["leaf"] for f in line_templates.leaves_of(line)] == ([line_templates._leaf(codes)] if codes else [])
+
+
 def test_short_lines_recur_from_several_copies_on(spark):
     texts = [f"own text number {chr(97 + i)} of them\nRead more\n\nThe end" if i < 9 else "Read more" for i in range(12)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
