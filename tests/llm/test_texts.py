@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -36,6 +37,17 @@ def test_counts_equal_the_tokenizer(odd_docs, frequent):
     assert sorted(map(tuple, token_counts.count_tokens(odd_docs, frequent=frequent).collect())) == want
 
 
+def test_pre_tokens_are_shared_between_words_and_count_like_the_tokenizer():
+    units = token_counts.pre_tokens(token_counts.vocabulary_path())
+    assert units.count(Counter(["Read", "read,", "(READ)", "it's"])) == {"read": 3, ",": 1, "(": 1, ")": 1, "it": 1, "'s": 1}
+    rng = random.Random(1)
+    signs = "ab'stredlvmS19_!|\x1f\x00é\u0301Σ東。\u0558 "
+    for _ in range(3000):
+        text = "".join(rng.choice([*signs, "<|endoftext|>"]) for _ in range(rng.randrange(30)))
+        got = sum(n * units.pieces(unit) for unit, n in units.count(Counter(token_counts.words(text))).items())
+        assert got == len(units.tokenizer.encode(text, add_special_tokens=False).ids), repr(text)
+
+
 def plain_match(text, items, window):
     """The contamination rule by comparing every window with every place."""
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
