@@ -76,7 +76,7 @@ def forecast_accuracy_by_horizon(spark: SparkSession, data_dir: str, cfg: Demand
         scored = gbm.predict(model, prepare.on_or_after(known, cfg.test_cutoff))
         return horizon, *scored.agg(*error_metric_aggs("forecast", "demand")).first()
 
-    with ThreadPoolExecutor(max_workers=cfg.tuning_parallelism) as pool:
+    with ThreadPoolExecutor(max_workers=gbm.fits_at_once(typed, cfg)) as pool:
         found = list(pool.map(measure, range(1, cfg.horizons + 1)))
     return spark.createDataFrame(found, "horizon int, rows bigint, rmse double, mae double, bias double")
 
@@ -98,7 +98,7 @@ def monthly_retraining_backtest(spark: SparkSession, data_dir: str, cfg: DemandC
         n, old = gbm.predict(frozen, this).agg(F.count(F.lit(1)), mae).first()
         return month, n, old, gbm.predict(refitted, this).agg(mae).first()[0]
 
-    with ThreadPoolExecutor(max_workers=cfg.tuning_parallelism) as pool:
+    with ThreadPoolExecutor(max_workers=gbm.fits_at_once(rows, cfg)) as pool:
         found = list(pool.map(measure, months))
     out = spark.createDataFrame(found, "period date, rows bigint, frozen_mae double, refitted_mae double")
     return out.withColumn("gain", evaluate.relative_gain(F.col("frozen_mae"), F.col("refitted_mae")))

@@ -90,6 +90,15 @@ def test_first_trees_are_the_shorter_fit(fitted, rows):
     assert forecasts(short) == forecasts(gbm.fit_model(train, CFG, 4))
 
 
+def test_fits_share_training_vectors(fitted, rows):
+    train = modeling.rows_to_train(rows, CFG.train_cutoff)
+    vectors = gbm.training_vectors(train, CFG)
+    assert vectors.count() == train.count()
+    assert vectors.rdd.getNumPartitions() == 1  # few rows: one task for each level of a tree
+    forecasts = lambda model: sorted((str(r.asDict()), r.forecast) for r in gbm.predict(model, rows.limit(300)).drop("prediction").collect())
+    assert forecasts(gbm.fit_model(vectors, CFG)) == forecasts(fitted)
+
+
 def test_patience_rule():
     curve = [5, 4, 3, 3.5, 3.2, 3.1, 3.3]
     assert gbm.pick_rounds(curve, 2) == (3, 5)
