@@ -99,6 +99,14 @@ def test_fits_share_training_vectors(fitted, rows):
     assert forecasts(gbm.fit_model(vectors, CFG)) == forecasts(fitted)
 
 
+def test_comparison_prepares_its_rows_once(spark, small_dir, monkeypatch):
+    made, prepare_vectors = [], gbm.training_vectors
+    monkeypatch.setattr(gbm, "training_vectors", lambda *a: made.append(1) or prepare_vectors(*a))
+    cfg = dataclasses.replace(CFG, boosting_rounds=3, max_rounds=4, patience=2, seed=7)
+    out = modeling.compare_tuned_model(spark, small_dir, cfg, trials=2, rounds=2).collect()
+    assert {r.model for r in out} == {"default", "tuned"} and len(made) == 1
+
+
 def test_patience_rule():
     curve = [5, 4, 3, 3.5, 3.2, 3.1, 3.3]
     assert gbm.pick_rounds(curve, 2) == (3, 5)
