@@ -39,6 +39,8 @@ class DemandConfig:
     max_rounds: int = 1000
     # Layout of the model's input (fixed by configuration, so refits are reproducible).
     model_rows_per_partition: int = 100_000
+    # From so many rows on, trees are grown on rows kept as bin numbers.
+    binned_fit_rows: int = 1_000_000
     patience: int = 50
     # Longest lead time, in months, whose accuracy is measured.
     horizons: int = 6

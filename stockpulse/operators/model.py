@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.config import DEFAULT_CONFIG, DemandConfig
+from stockpulse.operators import boosting
 from stockpulse.session import cut_lineage
 
 NULL_SENTINEL = -1.0
@@ -52,6 +53,16 @@ def regressor(cfg: DemandConfig = DEFAULT_CONFIG, rounds: int | None = None, **p
     )
 
 
+def fit_trees(vectors: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG, rounds: int | None = None,
+              **params) -> GBTRegressionModel:
+    """Both ways of fitting grow the same trees, except where feature bins come from another sample
+    of the rows. On few rows Spark ML's own is faster, on many the one that keeps rows as bin numbers."""
+    trees = regressor(cfg, rounds, **params)
+    if vectors.count() < cfg.binned_fit_rows:
+        return trees.fit(vectors)
+    return boosting.fit_boosted_trees(trees, vectors)
+
+
 def training_layout(train: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """The training rows in a layout that depends only on their values.
 
@@ -91,7 +102,7 @@ def fit_model(train: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG, rounds: int
               **params) -> PipelineModel:
     """Fit on training rows, or on the ``training_vectors`` made of them."""
     vectors = train if VECTOR_COL in train.columns else training_vectors(train, cfg)
-    return PipelineModel([*input_stages(cfg), regressor(cfg, rounds, **params).fit(vectors)])
+    return PipelineModel([*input_stages(cfg), fit_trees(vectors, cfg, rounds, **params)])
 
 
 def booster(model: PipelineModel) -> GBTRegressionModel:

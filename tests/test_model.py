@@ -99,6 +99,26 @@ def test_fits_share_training_vectors(fitted, rows):
     assert forecasts(gbm.fit_model(vectors, CFG)) == forecasts(fitted)
 
 
+def test_trees_on_bin_numbers_are_spark_ml_trees(spark, rows, fitted):
+    train = modeling.rows_to_train(rows, CFG.train_cutoff)
+    vectors = gbm.training_vectors(train, CFG)
+    binned = gbm.fit_model(vectors.repartition(3), dataclasses.replace(CFG, binned_fit_rows=0))
+    ours, theirs = gbm.booster(binned), gbm.booster(fitted)
+    assert ours.uid.startswith("boosted_trees") and [t.numNodes for t in ours.trees] == [t.numNodes for t in theirs.trees]
+    assert ours.treeWeights == theirs.treeWeights
+    forecasts = lambda model: [r.prediction for r in model.transform(vectors).collect()]
+    assert forecasts(ours) == pytest.approx(forecasts(theirs), abs=1e-5)
+    assert list(ours.featureImportances) == pytest.approx(list(theirs.featureImportances), abs=1e-3)
+
+
+def test_trees_on_bin_numbers_try_some_rows_and_features(spark, rows):
+    vectors = gbm.training_vectors(modeling.rows_to_train(rows, CFG.train_cutoff), CFG)
+    cfg = dataclasses.replace(CFG, binned_fit_rows=0)
+    fit = lambda **p: [r.prediction for r in gbm.fit_trees(vectors, cfg, 3, **p).transform(vectors).collect()]
+    some = {"featureSubsetStrategy": "0.5000", "subsamplingRate": 0.7}
+    assert fit(**some) == fit(**some) != fit()
+
+
 def test_comparison_prepares_its_rows_once(spark, small_dir, monkeypatch):
     made, prepare_vectors = [], gbm.training_vectors
     monkeypatch.setattr(gbm, "training_vectors", lambda *a: made.append(1) or prepare_vectors(*a))
