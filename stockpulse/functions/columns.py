@@ -33,8 +33,16 @@ def order_quantity(order_demand: str | Column = "order_demand",
 
 def parse_order_date(order_date: str | Column = "order_date",
                      fmt: str = "yyyy/M/d") -> Column:
-    """Order day text (``2014/7/3``) as a DATE; null or unparseable text gives null."""
-    return F.try_to_date(_col(order_date), fmt)
+    """Order day text (``2014/7/3``) as a DATE; null or unparseable text gives null.
+
+    A cast reads plain dates several times faster than a pattern, which is left for other text.
+    """
+    text = _col(order_date)
+    by_pattern = F.try_to_date(text, fmt)
+    if fmt != "yyyy/M/d":
+        return by_pattern
+    plain = text.rlike(r"^(?!0000)[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\z")
+    return F.coalesce(F.when(plain, F.replace(text, F.lit("/"), F.lit("-")).try_cast("date")), by_pattern)
 
 
 def month_start(c: str | Column) -> Column:

@@ -55,13 +55,15 @@ def monthly_demand(orders: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> Dat
     One partial (map-side) sum per task, then one shuffle on the group key, so a
     product with a large share of the lines costs one pre-aggregated row per
     task and month. Groups summing to 0 are dropped: a month without demand has
-    no row.
+    no row. Undated lines sum to null and are dropped with them; a filter on the
+    date would parse every date a second time.
     """
+    dated = F.when(F.col("order_day").isNotNull(), F.col("quantity"))
     return (
-        clean_lines(orders, cfg)
+        profiled_lines(orders, cfg)
         .groupBy("product_code", "warehouse", "product_category",
                  month_start("order_day").alias("period"))
-        .agg(F.sum("quantity").alias("demand"))
+        .agg(F.sum(dated).alias("demand"))
         .filter(F.col("demand") > 0)
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stockpulse.config import DEFAULT_CONFIG as CFG
+from stockpulse.functions.columns import parse_order_date
 from stockpulse.operators import croston, evaluate, features, monitor, policy, prepare, profile, segment
 
 D = dt.date
@@ -226,3 +227,20 @@ def test_recent_predictions_across_months_with_copies(spark, n):
     got = [tuple(r) for r in monitor.recent_predictions(log, n).collect()]
     distinct = sorted(set(rows), key=lambda r: (r[1], r[0]), reverse=True)[:n]
     assert got == [tuple(r) for r in distinct]
+
+
+def test_dates_read_by_cast_are_those_of_the_pattern(spark):
+    """Odd date texts made up for the test."""
+    texts = ["2014/7/3", "2014/07/03", "2014/007/3", "2014/2/30", "2012/2/29", "2014/7/3 ", " 2014/7/3", "2014-7-3", "2014/7",
+             "2014/7/", "2014/7/3\n", "2014/7/3T5", "12014/1/1", "2014/13/1", "0001/1/1", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    both = rows.select("t", parse_order_date("t").alias("ours"), F.try_to_date("t", "yyyy/M/d").alias("pattern")).collect()
+    assert [r.t for r in both if r.ours != r.pattern] == [] and sum(r.ours is not None for r in both) == 5
+
+
+def test_monthly_demand_parses_each_date_once(spark):
+    orders = spark.createDataFrame([("P", "W", "C", "2014/7/3", "5"), ("P", "W", "C", None, "7"), ("P", "W", "C", "2014/7/9", "(4)")],
+                                   "product_code string, warehouse string, product_category string, order_date string, order_demand string")
+    monthly = prepare.monthly_demand(orders)
+    assert [(str(r.period), r.demand) for r in monthly.collect()] == [("2014-07-01", 5)]
+    assert monthly._jdf.queryExecution().optimizedPlan().toString().count("try_to_date") == 1
