@@ -1,8 +1,8 @@
 """Gradient boosting of regression trees over rows kept as small bin numbers.
 
-A feature has at most 32 bins, so a row takes one byte per feature. For each level of a tree,
-every task sums its own rows by node, feature and bin; the sums, whose size doesn't depend on the
-number of rows, are added up, and the best splits go out with the next level. Targets are summed as whole
+A feature has at most 32 bins, so the bins of several features fit into one small number. For each level
+of a tree, every task sums its own rows by node and packed number, and from that by feature and bin; the sums,
+whose size doesn't depend on the number of rows, are added up, and the best splits go out with the next level. Targets are summed as whole
 multiples of a small unit. Such sums are exact, so the trees don't depend on how rows are spread.
 
 The result is Spark ML's own model of boosted trees.
@@ -14,6 +14,7 @@ import math
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,46 +23,94 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stockpulse.session import storage_root
 
 BINS = 32
 #: Rows from which the borders between bins are taken.
 BORDER_ROWS = 10_000
 #: Targets are summed in multiples of this.
 UNIT = 2.0 ** -20
-#: Rounds after which residuals are computed anew from the binned rows, which keeps the lineage short.
-RESTART = 50
+#: Rounds after which residuals are written to the checkpoint folder, which keeps the lineage short.
+CHECKPOINT = 50
+#: Bits of a packed number.
+PACKED_BITS = 12
+#: Rows handled at once.
+BLOCK_ROWS = 65_536
+
+
+@dataclass
+class Packing:
+    """Which packed number holds a feature's bin, and where. Rows are summed once for each packed number."""
+
+    number: np.ndarray
+    shift: np.ndarray
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, borders: list[np.ndarray]) -> Packing:
+        bits = np.array([len(b).bit_length() for b in borders])
+        number, shift, last, used = np.zeros_like(bits), np.zeros_like(bits), 0, 0
+        for f in np.argsort(bits, kind="stable"):
+            if used + bits[f] > PACKED_BITS:
+                last, used = last + 1, 0
+            number[f], shift[f] = last, used
+            used += bits[f]
+        return cls(number, shift, bits)
+
+    def pack(self, bins: list[np.ndarray]) -> np.ndarray:
+        packed = np.zeros((self.number.max() + 1, len(bins[0])), np.uint16)
+        for f, values in enumerate(bins):
+            packed[self.number[f]] |= (values << self.shift[f]).astype(np.uint16)
+        return packed
+
+    def by_feature(self, sums: np.ndarray, nodes: int) -> np.ndarray:
+        """Sums by packed number, node and value -> by feature, node and bin."""
+        found = np.zeros((len(self.bits), nodes, BINS))
+        for f, (number, shift, bits) in enumerate(zip(self.number, self.shift, self.bits)):
+            split = sums[number].reshape(nodes, -1, 1 << bits, 1 << shift)
+            found[f, :, :1 << bits] = split.sum(axis=(1, 3))
+        return found.reshape(len(self.bits), -1)
 
 
 @dataclass
 class Tree:
     """A complete binary tree, level by level. A node that isn't split sends all rows left."""
 
+    packing: Packing
     features: list[np.ndarray]
     bins: list[np.ndarray]
     values: np.ndarray | None = None
     weight: float = 1.0
 
-    def nodes(self, binned: np.ndarray) -> np.ndarray:
+    @cached_property
+    def turns(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each level: the packed number that a node looks at, and by node and value whether a row goes right."""
+        value, how = np.arange(1 << PACKED_BITS), self.packing
+        return [(how.number[f], (value >> how.shift[f][:, None] & (1 << how.bits[f][:, None]) - 1) > border[:, None])
+                for f, border in zip(self.features, self.bins)]
+
+    def nodes(self, packed: np.ndarray) -> np.ndarray:
         """The node of each row below the last level."""
-        node, row = np.zeros(binned.shape[1], np.int64), np.arange(binned.shape[1])
-        for feature, border in zip(self.features, self.bins):
-            node = 2 * node + (binned[feature[node], row] > border[node])
+        n = packed.shape[1]
+        node, row, flat = np.zeros(n, np.int64), np.arange(n), packed.reshape(-1)
+        for number, right in self.turns:
+            value = flat.take((number * n).take(node) + row)
+            node = 2 * node + right.reshape(-1).take((node << PACKED_BITS) + value)
         return node
 
 
 @dataclass
 class Block:
-    """Some rows: bin numbers by feature, and what the trees so far leave unexplained."""
+    """Some rows: their packed bin numbers, and what the trees so far leave unexplained."""
 
     number: int
-    binned: np.ndarray
+    packed: np.ndarray
     residual: np.ndarray
 
-    def after(self, trees: list[Tree]) -> Block:
-        residual = self.residual
-        for tree in trees:
-            residual = residual - tree.weight * tree.values[tree.nodes(self.binned)]
-        return Block(self.number, self.binned, residual)
+    def after(self, tree: Tree) -> Block:
+        return Block(self.number, self.packed, self.residual - tree.weight * tree.values[tree.nodes(self.packed)])
 
 
 def borders_of(values: np.ndarray) -> np.ndarray:
@@ -78,22 +127,31 @@ def borders_of(values: np.ndarray) -> np.ndarray:
     return np.array(found)
 
 
-def binned_blocks(rows: DataFrame, borders: list[np.ndarray]):
+def binned_blocks(rows: DataFrame, borders: list[np.ndarray], packing: Packing):
     """The rows (``x`` and ``y``) as an RDD of blocks, in no more partitions than there are cores."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for i, batch in enumerate(batches):
+        made, parts = 0, []
+
+        def block() -> pa.RecordBatch:
+            packed, y = (np.concatenate(part, axis=-1) for part in zip(*parts))
+            number = (TaskContext.get().partitionId() << 32) + made
+            return pa.RecordBatch.from_pydict({"number": [number], "packed": [packed.tobytes()], "y": [y.tobytes()]})
+
+        for batch in batches:
             x = batch.column("x").flatten().to_numpy().reshape(batch.num_rows, len(borders))
-            binned = np.stack([np.searchsorted(b, x[:, f]) for f, b in enumerate(borders)]).astype(np.uint8)
-            number = (TaskContext.get().partitionId() << 32) + i
-            yield pa.RecordBatch.from_pydict({"number": [number], "binned": [binned.tobytes()],
-                                              "y": [batch.column("y").to_numpy().tobytes()]})
+            parts.append((packing.pack([np.searchsorted(b, x[:, f]) for f, b in enumerate(borders)]), batch.column("y").to_numpy()))
+            if sum(len(y) for _, y in parts) >= BLOCK_ROWS:
+                yield block()
+                made, parts = made + 1, []
+        if parts:
+            yield block()
 
     def unpack(row) -> Block:
         y = np.frombuffer(row.y, np.float64)
-        return Block(row.number, np.frombuffer(row.binned, np.uint8).reshape(len(borders), len(y)), y)
+        return Block(row.number, np.frombuffer(row.packed, np.uint16).reshape(-1, len(y)), y)
 
-    packed = rows.mapInArrow(pack, "number bigint, binned binary, y binary").rdd
+    packed = rows.mapInArrow(pack, "number bigint, packed binary, y binary").rdd
     return packed.coalesce(rows.sparkSession.sparkContext.defaultParallelism).map(unpack)
 
 
@@ -101,19 +159,19 @@ def level_sums(blocks: Iterator[Block], tree: Tree, scale: float, fraction: floa
     """Number of rows and sum of targets by node, feature and bin."""
     nodes, sums = 2 ** len(tree.features), None
     for block in blocks:
-        binned, target = block.binned, np.rint(block.residual * (scale / UNIT))
+        packed, target = block.packed, np.rint(block.residual * (scale / UNIT))
         if fraction < 1:
             chosen = np.random.default_rng((*seed, block.number)).random(len(target)) < fraction
-            binned, target = binned[:, chosen], target[chosen]
+            packed, target = packed[:, chosen], target[chosen]
         if sums is None:
-            sums = np.zeros((2, len(binned), nodes * BINS))
-        first = tree.nodes(binned) * BINS
-        for f, bins in enumerate(binned):
-            at = first + bins
-            sums[0, f] += np.bincount(at, minlength=nodes * BINS)
-            sums[1, f] += np.bincount(at, target, nodes * BINS)
+            sums = np.zeros((2, len(packed), nodes << PACKED_BITS))
+        first = tree.nodes(packed) << PACKED_BITS
+        for i, values in enumerate(packed):
+            at = first + values
+            sums[0, i] += np.bincount(at, minlength=nodes << PACKED_BITS)
+            sums[1, i] += np.bincount(at, target, nodes << PACKED_BITS)
     if sums is not None:
-        yield sums
+        yield np.stack([tree.packing.by_feature(part, nodes) for part in sums])
 
 
 def best_splits(sums: np.ndarray, allowed: np.ndarray, min_instances: int) -> tuple[np.ndarray, ...]:
@@ -157,14 +215,15 @@ class _SparkTrees:
             JavaWrapper._new_java_array(weights, self.double), len(self.borders)))
 
 
-def grow_tree(rows, how: GBTRegressor, number: int, features: int, make: _SparkTrees) -> tuple[Tree, object]:
+def grow_tree(rows, how: GBTRegressor, number: int, packing: Packing, make: _SparkTrees) -> tuple[Tree, object]:
     """One tree on the residuals of ``rows``, also as Spark ML's node."""
     # The gradient of the squared error is twice the residual; the first tree fits the label itself.
     scale, weight = (2.0, how.getStepSize()) if number else (1.0, 1.0)
+    features = len(packing.bits)
     seed, fraction, strategy = (how.getSeed(), number), how.getSubsamplingRate(), how.getFeatureSubsetStrategy()
     tried = features if strategy in ("all", "auto") else math.ceil(float(strategy) * features)
     random = np.random.default_rng(seed)
-    tree, levels, stats = Tree([], [], weight=weight), [], None
+    tree, levels, stats = Tree(packing, [], [], weight=weight), [], None
     depth = 2 if rows.getNumPartitions() > 64 else 1
     for level in range(how.getMaxDepth()):
         sums = rows.mapPartitions(lambda blocks: level_sums(blocks, tree, scale, fraction, seed)).treeReduce(np.add, depth)
@@ -194,28 +253,35 @@ def grow_tree(rows, how: GBTRegressor, number: int, features: int, make: _SparkT
     return tree, spark_node(0, 0, *levels[0][0][:, 0])
 
 
-def fit_boosted_trees(how: GBTRegressor, vectors: DataFrame) -> GBTRegressionModel:
+def fit_boosted_trees(how: GBTRegressor, vectors: DataFrame, begun: GBTRegressionModel | None = None) -> GBTRegressionModel:
     """What ``how.fit(vectors)`` gives for the squared error, faster on many rows.
 
-    The share of features tried at a node is a fraction or "all"."""
-    rows = vectors.select(vector_to_array(how.getFeaturesCol()).alias("x"), vectors[how.getLabelCol()].cast("double").alias("y"))
-    n = rows.count()
+    The share of features tried at a node is a fraction or "all". With ``begun``, a shorter fit on the
+    same rows, only the rounds that it lacks are added."""
+    label = vectors[how.getLabelCol()].cast("double")
+    if begun:
+        vectors, label = begun.transform(vectors), label - F.col(begun.getPredictionCol())
+    rows = vectors.select(vector_to_array(how.getFeaturesCol()).alias("x"), label.alias("y"))
+    n = vectors.count()
     few = rows if n <= BORDER_ROWS else rows.sample(BORDER_ROWS / n, how.getSeed())
     borders = [borders_of(values) for values in np.array([r.x for r in few.select("x").collect()]).T]
-    make = _SparkTrees(vectors.sparkSession, borders)
-    start = binned_blocks(rows, borders).persist(StorageLevel.MEMORY_AND_DISK)
-    current, last, trees, made = start, None, [], []
-    for number in range(how.getMaxIter()):
-        tree, root = grow_tree(current, how, number, len(borders), make)
+    packing, make = Packing.of(borders), _SparkTrees(vectors.sparkSession, borders)
+    made = list(begun._java_obj.trees()) if begun else []
+    weights = list(begun.treeWeights) if begun else []
+    storage_root(vectors.sparkSession)
+    current, last = binned_blocks(rows, borders, packing).persist(StorageLevel.MEMORY_AND_DISK), None
+    for number in range(len(made), how.getMaxIter()):
+        tree, root = grow_tree(current, how, number, packing, make)
         if last:
             last.unpersist()
-        trees.append(tree)
         made.append(make.tree(f"tree_{number}", root))
-        last = current if current is not start else None
-        before, since = (start, list(trees)) if len(trees) % RESTART == 0 else (current, [tree])
-        current = before.map(lambda block, since=since: block.after(since)).persist(StorageLevel.MEMORY_AND_DISK)
-    for cached in (last, current, start):
+        weights.append(tree.weight)
+        last, current = current, current.mapPartitions(
+            lambda blocks, tree=tree: (block.after(tree) for block in blocks)).persist(StorageLevel.MEMORY_AND_DISK)
+        if len(made) % CHECKPOINT == 0:
+            current.checkpoint()
+    for cached in (last, current):
         if cached:
             cached.unpersist()
-    model = make.model(f"boosted_trees_{uuid.uuid4().hex}", made, [tree.weight for tree in trees])
+    model = make.model(f"boosted_trees_{uuid.uuid4().hex}", made, weights)
     return model.setFeaturesCol(how.getFeaturesCol()).setPredictionCol(how.getPredictionCol())

@@ -54,13 +54,14 @@ def regressor(cfg: DemandConfig = DEFAULT_CONFIG, rounds: int | None = None, **p
 
 
 def fit_trees(vectors: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG, rounds: int | None = None,
-              **params) -> GBTRegressionModel:
+              begun: GBTRegressionModel | None = None, **params) -> GBTRegressionModel:
     """Both ways of fitting grow the same trees, except where feature bins come from another sample
-    of the rows. On few rows Spark ML's own is faster, on many the one that keeps rows as bin numbers."""
+    of the rows. On few rows Spark ML's own is faster, on many the one that keeps rows as bin numbers.
+    Only the latter goes on from the trees of ``begun``; the other grows them again."""
     trees = regressor(cfg, rounds, **params)
     if vectors.count() < cfg.binned_fit_rows:
         return trees.fit(vectors)
-    return boosting.fit_boosted_trees(trees, vectors)
+    return boosting.fit_boosted_trees(trees, vectors, begun)
 
 
 def training_layout(train: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -99,10 +100,10 @@ def training_vectors(train: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> Da
 
 
 def fit_model(train: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG, rounds: int | None = None,
-              **params) -> PipelineModel:
-    """Fit on training rows, or on the ``training_vectors`` made of them."""
+              begun: PipelineModel | None = None, **params) -> PipelineModel:
+    """Fit on training rows, or on the ``training_vectors`` made of them. ``begun`` is a shorter fit of the same."""
     vectors = train if VECTOR_COL in train.columns else training_vectors(train, cfg)
-    return PipelineModel([*input_stages(cfg), fit_trees(vectors, cfg, rounds, **params)])
+    return PipelineModel([*input_stages(cfg), fit_trees(vectors, cfg, rounds, booster(begun) if begun else None, **params)])
 
 
 def booster(model: PipelineModel) -> GBTRegressionModel:
@@ -158,15 +159,15 @@ def pick_rounds(curve: list[float], patience: int) -> tuple[int, int]:
 def select_rounds(fit, monitor: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG,
                   start_rounds: int | None = None) -> tuple[list[float], PipelineModel]:
     """Early stopping with patience: the validation curve and the model of its best round.
-    ``fit(rounds)`` returns a fitted pipeline.
+    ``fit(rounds, begun)`` returns a fitted pipeline; ``begun`` is the one before, if any.
 
     Boosting is deterministic per round (row and feature sampling are seeded
     by the round), so the first r trees of a longer fit are the r-round
     model: fit the default length, trace the curve, and lengthen the fit only
     while the patience window is still open."""
-    rounds = min(start_rounds or cfg.boosting_rounds, cfg.max_rounds)
+    rounds, model = min(start_rounds or cfg.boosting_rounds, cfg.max_rounds), None
     while True:
-        model = fit(rounds)
+        model = fit(rounds, model)
         curve = validation_curve(model, monitor)
         best, last = pick_rounds(curve, cfg.patience)
         if last - best >= cfg.patience or rounds >= cfg.max_rounds:

@@ -40,13 +40,15 @@ def rows_to_train(rows: DataFrame, cutoff) -> DataFrame:
     return prepare.before(rows, cutoff).dropna(subset=SHORT_TERM)
 
 
-def stored_fit(spark, data_dir, name, train, cfg, rounds=None, **params) -> tuple[PipelineModel, str]:
+def stored_fit(spark, data_dir, name, train, cfg, rounds=None, begun: PipelineModel | None = None,
+               **params) -> tuple[PipelineModel, str]:
+    """``begun`` is a shorter fit of the same rows and parameters, which may save its rounds."""
     rounds = rounds or cfg.boosting_rounds
     fp = store.fingerprint(name, input_version(spark, data_dir), cfg, rounds, params)
     path = store.model_path(spark, data_dir, f"{name}-{fp}")
     model = store.try_load(path)
     if model is None:
-        model = gbm.fit_model(train, cfg, rounds, **params)
+        model = gbm.fit_model(train, cfg, rounds, begun, **params)
         store.save_model(model, path)
     return model, path
 
@@ -131,14 +133,14 @@ def _early_stopped(spark, data_dir, cfg, rows: DataFrame, vectors: DataFrame | N
     """Validation curve of the default parameters on the first fold, and its best round."""
     train = vectors if vectors is not None else rows_to_train(rows, cfg.train_cutoff)
     curve, model = gbm.select_rounds(
-        lambda r: stored_fit(spark, data_dir, "validation", train, cfg, r)[0],
+        lambda r, begun: stored_fit(spark, data_dir, "validation", train, cfg, r, begun)[0],
         _first_fold_rows(spark, data_dir, rows), cfg)
     return curve, gbm.rounds_of(model)
 
 
 def select_boosting_rounds(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Validation error per boosting round on the first fold, with the best round."""
-    curve, best = _early_stopped(spark, data_dir, cfg, validation_rows(spark, data_dir, cfg))
+    curve, best = _early_stopped(spark, data_dir, cfg, cut_lineage(validation_rows(spark, data_dir, cfg)))
     data = [(i + 1, float(v), i + 1 == best) for i, v in enumerate(curve)]
     return spark.createDataFrame(data, "round int, rmse_log double, best boolean")
 
@@ -195,7 +197,7 @@ def compare_tuned_model(spark: SparkSession, data_dir: str, cfg: DemandConfig =
     # Smaller steps need more rounds in proportion; a fit that is long enough at once isn't repeated.
     expected = math.ceil(1.5 * best["rounds"] * cfg.step_size / best["step_size"]) + cfg.patience
     _, tuned = gbm.select_rounds(
-        lambda r: stored_fit(spark, data_dir, "tuned", vectors, cfg, r, **dict(params))[0],
+        lambda r, begun: stored_fit(spark, data_dir, "tuned", vectors, cfg, r, begun, **dict(params))[0],
         _first_fold_rows(spark, data_dir, rows), cfg, start_rounds=expected)
     default, _ = stored_fit(spark, data_dir, "validation", vectors, cfg)
     fold_rows = _fold_rows(spark, data_dir, cfg, rows)
@@ -244,12 +246,13 @@ def _gate_result(spark: SparkSession, data_dir: str, cfg: DemandConfig) -> str:
     return published_path(spark, data_dir, f"gates/{store.fingerprint(input_version(spark, data_dir), cfg)}")
 
 
-def retrain_forecast_model(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+def retrain_forecast_model(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
+                           base: DataFrame | None = None) -> DataFrame:
     """Monthly retraining: clean, classify, build features, fit, stage, gate on
     the test period and promote only a passing model. Safe to rerun: the fit
     is deterministic and promotion overwrites with the same model. The result is kept for each
     version of the order files."""
-    rows = production_rows(spark, data_dir, cfg)
+    rows = production_rows(spark, data_dir, cfg, base)
     model, path = stage_model(spark, data_dir, cfg, rows)
     train_rows = rows_to_train(rows, cfg.test_cutoff).count()
     scored = gbm.predict(model, prepare.on_or_after(rows, cfg.test_cutoff))
@@ -261,16 +264,20 @@ def retrain_forecast_model(spark: SparkSession, data_dir: str, cfg: DemandConfig
     return publish_table(result, _gate_result(spark, data_dir, cfg))
 
 
-def published_model(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> PipelineModel | None:
+def needs_training(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> bool:
+    """Whether no model is published and none has failed the gate on the same order files."""
+    return (store.published_version(published_model_path(spark, data_dir)) is None
+            and not path_exists(spark, f"{_gate_result(spark, data_dir, cfg)}/_SUCCESS"))
+
+
+def published_model(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
+                    base: DataFrame | None = None) -> PipelineModel | None:
     """The published model, running the retraining job first if none exists yet.
 
-    A model that failed the gate on the same order files isn't tried again."""
-    path = published_model_path(spark, data_dir)
-    model = store.load_published(path)
-    if model is None and not path_exists(spark, f"{_gate_result(spark, data_dir, cfg)}/_SUCCESS"):
-        retrain_forecast_model(spark, data_dir, cfg)
-        model = store.load_published(path)
-    return model
+    Pass the monthly demand as ``base`` if it is there already."""
+    if needs_training(spark, data_dir, cfg):
+        retrain_forecast_model(spark, data_dir, cfg, base)
+    return store.load_published(published_model_path(spark, data_dir))
 
 
 def model_forecasts(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
@@ -278,7 +285,8 @@ def model_forecasts(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFA
     """Each smooth or erratic series' latest test-period row scored by the
     published model. The forecast estimates that row's month. No rows while no
     model has passed the gate; the other routes do not depend on it."""
-    model = model or published_model(spark, data_dir, cfg)
+    base = common.monthly(spark, data_dir, cfg, base=base)
+    model = model or published_model(spark, data_dir, cfg, base)
     test = prepare.on_or_after(production_rows(spark, data_dir, cfg, base), cfg.test_cutoff)
     latest = latest_rows(test, cfg)
     scored = gbm.predict(model, latest) if model else latest.limit(0).withColumn("forecast", F.lit(None).cast("double"))

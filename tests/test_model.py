@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockpulse.config import DEFAULT_CONFIG
-from stockpulse.operators import model as gbm, prepare
+from stockpulse.operators import boosting, model as gbm, prepare
 from stockpulse.plans import modeling
 from stockpulse.session import STORAGE_ROOT_CONF
 from stockpulse.sources import models as store
@@ -111,6 +111,18 @@ def test_trees_on_bin_numbers_are_spark_ml_trees(spark, rows, fitted):
     assert list(ours.featureImportances) == pytest.approx(list(theirs.featureImportances), abs=1e-3)
 
 
+def test_longer_fit_goes_on_from_a_shorter_one(spark, rows, monkeypatch):
+    vectors = gbm.training_vectors(modeling.rows_to_train(rows, CFG.train_cutoff), CFG)
+    cfg = dataclasses.replace(CFG, binned_fit_rows=0)
+    short, whole = gbm.fit_model(vectors, cfg, 3), gbm.fit_model(vectors, cfg, 6)
+    grown, grow = [], boosting.grow_tree
+    monkeypatch.setattr(boosting, "grow_tree", lambda rows, how, number, *a: grown.append(number) or grow(rows, how, number, *a))
+    longer = gbm.fit_model(vectors, cfg, 6, short)
+    assert grown == [3, 4, 5] and gbm.rounds_of(longer) == 6
+    forecasts = lambda model: [r.prediction for r in gbm.booster(model).transform(vectors).collect()]
+    assert forecasts(longer) == pytest.approx(forecasts(whole), abs=1e-5)
+
+
 def test_trees_on_bin_numbers_try_some_rows_and_features(spark, rows):
     vectors = gbm.training_vectors(modeling.rows_to_train(rows, CFG.train_cutoff), CFG)
     cfg = dataclasses.replace(CFG, binned_fit_rows=0)
