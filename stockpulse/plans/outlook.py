@@ -30,8 +30,9 @@ def forecast_next_month(spark: SparkSession, data_dir: str, cfg: DemandConfig =
     Each series gets one more row, for that month and without demand, whose features
     come from the same windows as all others. No rows while no model is published."""
     target = first_open_month(common.orders(spark, data_dir), cfg)
-    model = modeling.published_model(spark, data_dir, cfg)
-    known = common.monthly(spark, data_dir, cfg).filter(F.col("period") < F.lit(target).cast("date"))
+    base = common.monthly(spark, data_dir, cfg)
+    model = modeling.published_model(spark, data_dir, cfg, base)
+    known = base.filter(F.col("period") < F.lit(target).cast("date"))
     typed = prepare.select_segments(common.typed_monthly(spark, data_dir, cfg, exclude=True, base=known), cfg.model_segments)
     ahead = typed.select(*cfg.series_keys, "demand_type").distinct().select(
         *cfg.series_keys, F.lit("").alias("product_category"), F.lit(target).cast("date").alias("period"),

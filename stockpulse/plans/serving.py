@@ -16,8 +16,8 @@ from stockpulse.sources.tables import path_exists, published_path, publish_table
 
 def routes(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
            base: DataFrame | None = None) -> DataFrame:
-    model = modeling.published_model(spark, data_dir, cfg)
     base = common.monthly(spark, data_dir, cfg, base=base)
+    model = modeling.published_model(spark, data_dir, cfg, base)
     return scoring.route_table(demand.lumpy_policy(spark, data_dir, cfg, base=base),
                                demand.croston_forecasts(spark, data_dir, cfg, base=base),
                                modeling.model_forecasts(spark, data_dir, cfg, model=model, base=base), cfg)
@@ -36,8 +36,9 @@ def current_routes(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAU
     They are built once for each version of the two, so answering further requests reads
     no order lines."""
     promoted = modeling.published_model_path(spark, data_dir)
-    if store.published_version(promoted) is None:
-        modeling.published_model(spark, data_dir, cfg)
+    if modeling.needs_training(spark, data_dir, cfg):
+        base = common.monthly(spark, data_dir, cfg, base=base)
+        modeling.retrain_forecast_model(spark, data_dir, cfg, base)
     version = store.fingerprint(modeling.input_version(spark, data_dir), cfg, store.published_version(promoted))
     path = published_path(spark, data_dir, f"routes_of/{version}")
     if path_exists(spark, f"{path}/_SUCCESS"):
@@ -119,8 +120,8 @@ def backfill_prediction_log(spark: SparkSession, data_dir: str, cfg: DemandConfi
 def as_of_records(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Log records of the held-out months in which each model-routed month carries the
     published model's forecast from that month's own feature row."""
-    model = modeling.published_model(spark, data_dir, cfg)
     base = common.monthly(spark, data_dir, cfg)
+    model = modeling.published_model(spark, data_dir, cfg, base)
     actuals = test_actuals(spark, data_dir, cfg, base)
     model_rows = prepare.on_or_after(modeling.production_rows(spark, data_dir, cfg, base), cfg.test_cutoff)
     predicted = gbm.predict(model, model_rows) if model else model_rows.limit(0).withColumn("forecast", F.lit(None).cast("double"))

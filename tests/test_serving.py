@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from comparison import assert_matches_sql
 from stockpulse.config import DEFAULT_CONFIG
-from stockpulse.operators import model as gbm, scoring
+from stockpulse.operators import model as gbm, prepare, scoring
 from stockpulse.plans import common, modeling, serving
+from stockpulse.session import STORAGE_ROOT_CONF
 from stockpulse.sources import prediction_log
 
 FEW_ROUNDS = dataclasses.replace(DEFAULT_CONFIG, boosting_rounds=3)
@@ -149,3 +150,15 @@ def test_backfill_as_of_keeps_rows_and_ids(spark, small_dir):
     intermittent = b.filter(F.col("demand_type") == "intermittent").join(
         a.select("id", F.col("forecast").alias("f0")), "id")
     assert intermittent.filter(F.col("forecast") != F.col("f0")).count() == 0
+
+
+def test_first_requests_sum_the_order_lines_once(spark, small_dir, monkeypatch):
+    sums, monthly_demand = [], prepare.monthly_demand
+    monkeypatch.setattr(prepare, "monthly_demand", lambda *a: sums.append(1) or monthly_demand(*a))
+    old_root = spark.conf.get(STORAGE_ROOT_CONF)
+    spark.conf.set(STORAGE_ROOT_CONF, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    try:
+        assert serving.score_requests(spark, small_dir, dataclasses.replace(DEFAULT_CONFIG, boosting_rounds=2)).count()
+    finally:
+        spark.conf.set(STORAGE_ROOT_CONF, old_root)
+    assert len(sums) == 1
