@@ -86,10 +86,10 @@ def model_rows(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_C
 
     With ``exclude_first`` the categories are removed before classifying (as the
     retraining job does); otherwise series are classified on all categories and
-    the excluded rows are dropped afterwards."""
-    f = features(spark, data_dir, cfg, exclude=exclude_first, base=base)
-    f = prepare.exclude_categories(f, cfg=cfg)
-    return prepare.select_segments(f, cfg.model_segments)
+    the excluded rows are dropped afterwards. A series has one demand type, so the
+    series of other types are left out before their windows are computed."""
+    typed = prepare.select_segments(typed_monthly(spark, data_dir, cfg, exclude_first, base), cfg.model_segments)
+    return prepare.exclude_categories(feat.feature_table(typed, cfg), cfg=cfg)
 
 
 # --- DuckDB SQL building blocks (DuckDB) -------------------------------

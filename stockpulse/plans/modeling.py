@@ -67,7 +67,7 @@ def validation_model(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEF
 
 def fit_global_model(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Fit (and save) the model on the training rows; return their fitted forecasts."""
-    rows = validation_rows(spark, data_dir, cfg)
+    rows = cut_lineage(validation_rows(spark, data_dir, cfg))
     model, _ = validation_model(spark, data_dir, cfg, rows)
     return gbm.predict(model, rows_to_train(rows, cfg.train_cutoff)).select(*KEY_COLUMNS, "demand", "forecast")
 
@@ -94,7 +94,7 @@ def _first_fold_rows(spark, data_dir, rows) -> DataFrame:
 
 def model_backtest(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Fixed-origin validation: fit once before the train cutoff, score every fold."""
-    rows = validation_rows(spark, data_dir, cfg)
+    rows = cut_lineage(validation_rows(spark, data_dir, cfg))
     model, _ = validation_model(spark, data_dir, cfg, rows)
     scored = gbm.predict(model, _fold_rows(spark, data_dir, cfg, rows)).withColumnRenamed("demand", "actual")
     m = evaluate.segment_metrics(evaluate.scoreable(scored), ["fold"])
@@ -103,7 +103,7 @@ def model_backtest(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAU
 
 def model_holdout(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """The validated model, not refitted, on the whole test period."""
-    rows = validation_rows(spark, data_dir, cfg)
+    rows = cut_lineage(validation_rows(spark, data_dir, cfg))
     model, _ = validation_model(spark, data_dir, cfg, rows)
     test = prepare.on_or_after(rows, cfg.test_cutoff)
     scored = gbm.predict(model, test).withColumnRenamed("demand", "actual")
@@ -112,7 +112,7 @@ def model_holdout(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAUL
 
 def method_improvement(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Model against the 3-month-mean baseline on identical validation rows."""
-    rows = validation_rows(spark, data_dir, cfg)
+    rows = cut_lineage(validation_rows(spark, data_dir, cfg))
     model, _ = validation_model(spark, data_dir, cfg, rows)
     fold_rows = _fold_rows(spark, data_dir, cfg, rows).filter(
         F.col("demand_rolling_mean_3m").isNotNull() & (F.col("demand") > 0))
@@ -213,7 +213,9 @@ def compare_tuned_model(spark: SparkSession, data_dir: str, cfg: DemandConfig =
 
 def production_rows(spark, data_dir, cfg, base: DataFrame | None = None) -> DataFrame:
     """Smooth and erratic feature rows with the excluded categories removed
-    before classifying, as the retraining job sees them."""
+    before classifying, as the retraining job sees them.
+
+    Jobs that need them more than once materialise them and pass them on as ``rows``."""
     return common.model_rows(spark, data_dir, cfg, exclude_first=True, base=base)
 
 
@@ -231,7 +233,7 @@ def published_model_path(spark: SparkSession, data_dir: str) -> str:
 def deployment_gate(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """The staged model's MAE on smooth and erratic test rows against the limit;
     the model is promoted only when it passes."""
-    rows = production_rows(spark, data_dir, cfg)
+    rows = cut_lineage(production_rows(spark, data_dir, cfg))
     model, path = stage_model(spark, data_dir, cfg, rows)
     scored = gbm.predict(model, prepare.on_or_after(rows, cfg.test_cutoff))
     gate = evaluate.quality_gate(scored.filter(F.col("demand") > 0), cfg.max_mae, actual="demand")
@@ -247,12 +249,12 @@ def _gate_result(spark: SparkSession, data_dir: str, cfg: DemandConfig) -> str:
 
 
 def retrain_forecast_model(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
-                           base: DataFrame | None = None) -> DataFrame:
+                           base: DataFrame | None = None, rows: DataFrame | None = None) -> DataFrame:
     """Monthly retraining: clean, classify, build features, fit, stage, gate on
     the test period and promote only a passing model. Safe to rerun: the fit
     is deterministic and promotion overwrites with the same model. The result is kept for each
     version of the order files."""
-    rows = production_rows(spark, data_dir, cfg, base)
+    rows = rows if rows is not None else cut_lineage(production_rows(spark, data_dir, cfg, base))
     model, path = stage_model(spark, data_dir, cfg, rows)
     train_rows = rows_to_train(rows, cfg.test_cutoff).count()
     scored = gbm.predict(model, prepare.on_or_after(rows, cfg.test_cutoff))
@@ -271,23 +273,26 @@ def needs_training(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAU
 
 
 def published_model(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
-                    base: DataFrame | None = None) -> PipelineModel | None:
+                    base: DataFrame | None = None, rows: DataFrame | None = None) -> PipelineModel | None:
     """The published model, running the retraining job first if none exists yet.
 
-    Pass the monthly demand as ``base`` if it is there already."""
+    Pass the monthly demand as ``base`` and the production rows as ``rows`` if they are there already."""
     if needs_training(spark, data_dir, cfg):
-        retrain_forecast_model(spark, data_dir, cfg, base)
+        retrain_forecast_model(spark, data_dir, cfg, base, rows)
     return store.load_published(published_model_path(spark, data_dir))
 
 
 def model_forecasts(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
-                    model: PipelineModel | None = None, base: DataFrame | None = None) -> DataFrame:
+                    model: PipelineModel | None = None, base: DataFrame | None = None,
+                    rows: DataFrame | None = None) -> DataFrame:
     """Each smooth or erratic series' latest test-period row scored by the
     published model. The forecast estimates that row's month. No rows while no
     model has passed the gate; the other routes do not depend on it."""
-    base = common.monthly(spark, data_dir, cfg, base=base)
-    model = model or published_model(spark, data_dir, cfg, base)
-    test = prepare.on_or_after(production_rows(spark, data_dir, cfg, base), cfg.test_cutoff)
+    if rows is None:
+        rows = production_rows(spark, data_dir, cfg, common.monthly(spark, data_dir, cfg, base=base))
+        rows = cut_lineage(rows) if needs_training(spark, data_dir, cfg) else rows
+    model = model or published_model(spark, data_dir, cfg, base, rows)
+    test = prepare.on_or_after(rows, cfg.test_cutoff)
     latest = latest_rows(test, cfg)
     scored = gbm.predict(model, latest) if model else latest.limit(0).withColumn("forecast", F.lit(None).cast("double"))
     return scored.select(*cfg.series_keys, "period", "demand_type", "forecast")

@@ -15,12 +15,11 @@ from stockpulse.sources.tables import path_exists, published_path, publish_table
 
 
 def routes(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
-           base: DataFrame | None = None) -> DataFrame:
+           base: DataFrame | None = None, rows: DataFrame | None = None) -> DataFrame:
     base = common.monthly(spark, data_dir, cfg, base=base)
-    model = modeling.published_model(spark, data_dir, cfg, base)
     return scoring.route_table(demand.lumpy_policy(spark, data_dir, cfg, base=base),
                                demand.croston_forecasts(spark, data_dir, cfg, base=base),
-                               modeling.model_forecasts(spark, data_dir, cfg, model=model, base=base), cfg)
+                               modeling.model_forecasts(spark, data_dir, cfg, base=base, rows=rows), cfg)
 
 
 def build_routing_table(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
@@ -30,20 +29,21 @@ def build_routing_table(spark: SparkSession, data_dir: str, cfg: DemandConfig =
 
 
 def current_routes(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
-                   base: DataFrame | None = None) -> DataFrame:
+                   base: DataFrame | None = None, rows: DataFrame | None = None) -> DataFrame:
     """The routes for the order files and published model of this moment.
 
     They are built once for each version of the two, so answering further requests reads
-    no order lines."""
+    no order lines. Pass the monthly demand and the production rows if they are there already."""
     promoted = modeling.published_model_path(spark, data_dir)
     if modeling.needs_training(spark, data_dir, cfg):
         base = common.monthly(spark, data_dir, cfg, base=base)
-        modeling.retrain_forecast_model(spark, data_dir, cfg, base)
+        rows = rows if rows is not None else cut_lineage(modeling.production_rows(spark, data_dir, cfg, base))
+        modeling.retrain_forecast_model(spark, data_dir, cfg, base, rows)
     version = store.fingerprint(modeling.input_version(spark, data_dir), cfg, store.published_version(promoted))
     path = published_path(spark, data_dir, f"routes_of/{version}")
     if path_exists(spark, f"{path}/_SUCCESS"):
         return spark.read.parquet(path)
-    return publish_table(routes(spark, data_dir, cfg, base), path)
+    return publish_table(routes(spark, data_dir, cfg, base, rows), path)
 
 
 def route_keys(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -85,12 +85,13 @@ def unroutable_requests(spark: SparkSession, data_dir: str, cfg: DemandConfig =
 
 
 def test_actuals(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG,
-                 base: DataFrame | None = None) -> DataFrame:
+                 base: DataFrame | None = None, rows: DataFrame | None = None) -> DataFrame:
     """Held-out actuals of model-routed series (feature rows, with lag 1) and of
     Croston-routed series (monthly rows, no lag), stacked with duplicates kept.
     ``source`` tells the two apart."""
     base = common.monthly(spark, data_dir, cfg, base=base)
-    model_part = prepare.on_or_after(modeling.production_rows(spark, data_dir, cfg, base), cfg.test_cutoff).select(
+    rows = rows if rows is not None else modeling.production_rows(spark, data_dir, cfg, base)
+    model_part = prepare.on_or_after(rows, cfg.test_cutoff).select(
         "product_code", "warehouse", "product_category", "period", "demand", "demand_type", "demand_lag1",
         F.lit("model").alias("source"))
     inter = prepare.select_segments(
@@ -111,8 +112,9 @@ def backfill_prediction_log(spark: SparkSession, data_dir: str, cfg: DemandConfi
     """Replay held-out months into the log, each with its series' current route.
     Ids derive from key, month, category and source, so a rerun adds nothing."""
     base = common.monthly(spark, data_dir, cfg)
-    records = cut_lineage(scoring.replay_records(test_actuals(spark, data_dir, cfg, base),
-                                                 current_routes(spark, data_dir, cfg, base), cfg))
+    rows = cut_lineage(modeling.production_rows(spark, data_dir, cfg, base))
+    records = cut_lineage(scoring.replay_records(test_actuals(spark, data_dir, cfg, base, rows),
+                                                 current_routes(spark, data_dir, cfg, base, rows), cfg))
     prediction_log.append_predictions(spark, records, prediction_log_path(spark, data_dir))
     return records
 
@@ -121,15 +123,16 @@ def as_of_records(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAUL
     """Log records of the held-out months in which each model-routed month carries the
     published model's forecast from that month's own feature row."""
     base = common.monthly(spark, data_dir, cfg)
-    model = modeling.published_model(spark, data_dir, cfg, base)
-    actuals = test_actuals(spark, data_dir, cfg, base)
-    model_rows = prepare.on_or_after(modeling.production_rows(spark, data_dir, cfg, base), cfg.test_cutoff)
+    rows = cut_lineage(modeling.production_rows(spark, data_dir, cfg, base))
+    model = modeling.published_model(spark, data_dir, cfg, base, rows)
+    actuals = test_actuals(spark, data_dir, cfg, base, rows)
+    model_rows = prepare.on_or_after(rows, cfg.test_cutoff)
     predicted = gbm.predict(model, model_rows) if model else model_rows.limit(0).withColumn("forecast", F.lit(None).cast("double"))
     scored = predicted.select(
         "product_code", "warehouse", "product_category", "period", F.col("forecast").alias("_as_of"))
     keyed = actuals.join(scored, ["product_code", "warehouse", "product_category", "period"], "left")
     as_of = F.when(F.col("source") == "model", F.col("_as_of")).otherwise(F.col("_route_forecast"))
-    return cut_lineage(scoring.replay_records(keyed, current_routes(spark, data_dir, cfg, base), cfg, forecast=as_of))
+    return cut_lineage(scoring.replay_records(keyed, current_routes(spark, data_dir, cfg, base, rows), cfg, forecast=as_of))
 
 
 def backfill_log_as_of(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:

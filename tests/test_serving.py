@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from comparison import assert_matches_sql
 from stockpulse.config import DEFAULT_CONFIG
-from stockpulse.operators import model as gbm, prepare, scoring
+from stockpulse.operators import features, model as gbm, prepare, scoring
 from stockpulse.plans import common, modeling, serving
 from stockpulse.session import STORAGE_ROOT_CONF
 from stockpulse.sources import prediction_log
@@ -162,3 +162,17 @@ def test_first_requests_sum_the_order_lines_once(spark, small_dir, monkeypatch):
     finally:
         spark.conf.set(STORAGE_ROOT_CONF, old_root)
     assert len(sums) == 1
+
+
+def test_replay_computes_the_feature_rows_once(spark, small_dir, monkeypatch):
+    tables, feature_table = [], features.feature_table
+    monkeypatch.setattr(features, "feature_table", lambda rows, *a: tables.append(rows) or feature_table(rows, *a))
+    old_root = spark.conf.get(STORAGE_ROOT_CONF)
+    spark.conf.set(STORAGE_ROOT_CONF, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    try:
+        assert serving.backfill_prediction_log(spark, small_dir, dataclasses.replace(DEFAULT_CONFIG, boosting_rounds=2)).count()
+    finally:
+        spark.conf.set(STORAGE_ROOT_CONF, old_root)
+    assert len(tables) == 1
+    # Series that the model never sees don't go through the windows.
+    assert {r[0] for r in tables[0].select("demand_type").distinct().collect()} <= {"smooth", "erratic"}
