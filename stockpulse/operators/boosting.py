@@ -30,6 +30,8 @@ from stockpulse.session import storage_root
 BINS = 32
 #: Rows from which the borders between bins are taken.
 BORDER_ROWS = 10_000
+#: A column with a hash of the whole row. It chooses these rows, so they don't depend on how rows are spread.
+ROW_HASH = "row_hash"
 #: Targets are summed in multiples of this.
 UNIT = 2.0 ** -20
 #: Rounds after which residuals are written to the checkpoint folder, which keeps the lineage short.
@@ -261,10 +263,15 @@ def fit_boosted_trees(how: GBTRegressor, vectors: DataFrame, begun: GBTRegressio
     label = vectors[how.getLabelCol()].cast("double")
     if begun:
         vectors, label = begun.transform(vectors), label - F.col(begun.getPredictionCol())
-    rows = vectors.select(vector_to_array(how.getFeaturesCol()).alias("x"), label.alias("y"))
-    n = vectors.count()
-    few = rows if n <= BORDER_ROWS else rows.sample(BORDER_ROWS / n, how.getSeed())
-    borders = [borders_of(values) for values in np.array([r.x for r in few.select("x").collect()]).T]
+    n, x = vectors.count(), vector_to_array(how.getFeaturesCol()).alias("x")
+    rows = vectors.select(x, label.alias("y"))
+    if n <= BORDER_ROWS:
+        few = vectors
+    elif ROW_HASH in vectors.columns:
+        few = vectors.filter(F.pmod(F.xxhash64(ROW_HASH, F.lit(how.getSeed())), F.lit(n)) < BORDER_ROWS)
+    else:
+        few = vectors.sample(BORDER_ROWS / n, how.getSeed())
+    borders = [borders_of(values) for values in np.array([r.x for r in few.select(x).collect()]).T]
     packing, make = Packing.of(borders), _SparkTrees(vectors.sparkSession, borders)
     made = list(begun._java_obj.trees()) if begun else []
     weights = list(begun.treeWeights) if begun else []

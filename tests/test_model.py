@@ -111,6 +111,18 @@ def test_trees_on_bin_numbers_are_spark_ml_trees(spark, rows, fitted):
     assert list(ours.featureImportances) == pytest.approx(list(theirs.featureImportances), abs=1e-3)
 
 
+def test_large_fit_needs_no_layout(rows, monkeypatch):
+    train = modeling.rows_to_train(rows, CFG.train_cutoff).localCheckpoint()
+    cfg = dataclasses.replace(CFG, binned_fit_rows=0)
+    monkeypatch.setattr(boosting, "BORDER_ROWS", 300)
+    laid_out = gbm.fit_model(gbm.training_vectors(train, cfg), cfg, 3)
+    laid, layout = [], gbm.training_layout
+    monkeypatch.setattr(gbm, "training_layout", lambda *a: laid.append(1) or layout(*a))
+    trees = lambda model: gbm.booster(model).toDebugString.split("\n", 1)[1]
+    assert {trees(gbm.fit_model(train.repartition(n), cfg, 3)) for n in (2, 5)} == {trees(laid_out)}
+    assert not laid
+
+
 def test_longer_fit_goes_on_from_a_shorter_one(spark, rows, monkeypatch):
     vectors = gbm.training_vectors(modeling.rows_to_train(rows, CFG.train_cutoff), CFG)
     cfg = dataclasses.replace(CFG, binned_fit_rows=0)
