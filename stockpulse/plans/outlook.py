@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.config import DEFAULT_CONFIG, DemandConfig
-from stockpulse.functions.columns import error_metric_aggs
+from stockpulse.functions.columns import error_metric_aggs, is_cancelled, parse_order_date
 from stockpulse.operators import evaluate, features as feat, model as gbm, prepare, segment
 from stockpulse.plans import common, modeling, monitoring
 from stockpulse.session import cut_lineage
@@ -19,7 +19,9 @@ from stockpulse.sources.tables import published_path, publish_table
 
 def first_open_month(orders: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> dt.date | None:
     """The month of the latest order day, or the next one if that day ends its month."""
-    last = prepare.clean_lines(orders, cfg).agg(F.max("order_day").alias("d"))
+    # Many lines share a day, so each date text is parsed once.
+    texts = orders.filter(~is_cancelled("order_demand")).select("order_date").distinct()
+    last = texts.agg(F.max(parse_order_date("order_date", cfg.order_date_format)).alias("d"))
     return last.select(F.trunc(F.date_add("d", 1), "month")).first()[0]
 
 
